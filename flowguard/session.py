@@ -81,3 +81,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def upsert_table(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Replace rows of ``path`` whose ``key`` appears in ``df``; keep all other rows.
+
+    The merged table is checkpointed into the shared folder first, so overwriting the
+    folder it was read from is safe and a retried write sees the same rows.
+    """
+    spark = df.sparkSession
+    try:
+        old = spark.read.parquet(path)
+    except Exception:  # no table at path yet
+        old = None
+    merged = df if old is None else old.join(df.select(*key).distinct(), key, "left_anti") \
+        .unionByName(df, allowMissingColumns=True)
+    merged = cut_lineage(merged)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
