@@ -117,3 +117,79 @@ def head_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def epoch_batches(spark: SparkSession, folder: str) -> DataFrame:
     return P.epoch_batches(Tables(spark, folder).split("train"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+# ---------------------------------------------------------------------------------------
+
+CSV_SCAN_SQL = "SELECT * FROM flow_records"
+
+FLOW_REDELIVERIES_SQL = """
+SELECT src, count(*) AS rows, count(DISTINCT id) AS distinct_rows, count(*) - count(DISTINCT id) AS repeated_rows
+FROM flow_records GROUP BY src
+"""
+
+FILL_MISSING_SQL = """
+SELECT DISTINCT src, id, coalesce(proto, 'proto') AS proto, coalesce(service, 'service') AS service,
+  coalesce(state, 'state') AS state, coalesce(attack_cat, 'attack_cat') AS attack_cat
+FROM flow_records
+"""
+
+_VOCAB = """
+WITH d AS (SELECT DISTINCT * FROM flow_records),
+v AS (
+  SELECT 'proto' AS feature, coalesce(proto, 'nan') AS value FROM d WHERE src = 'train'
+  UNION SELECT 'service', coalesce(service, 'nan') FROM d WHERE src = 'train'
+  UNION SELECT 'state', coalesce(state, 'nan') FROM d WHERE src = 'train'
+  UNION SELECT 'attack_cat', coalesce(attack_cat, 'nan') FROM d WHERE src = 'train'),
+vocab AS (SELECT feature, value, (row_number() OVER (PARTITION BY feature ORDER BY value) - 1)::INTEGER AS code FROM v)
+"""
+
+ORDINAL_FIT_SQL = _VOCAB + "SELECT feature, value, code FROM vocab"
+
+ORDINAL_APPLY_SQL = _VOCAB + """
+SELECT d.src, d.id,
+  coalesce((SELECT code FROM vocab WHERE feature = 'proto' AND value = coalesce(d.proto, 'nan')), -1) AS proto_code,
+  coalesce((SELECT code FROM vocab WHERE feature = 'service' AND value = coalesce(d.service, 'nan')), -1) AS service_code,
+  coalesce((SELECT code FROM vocab WHERE feature = 'state' AND value = coalesce(d.state, 'nan')), -1) AS state_code,
+  coalesce((SELECT code FROM vocab WHERE feature = 'attack_cat' AND value = coalesce(d.attack_cat, 'nan')), -1) AS attack_cat_code
+FROM d
+"""
+
+UNSEEN_CATEGORIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flow_records),
+v AS (
+  SELECT src, 'proto' AS feature, coalesce(proto, 'nan') AS value FROM d
+  UNION ALL SELECT src, 'service', coalesce(service, 'nan') FROM d
+  UNION ALL SELECT src, 'state', coalesce(state, 'nan') FROM d)
+SELECT feature, value, count(*) FILTER (WHERE src = 'test') AS test_rows FROM v
+GROUP BY feature, value
+HAVING count(*) FILTER (WHERE src = 'test') > 0 AND count(*) FILTER (WHERE src = 'train') = 0
+"""
+
+STRATUM_VARIANTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flow_records WHERE attack_cat IS NOT NULL),
+s AS (SELECT lower(regexp_replace(attack_cat, '^[\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}\\x{FEFF}]+|[\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}\\x{FEFF}]+$', '', 'g')) AS canonical,
+   attack_cat AS spelling, count(*) AS rows FROM d GROUP BY 1, 2)
+SELECT canonical, spelling, rows FROM s
+WHERE canonical IN (SELECT canonical FROM s GROUP BY canonical HAVING count(*) >= 2)
+"""
+
+
+def _scaler_fit_sql() -> str:
+    """Mean and population sd (1 for a constant) of every encoded feature on distinct train rows."""
+    enc = []
+    for f in S.FEATURES:
+        if f in S.CATEGORICAL:
+            enc.append(f"(SELECT code FROM vocab WHERE feature = '{f}' AND value = coalesce(d.{f}, 'nan'))::DOUBLE AS {f}")
+        else:
+            enc.append(f"d.{f}::DOUBLE AS {f}")
+    parts = [f"SELECT '{f}' AS feature, {i} AS pos, avg({f}) AS mean, "
+             f"CASE WHEN min({f}) = max({f}) THEN 1.0 ELSE stddev_pop({f}) END AS scale FROM e"
+             for i, f in enumerate(S.FEATURES)]
+    return (_VOCAB + ", e AS (SELECT " + ", ".join(enc) + " FROM d WHERE src = 'train')\n"
+            + "\nUNION ALL ".join(parts))
+
+
+SCALER_FIT_SQL = _scaler_fit_sql()

@@ -154,3 +154,21 @@ def evaluate(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     copies = M.model_stage(t.split("test"), t.models, "copies", attack="eval")
     return evaluate_copies(copies, t.meta)
+
+
+# Reference SQL (DuckDB) of the settings rebuild.
+CONFIG_REBUILD_SQL = """
+WITH m AS (SELECT model_id, config_json::JSON AS j, json_keys(config_json::JSON) AS k FROM model_meta
+  WHERE family IN ('detector', 'alignment'))
+SELECT model_id,
+  coalesce((j->>'epochs')::INTEGER, 10) AS epochs, coalesce((j->>'batch_size')::INTEGER, 512) AS batch_size,
+  coalesce((j->>'lr')::DOUBLE, 0.001) AS lr, coalesce((j->>'patience')::INTEGER, 5) AS patience,
+  coalesce((j->>'min_delta')::DOUBLE, 0.0001) AS min_delta, coalesce((j->>'seed')::INTEGER, 42) AS seed,
+  list_sort(list_filter(k, lambda x: NOT list_contains(['epochs', 'batch_size', 'lr', 'lr_det', 'lambda_det',
+    'lambda_act', 'act_margin', 'task_loss_on_adv', 'threshold', 'seed', 'patience', 'min_delta', 'eps',
+    'pgd_steps', 'pgd_alpha', 'pgd_evade_weight', 'hidden', 'n_classes', 'detach', 'detector_hidden',
+    'use_act_loss'], x))) AS unknown_keys,
+  list_sort(list_filter(['epochs', 'batch_size', 'lr', 'patience', 'min_delta', 'seed'],
+    lambda x: NOT list_contains(k, x))) AS defaulted_keys
+FROM m
+"""

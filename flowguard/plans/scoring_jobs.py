@@ -157,3 +157,249 @@ def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
     return H.best_candidate(Tables(spark, folder).read("val_epochs"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+# ---------------------------------------------------------------------------------------
+
+_SCORED = """
+WITH d AS (SELECT DISTINCT * FROM scored_rows),
+s AS (
+  SELECT d.*, list_position(logits, list_max(logits)) - 1 AS prediction,
+         list_avg(list_transform(det_logits, lambda q: 1.0 / (1.0 + exp(-q)))) AS adv_score,
+         coalesce(m.threshold, 0.5) AS threshold, m.family
+  FROM d LEFT JOIN model_meta m USING (model_id)),
+f AS (SELECT *, adv_score > threshold AS flagged FROM s)
+"""
+
+ADV_SCORE_SQL = """
+SELECT run_id, row_id, is_adv,
+  list_avg(list_transform(det_logits, lambda q: 1.0 / (1.0 + exp(-q)))) AS adv_score,
+  list_max(list_transform(det_logits, lambda q: 1.0 / (1.0 + exp(-q)))) AS adv_score_max
+FROM (SELECT DISTINCT * FROM scored_rows)
+"""
+
+FLAG_ROWS_SQL = _SCORED + "SELECT run_id, row_id, is_adv, model_id, adv_score, flagged FROM f"
+
+PAIR_CLEAN_ADV_SQL = """
+WITH d AS (SELECT DISTINCT * FROM scored_rows)
+SELECT c.run_id, c.row_id, c.model_id, c.label, c.logits AS logits_clean, a.logits AS logits_adv,
+       c.det_logits AS det_logits_clean, a.det_logits AS det_logits_adv
+FROM d c JOIN d a ON c.run_id = a.run_id AND c.row_id = a.row_id AND c.is_adv = 0 AND a.is_adv = 1
+"""
+
+BINARY_METRICS_SQL = _SCORED + """
+, c AS (SELECT run_id, is_adv, count(*) AS rows,
+   count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+   count(*) FILTER (WHERE prediction = 1 AND label <> 1) AS fp,
+   count(*) FILTER (WHERE prediction <> 1 AND label = 1) AS fn,
+   count(*) FILTER (WHERE prediction <> 1 AND label <> 1) AS tn
+  FROM f GROUP BY run_id, is_adv)
+SELECT run_id, is_adv, rows, tp, fp, fn, tn,
+  CASE WHEN rows = 0 THEN 0.0 ELSE (tp + tn) / rows END AS accuracy,
+  CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+  CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+FROM c
+"""
+
+_DETECTOR_COUNTS = """
+, c AS (SELECT run_id,
+   count(*) FILTER (WHERE is_adv = 0) AS nc, count(*) FILTER (WHERE is_adv = 1) AS na,
+   count(*) FILTER (WHERE is_adv = 0 AND flagged) AS fp, count(*) FILTER (WHERE is_adv = 1 AND flagged) AS tp,
+   avg(adv_score) FILTER (WHERE is_adv = 0) AS mean_score_clean,
+   avg(adv_score) FILTER (WHERE is_adv = 1) AS mean_score_adv
+  FROM f WHERE det_logits IS NOT NULL GROUP BY run_id)
+"""
+
+DETECTOR_METRICS_SQL = _SCORED + _DETECTOR_COUNTS + """
+SELECT run_id,
+  CASE WHEN nc = 0 THEN 0.0 ELSE (nc - fp) / nc END AS tnr,
+  CASE WHEN na = 0 THEN 0.0 ELSE tp / na END AS tpr,
+  CASE WHEN nc + na = 0 THEN 0.0 ELSE (tp + nc - fp) / (nc + na) END AS det_accuracy,
+  CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS det_precision,
+  CASE WHEN na = 0 THEN 0.0 ELSE tp / na END AS det_recall,
+  mean_score_clean, mean_score_adv
+FROM c
+"""
+
+SCORING_SUMMARY_SQL = _SCORED + """
+SELECT run_id, count(*) AS rows, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+  avg(CASE WHEN flagged THEN 1.0 WHEN flagged IS NULL THEN NULL ELSE 0.0 END) AS flagged_share,
+  avg(adv_score) AS mean_score
+FROM f WHERE is_adv = 0 GROUP BY run_id
+"""
+
+TASK_LOSS_SQL = _SCORED + """
+, ce AS (SELECT run_id, is_adv, label, family,
+   list_max(logits) + ln(list_sum(list_transform(logits, lambda z: exp(z - list_max(logits))))) - logits[label + 1] AS ce
+  FROM f),
+w AS (SELECT run_id, label, (SELECT count(*) FROM ce x WHERE x.run_id = ce.run_id AND x.is_adv = 0) / (2.0 * count(*)) AS w
+  FROM ce WHERE is_adv = 0 GROUP BY run_id, label),
+u AS (SELECT ce.*, w.w FROM ce LEFT JOIN w USING (run_id, label)
+  WHERE is_adv = 0 OR family = 'alignment')
+SELECT run_id, count(*) AS rows, avg(ce) AS task_loss_plain, sum(w * ce) / sum(w) AS task_loss
+FROM u GROUP BY run_id
+"""
+
+DETECTOR_LOSS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM scored_rows WHERE det_logits IS NOT NULL),
+h AS (SELECT run_id, is_adv, unnest(det_logits) AS q, generate_subscripts(det_logits, 1) AS k FROM d),
+per AS (SELECT run_id, k, avg(greatest(q, 0) - q * is_adv + ln(1 + exp(-abs(q)))) AS loss, count(*) AS rows
+  FROM h GROUP BY run_id, k)
+SELECT run_id, max(rows) AS rows, sum(loss) AS det_loss FROM per GROUP BY run_id
+"""
+
+RUN_EVALUATION_REPORT_SQL = _SCORED + """
+, t AS (SELECT run_id, first(model_id) AS model_id, first(family) AS family, first(threshold) AS threshold,
+   count(*) FILTER (WHERE is_adv = 0 AND prediction = 1 AND label = 1) AS ctp,
+   count(*) FILTER (WHERE is_adv = 0 AND prediction = 1 AND label <> 1) AS cfp,
+   count(*) FILTER (WHERE is_adv = 0 AND prediction <> 1 AND label = 1) AS cfn,
+   count(*) FILTER (WHERE is_adv = 0) AS cn,
+   count(*) FILTER (WHERE is_adv = 1 AND prediction = 1 AND label = 1) AS atp,
+   count(*) FILTER (WHERE is_adv = 1 AND prediction = 1 AND label <> 1) AS afp,
+   count(*) FILTER (WHERE is_adv = 1 AND prediction <> 1 AND label = 1) AS afn,
+   count(*) FILTER (WHERE is_adv = 1) AS an,
+   count(*) FILTER (WHERE is_adv = 0 AND prediction = label) AS cok,
+   count(*) FILTER (WHERE is_adv = 1 AND prediction = label) AS aok
+  FROM f GROUP BY run_id)
+""" + _DETECTOR_COUNTS.replace(", c AS", ", c AS") + """
+SELECT t.run_id, model_id, family, threshold,
+  CASE WHEN t.cn = 0 THEN 0.0 ELSE cok / t.cn END AS clean_accuracy,
+  CASE WHEN ctp + cfp = 0 THEN 0.0 ELSE ctp / (ctp + cfp) END AS clean_precision,
+  CASE WHEN ctp + cfn = 0 THEN 0.0 ELSE ctp / (ctp + cfn) END AS clean_recall,
+  CASE WHEN t.an = 0 THEN 0.0 ELSE aok / t.an END AS adv_accuracy,
+  CASE WHEN atp + afp = 0 THEN 0.0 ELSE atp / (atp + afp) END AS adv_precision,
+  CASE WHEN atp + afn = 0 THEN 0.0 ELSE atp / (atp + afn) END AS adv_recall,
+  CASE WHEN c.nc = 0 THEN 0.0 ELSE (c.nc - c.fp) / c.nc END AS tnr,
+  CASE WHEN c.na = 0 THEN 0.0 ELSE c.tp / c.na END AS tpr,
+  CASE WHEN c.nc + c.na = 0 THEN 0.0 ELSE (c.tp + c.nc - c.fp) / (c.nc + c.na) END AS det_accuracy,
+  CASE WHEN c.tp + c.fp = 0 THEN 0.0 ELSE c.tp / (c.tp + c.fp) END AS det_precision,
+  CASE WHEN c.na = 0 THEN 0.0 ELSE c.tp / c.na END AS det_recall,
+  c.mean_score_clean, c.mean_score_adv
+FROM t LEFT JOIN c USING (run_id)
+"""
+
+MODEL_COMPARISON_SQL = _SCORED + """
+SELECT model_id, count(DISTINCT run_id) AS runs, count(*) FILTER (WHERE is_adv = 0) AS clean_rows,
+  avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 0) AS clean_accuracy,
+  avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 1) AS adv_accuracy,
+  CASE WHEN count(*) FILTER (WHERE det_logits IS NOT NULL) = 0 THEN NULL ELSE
+    coalesce(count(*) FILTER (WHERE is_adv = 1 AND flagged) / nullif(count(*) FILTER (WHERE is_adv = 1 AND det_logits IS NOT NULL), 0), 0.0) END AS tpr,
+  CASE WHEN count(*) FILTER (WHERE det_logits IS NOT NULL) = 0 THEN NULL ELSE
+    coalesce(count(*) FILTER (WHERE is_adv = 0 AND NOT flagged) / nullif(count(*) FILTER (WHERE is_adv = 0 AND det_logits IS NOT NULL), 0), 0.0) END AS tnr
+FROM f GROUP BY model_id
+"""
+
+SCORED_QUALITY_SQL = """
+WITH r AS (SELECT run_id, row_id, count(*) AS rows,
+   max(CASE WHEN is_adv = 0 THEN 1 ELSE 0 END) AS c, max(CASE WHEN is_adv = 1 THEN 1 ELSE 0 END) AS a
+  FROM scored_rows GROUP BY run_id, row_id)
+SELECT run_id, sum(rows) AS rows, sum(c + a) AS distinct_rows,
+  count(*) FILTER (WHERE c = 1 AND a = 0) AS clean_orphans, count(*) FILTER (WHERE a = 1 AND c = 0) AS adv_orphans
+FROM r GROUP BY run_id
+"""
+
+ACTIVATION_QUALITY_SQL = """
+WITH r AS (SELECT run_id, layer, row_id, count(*) AS rows,
+   max(CASE WHEN is_adv = 0 THEN 1 ELSE 0 END) AS c, max(CASE WHEN is_adv = 1 THEN 1 ELSE 0 END) AS a,
+   max(CASE WHEN is_adv = 0 AND activation IS NULL THEN 1 ELSE 0 END) AS cn,
+   max(CASE WHEN is_adv = 1 AND activation IS NULL THEN 1 ELSE 0 END) AS an
+  FROM activations GROUP BY run_id, layer, row_id)
+SELECT run_id, layer, sum(rows) AS rows, sum(c + a) AS distinct_rows, sum(cn + an) AS null_rows,
+  count(*) FILTER (WHERE c = 1 AND a = 1 AND cn = 0 AND an = 0) AS pairs,
+  count(*) FILTER (WHERE c + a = 1) AS orphans
+FROM r GROUP BY run_id, layer
+"""
+
+_PAIRS = """
+WITH d AS (SELECT DISTINCT * FROM activations WHERE activation IS NOT NULL),
+p AS (SELECT c.run_id, c.row_id, c.layer, c.activation AS hc, a.activation AS ha
+  FROM d c JOIN d a ON c.run_id = a.run_id AND c.row_id = a.row_id AND c.layer = a.layer
+   AND c.is_adv = 0 AND a.is_adv = 1 WHERE len(c.activation) = len(a.activation)),
+q AS (SELECT *, list_avg(list_transform(list_zip(hc, ha), lambda x: (x[2] - x[1]) * (x[2] - x[1]))) AS d FROM p)
+"""
+
+PAIR_DISTANCE_SQL = _PAIRS + "SELECT run_id, row_id, layer, d FROM q"
+
+REPULSION_LOSS_SQL = _PAIRS + """
+, m AS (SELECT * FROM (VALUES (0, 0.0021), (1, 0.0043)) v(layer, margin)),
+l AS (SELECT run_id, layer, count(*) AS pairs, avg(greatest(margin - d, 0)) AS loss FROM q JOIN m USING (layer)
+  GROUP BY run_id, layer)
+SELECT run_id, sum(pairs) AS pairs, sum(loss) AS repulsion_loss FROM l GROUP BY run_id
+"""
+
+ATTRACTION_LOSS_SQL = _PAIRS + """
+, l AS (SELECT run_id, layer, count(*) AS pairs, avg(d) AS loss FROM q GROUP BY run_id, layer)
+SELECT run_id, sum(pairs) AS pairs, sum(loss) AS attraction_loss FROM l GROUP BY run_id
+"""
+
+LAYER_PROFILE_SQL = _PAIRS + """
+, l AS (SELECT run_id, layer, count(*) AS pairs, avg(d) AS mean_d,
+   sqrt(sum(list_sum(list_transform(hc, lambda v: v * v))) / sum(len(hc))) AS scale FROM q GROUP BY run_id, layer)
+SELECT run_id, layer, pairs, mean_d, scale, mean_d / (scale * scale + 1e-12) AS ratio FROM l
+"""
+
+_NATURAL = LAYER_PROFILE_SQL.replace("SELECT run_id, layer, pairs, mean_d, scale, mean_d / (scale * scale + 1e-12) AS ratio FROM l", """
+, runs AS (SELECT run_id, first(model_id) AS model_id FROM scored_rows GROUP BY run_id),
+nat AS (SELECT l.run_id, l.layer, greatest(l.mean_d, 1e-8) AS d_natural FROM l JOIN runs USING (run_id)
+  JOIN model_meta m USING (model_id) WHERE m.family = 'detector' AND m.use_act_loss)
+""")
+
+NATURAL_DISTANCES_SQL = _NATURAL + "SELECT run_id, layer, d_natural FROM nat"
+
+SUGGEST_MARGINS_SQL = _NATURAL + """
+SELECT run_id, list(2.0 * d_natural ORDER BY layer) AS margins FROM nat GROUP BY run_id
+"""
+
+_CURVE = """
+WITH d AS (SELECT DISTINCT * FROM scored_rows WHERE det_logits IS NOT NULL),
+s AS (SELECT run_id, model_id, is_adv, list_avg(list_transform(det_logits, lambda q: 1.0 / (1.0 + exp(-q)))) AS score FROM d),
+g AS (SELECT range AS k, (range + 1) / 100.0 AS t FROM range(99)),
+c AS (SELECT {group}, k, t,
+   count(*) FILTER (WHERE is_adv = 1 AND score > t) AS tp, count(*) FILTER (WHERE is_adv = 1) AS na,
+   count(*) FILTER (WHERE is_adv = 0 AND score <= t) AS tn, count(*) FILTER (WHERE is_adv = 0) AS nc
+  FROM s, g GROUP BY {group}, k, t),
+r AS (SELECT *, coalesce(tp / nullif(na, 0), 0.0) AS tpr, coalesce(tn / nullif(nc, 0), 0.0) AS tnr FROM c)
+"""
+
+THRESHOLD_CURVE_SQL = _CURVE.format(group="run_id") + """
+SELECT run_id, k::INTEGER AS k, t AS threshold, tpr, tnr, (tpr + tnr) / 2 AS balanced FROM r
+"""
+
+BEST_THRESHOLD_SQL = _CURVE.format(group="run_id") + """
+SELECT run_id, arg_max(t, (tp * nc + tn * na) * 1000 - k) AS threshold,
+  arg_max((tpr + tnr) / 2, (tp * nc + tn * na) * 1000 - k) AS balanced
+FROM r GROUP BY run_id
+"""
+
+SELECT_THRESHOLD_SQL = _CURVE.format(group="model_id") + """
+SELECT model_id, arg_max(t, (tp * nc + tn * na) * 1000 - k) AS threshold,
+  arg_max((tpr + tnr) / 2, (tp * nc + tn * na) * 1000 - k) AS balanced
+FROM r GROUP BY model_id
+"""
+
+EPOCH_STATS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM train_batches)
+SELECT run_id, epoch, count(*) AS batches, sum(n_clean) AS rows,
+  sum(task_loss * n_clean) / sum(n_clean) AS task_loss, sum(det_loss * n_clean) / sum(n_clean) AS det_loss,
+  sum(act_loss * n_clean) / sum(n_clean) AS act_loss,
+  sum(task_clean_correct) / sum(n_clean) AS task_clean_acc, sum(task_adv_correct) / sum(n_clean) AS task_adv_acc,
+  sum(det_clean_correct) / sum(n_clean) AS det_clean_acc, sum(det_adv_correct) / sum(n_clean) AS det_adv_acc
+FROM b GROUP BY run_id, epoch
+"""
+
+VALIDATION_SCORE_SQL = """
+SELECT run_id, epoch, (round(task_clean_acc * 10000) + round(second_acc * 10000)) / 20000.0 AS score
+FROM (SELECT DISTINCT * FROM val_epochs)
+"""
+
+BEST_CANDIDATE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM val_epochs WHERE search_id IS NOT NULL),
+last AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY epoch DESC) = 1),
+c AS (SELECT search_id, cand_pos, run_id, factor,
+   (round(task_clean_acc * 10000) + round(second_acc * 10000)) / 20000.0 AS score,
+   count(*) OVER (PARTITION BY search_id) AS candidates FROM last)
+SELECT search_id, cand_pos, run_id, factor, score, candidates FROM c
+QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY score DESC, cand_pos) = 1
+"""

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowguard.plans.scoring_jobs import _SCORED
 from flowguard.session import output_dir
 from flowguard.streaming import monitor as Mon
 
@@ -42,3 +43,23 @@ def hourly_scoring_volume(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _dirs(spark, "hourly_scoring_volume", src)
     Mon.start_hourly_volume(Mon.read_scored_stream(spark, src), _meta(spark, folder), table, ckpt).awaitTermination()
     return spark.read.parquet(table)
+
+
+# Reference SQL (DuckDB) of the final results over the whole table.
+
+HOURLY_SCORING_VOLUME_SQL = _SCORED + """
+SELECT date_trunc('hour', scored_at) AS window_start, count(*) AS rows,
+  count(*) FILTER (WHERE flagged) AS flagged_rows
+FROM f GROUP BY 1
+"""
+
+ALERT_STREAM_SQL = _SCORED + """
+SELECT run_id, row_id, is_adv, model_id, adv_score, scored_at FROM f WHERE flagged
+"""
+
+RUN_METRICS_STREAM_SQL = _SCORED + """
+SELECT run_id, count(*) FILTER (WHERE is_adv = 0) AS clean_rows, count(*) FILTER (WHERE is_adv = 1) AS adv_rows,
+  avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 0) AS clean_accuracy,
+  avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 1) AS adv_accuracy
+FROM f GROUP BY run_id
+"""
