@@ -14,7 +14,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowguard.session import broadcast_bounded
 
 # Rows a single (group, bucket) window may hold before more bucket bits are used.
 ROWS_PER_BUCKET = 1_000_000
@@ -39,6 +38,10 @@ def global_rank(df: DataFrame, groups: list[str], order: str, ties: list[str],
     ``order`` must be a bigint column (a seeded hash). Rows keep all their columns.
     """
     bucket = "__bucket"
+    if bits == 0 and groups:
+        # Every group fits one window partition: no offsets needed.
+        w = Window.partitionBy(*groups).orderBy(order, *ties)
+        return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
     if bits is None:
         sizes = df.groupBy(*groups).count() if groups else df.groupBy().count()
         largest = sizes.agg(F.max("count")).first()[0] or 0
@@ -49,7 +52,8 @@ def global_rank(df: DataFrame, groups: list[str], order: str, ties: list[str],
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(w_off), F.lit(0))) \
         .drop("__n")
     w_row = Window.partitionBy(*groups, bucket).orderBy(order, *ties)
-    ranked = (with_bucket.join(broadcast_bounded(offsets), [*groups, bucket])
+    # The offsets table has at most (groups x 2^bits) rows, a bound fixed before it is built.
+    ranked = (with_bucket.join(F.broadcast(offsets), [*groups, bucket])
               .withColumn(rank_col, F.col("__offset") + F.row_number().over(w_row))
               .drop(bucket, "__offset"))
     return ranked

@@ -112,13 +112,24 @@ class Vocabulary:
 
     @classmethod
     def collect(cls, vocab: DataFrame) -> "Vocabulary":
+        return cls.from_rows(collect_bounded(vocab, what="vocabulary"))
+
+    @classmethod
+    def from_rows(cls, rows) -> "Vocabulary":
         codes: dict[str, dict[str, int]] = {}
         counts: dict[str, dict[str, int]] = {}
-        for r in collect_bounded(vocab, what="vocabulary"):
+        for r in rows:
             codes.setdefault(r["feature"], {})[r["value"]] = r["code"]
-            counts.setdefault(r["feature"], {})[r["value"]] = r["rows"]
+            counts.setdefault(r["feature"], {})[r["value"]] = r["rows"] if "rows" in r else 0
         return cls(codes, counts)
 
+    def to_frame(self, spark) -> DataFrame:
+        rows = [(f, v, c) for f, m in self.codes.items() for v, c in m.items()]
+        return spark.createDataFrame(rows, "feature string, value string, code int")
+
+    def lookups(self, columns, suffix: str = "_code") -> list[Column]:
+        return [self.lookup(c).alias(c + suffix) for c in columns]
+
     def lookup(self, column: str, vocab_df: DataFrame | None = None) -> Column:
         """Code of a column's text value, -1 when training never saw it."""
         mapping = self.codes.get(column, {})
@@ -137,9 +148,9 @@ def encode_categories(flows: DataFrame, vocab: DataFrame, columns=(*S.CATEGORICA
 
     Small vocabularies become literal maps (a projection); large ones a bounded-broadcast join.
     """
-    n = vocab.count()
-    if n <= LITERAL_VOCAB_LIMIT:
-        v = Vocabulary.collect(vocab)
+    rows = vocab.limit(LITERAL_VOCAB_LIMIT + 1).collect()
+    if len(rows) <= LITERAL_VOCAB_LIMIT:
+        v = Vocabulary.from_rows(rows)
         return flows.select("*", *[v.lookup(c).alias(c + suffix) for c in columns])
     out = flows
     for c in columns:
@@ -301,25 +312,95 @@ class Prepared:
     statistics: DataFrame  # feature, pos, mean, scale
 
 
-def prepare_flows(flows: DataFrame, seed: int = S.SPLIT_SEED) -> Prepared:
+@dataclass
+class FittedPreparation:
+    """Everything preparation learns from the data; bounded by the schema, held on the driver."""
+
+    vocabulary: Vocabulary
+    statistics: ScalingStats
+    quotas: dict[str, int]
+    bits: int
+    seed: int
+
+
+def fit_preparation(flows: DataFrame, seed: int = S.SPLIT_SEED) -> FittedPreparation:
+    """Fit vocabulary, scaling statistics and split quotas in two passes over distinct flows.
+
+    Pass 1 counts (column, value) pairs on training rows: the vocabulary, and with the stratum
+    column also the strata sizes. Pass 2 is one wide aggregation: statistics over training
+    rows and the null / non-finite check over all rows.
+    """
+    vocab = Vocabulary.collect(fit_vocabulary(train_rows(flows)))
+    inputs = feature_inputs()
+    encoded = flows.select(S.SOURCE, *[vocab.lookup(c).alias(c + "_code") for c in S.CATEGORICAL],
+                           *[F.col(f) for f in S.FEATURES if f not in S.CATEGORICAL])
+    is_train = F.col(S.SOURCE) == S.TRAIN_SRC
+    aggs = []
+    for i, f in enumerate(S.FEATURES):
+        x = inputs[f].cast("double")
+        xt = F.when(is_train, x)
+        aggs += [F.avg(xt).alias(f"m{i}"), F.stddev_pop(xt).alias(f"s{i}"),
+                 F.min(xt).alias(f"lo{i}"), F.max(xt).alias(f"hi{i}"),
+                 F.count_if(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))).alias(f"b{i}")]
+    r = encoded.agg(*aggs).first()
+    bad = [f for i, f in enumerate(S.FEATURES) if r[f"b{i}"]]
+    if bad:
+        raise ValueError(f"null or non-finite values in features: {', '.join(bad)}")
+    if r["m0"] is None:
+        raise ValueError("no training rows to fit on")
+    stats = ScalingStats(list(S.FEATURES), [float(r[f"m{i}"]) for i in range(len(S.FEATURES))],
+                         [1.0 if r[f"lo{i}"] == r[f"hi{i}"] else float(r[f"s{i}"])
+                          for i in range(len(S.FEATURES))])
+    strata = vocab.counts.get(S.STRATUM, {})
+    quotas = split_quotas(strata)
+    from flowguard.operators.ordering import bucket_bits
+    return FittedPreparation(vocab, stats, quotas, bucket_bits(max(strata.values()) if strata else 0), seed)
+
+
+def apply_preparation(flows: DataFrame, fitted: FittedPreparation) -> DataFrame:
+    """Prepared rows (src, id, split, label, attack_cat, features) as one lazy plan."""
+    spark = flows.sparkSession
+    encoded = flows.select(*S.KEY, S.LABEL, S.STRATUM,
+                           *fitted.vocabulary.lookups(S.CATEGORICAL),
+                           *[F.col(f) for f in S.FEATURES if f not in S.CATEGORICAL])
+    standardized = encoded.select(*S.KEY, S.LABEL, S.STRATUM,
+                                  fitted.statistics.standardized(feature_inputs()).alias("features"))
+    train = standardized.where(F.col(S.SOURCE) == S.TRAIN_SRC) \
+        .withColumn("__stratum", category_text(S.STRATUM)) \
+        .withColumn("__h", seeded_hash(fitted.seed, *S.KEY))
+    quota_df = F.broadcast(spark.createDataFrame(list(fitted.quotas.items()), "__stratum string, __quota long"))
+    ranked = global_rank(train, ["__stratum"], "__h", list(S.KEY), bits=fitted.bits)
+    train_split = (ranked.join(quota_df, "__stratum")
+                   .withColumn("split", F.when(F.col("rank") <= F.col("__quota"), F.lit("train"))
+                               .otherwise(F.lit("val"))))
+    cols = [*S.KEY, "split", S.LABEL, S.STRATUM, "features"]
+    test = standardized.where(F.col(S.SOURCE) != S.TRAIN_SRC).withColumn("split", F.lit("test"))
+    return train_split.select(*cols).unionByName(test.select(*cols))
+
+
+_FIT_CACHE: dict = {}
+
+
+def fitted_for(flows: DataFrame, stamp: tuple | None, seed: int = S.SPLIT_SEED) -> FittedPreparation:
+    """Fit once per input version: ``stamp`` identifies the input files (path, size, mtime)."""
+    if stamp is None:
+        return fit_preparation(flows, seed)
+    key = (stamp, seed)
+    if key not in _FIT_CACHE:
+        _FIT_CACHE[key] = fit_preparation(flows, seed)
+    return _FIT_CACHE[key]
+
+
+def prepare_flows(flows: DataFrame, seed: int = S.SPLIT_SEED, stamp: tuple | None = None) -> Prepared:
     """Encode, check, scale and split distinct flows.
 
     ``flows`` must already be free of re-delivered rows. Codes and statistics are fitted on
     all ``src = train`` rows (validation rows included); test rows are labelled ``test``.
     """
     spark = flows.sparkSession
-    vocab = fit_vocabulary(train_rows(flows))
-    encoded = encode_categories(flows, vocab)
-    inputs = feature_inputs()
-    stats = fit_scaler(train_rows(encoded), inputs)
-    numeric = [f for f in S.FEATURES if f not in S.CATEGORICAL]
-    check_finite(flows.where(F.col(S.SOURCE) != S.TRAIN_SRC), numeric)
-    split = stratified_split(train_rows(flows).select(*S.KEY, S.STRATUM), seed=seed)
-    labelled = (encoded.join(split.select(*S.KEY, "split"), list(S.KEY), "left")
-                .withColumn("split", F.coalesce(F.col("split"), F.lit("test"))))
-    prepared = labelled.select(
-        *S.KEY, "split", S.LABEL, S.STRATUM, stats.standardized(inputs).alias("features"))
-    return Prepared(prepared, vocab.select("feature", "value", "code"), stats.to_frame(spark))
+    fitted = fitted_for(flows, stamp, seed)
+    return Prepared(apply_preparation(flows, fitted), fitted.vocabulary.to_frame(spark),
+                    fitted.statistics.to_frame(spark))
 
 
 def write_prepared(p: Prepared, out_dir: str) -> Prepared:

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from flowguard import schema as S
 from flowguard.operators import prepare as P
 from flowguard.sources import catalog as C
+from flowguard.session import file_stamp
 from flowguard.sources.flows import distinct_flows, read_flows
 
 
+_CATALOG_CACHE: dict = {}
+
+
 @dataclass
 class Tables:
     spark: SparkSession
@@ -31,9 +35,17 @@ class Tables:
         """Distinct flows (re-delivered rows dropped)."""
         return distinct_flows(self.raw_flows)
 
+    @cached_property
+    def flow_stamp(self) -> tuple:
+        return file_stamp(self.spark, f"{self.folder.rstrip('/')}/flow_records.parquet")
+
     @cached_property
     def prepared(self) -> P.Prepared:
-        return P.prepare_flows(self.flows)
+        return P.prepare_flows(self.flows, stamp=self.flow_stamp)
+
+    @cached_property
+    def fitted(self) -> P.FittedPreparation:
+        return P.fitted_for(self.flows, self.flow_stamp)
 
     def split(self, name: str) -> DataFrame:
         return self.prepared.prepared.where(F.col("split") == name)
@@ -50,17 +62,29 @@ class Tables:
     def model_features(self) -> DataFrame:
         return self.read("model_features")
 
+    @cached_property
+    def catalog_stamp(self) -> tuple:
+        return tuple(file_stamp(self.spark, f"{self.folder.rstrip('/')}/{n}.parquet")
+                     for n in ("model_meta", "model_weights", "model_features"))
+
     @cached_property
     def catalog_check(self) -> DataFrame:
         return C.check_catalog(self.meta, self.weights, self.model_features, list(S.FEATURES))
 
     @cached_property
     def valid_ids(self) -> list[int]:
-        return C.valid_model_ids(self.catalog_check)
+        key = ("valid", self.catalog_stamp)
+        if key not in _CATALOG_CACHE:
+            _CATALOG_CACHE[key] = C.valid_model_ids(self.catalog_check)
+        return _CATALOG_CACHE[key]
 
     @cached_property
     def models(self) -> dict:
-        return C.load_models(self.meta, self.weights, self.model_features, self.valid_ids)
+        """Validated models, loaded once per catalog version (model-sized, not data-sized)."""
+        key = ("models", self.catalog_stamp)
+        if key not in _CATALOG_CACHE:
+            _CATALOG_CACHE[key] = C.load_models(self.meta, self.weights, self.model_features, self.valid_ids)
+        return _CATALOG_CACHE[key]
 
     def detector_models(self) -> dict:
         return {k: v for k, v in self.models.items() if v.network.has_detectors}

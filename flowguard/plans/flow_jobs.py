@@ -41,39 +41,32 @@ def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordinal_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary of the categorical columns and the stratum; written to the shared folder."""
-    t = Tables(spark, folder)
-    vocab = P.fit_vocabulary(P.train_rows(t.flows)).select("feature", "value", "code")
+    vocab = Tables(spark, folder).fitted.vocabulary.to_frame(spark)
     return write_table(vocab.coalesce(1), output_dir(spark, "vocabulary"))
 
 
 def ordinal_apply(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    vocab = P.fit_vocabulary(P.train_rows(t.flows))
     cols = (*S.CATEGORICAL, S.STRATUM)
-    return P.encode_categories(t.flows, vocab, cols).select(*S.KEY, *[c + "_code" for c in cols])
-
-
-def _encoded(t: Tables):
-    vocab = P.fit_vocabulary(P.train_rows(t.flows))
-    encoded = P.encode_categories(t.flows, vocab)
-    inputs = P.feature_inputs()
-    return encoded, inputs, P.fit_scaler(P.train_rows(encoded), inputs)
+    return t.flows.select(*S.KEY, *t.fitted.vocabulary.lookups(cols))
 
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and scale per feature; written to the shared folder."""
-    _, _, stats = _encoded(Tables(spark, folder))
-    return write_table(stats.to_frame(spark).coalesce(1), output_dir(spark, "statistics"))
+    stats = Tables(spark, folder).fitted.statistics.to_frame(spark)
+    return write_table(stats.coalesce(1), output_dir(spark, "statistics"))
 
 
 def scaler_apply(spark: SparkSession, folder: str) -> DataFrame:
-    encoded, inputs, stats = _encoded(Tables(spark, folder))
-    return encoded.select(*S.KEY, stats.standardized(inputs).alias("features"))
+    t = Tables(spark, folder)
+    f = t.fitted
+    encoded = t.flows.select(*S.KEY, *f.vocabulary.lookups(S.CATEGORICAL),
+                             *[F.col(c) for c in S.FEATURES if c not in S.CATEGORICAL])
+    return encoded.select(*S.KEY, f.statistics.standardized(P.feature_inputs()).alias("features"))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return P.stratified_split(P.train_rows(t.flows).select(*S.KEY, S.STRATUM)) \
+    return Tables(spark, folder).prepared.prepared.where(F.col("split") != "test") \
         .select(*S.KEY, S.STRATUM, "split")
 
 

@@ -61,13 +61,23 @@ def collect_bounded(df: DataFrame, limit: int = COLLECT_ROW_LIMIT, what: str = "
     return rows
 
 
-def broadcast_bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a lookup side whose row count is checked first.
+# Largest estimated size of a side hinted for broadcast.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
-    Larger sides are returned unhinted, so the planner falls back to a shuffle join.
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (from file statistics; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_bounded(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast hint for a lookup side whose estimated size is within ``limit``.
+
+    The estimate is an upper bound derived from the scanned files; larger (or unknown) sides
+    are returned unhinted, so the planner keeps a shuffle join (adaptive execution may still
+    switch to a broadcast once it has measured the side).
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -99,3 +109,18 @@ def upsert_table(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     merged = cut_lineage(merged)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple:
+    """(path, total size, latest modification time) of a file or folder; a cache key that
+    changes whenever the data at ``path`` is rewritten."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(jpath)
+    status = fs.getFileStatus(jpath)
+    latest = status.getModificationTime()
+    if status.isDirectory():
+        it = fs.listFiles(jpath, True)
+        while it.hasNext():
+            latest = max(latest, it.next().getModificationTime())
+    return (str(fs.makeQualified(jpath)), int(summary.getLength()), int(latest))
