@@ -172,3 +172,145 @@ SELECT model_id,
     lambda x: NOT list_contains(k, x))) AS defaulted_keys
 FROM m
 """
+
+
+# Reference SQL (DuckDB) of the catalog check and of the forward pass, in long form: one row
+# per (model, flow, unit), each linear layer a join with its weight rows and a sum.
+
+def _expected_tensors_sql() -> str:
+    """(model_id, head, layer, param, n_rows, n_cols) every model's family needs."""
+    det = [(0, 0, "gain", "f", "1"), (0, 0, "bias", "f", "1"), (0, 1, "weight", "2*h", "f"),
+           (0, 1, "bias", "2*h", "1"), (0, 3, "weight", "h", "2*h"), (0, 3, "bias", "h", "1"),
+           (0, 5, "weight", "t", "h"), (0, 5, "bias", "t", "1"), (0, 7, "weight", "2", "t"),
+           (0, 7, "bias", "2", "1")]
+    for head, w in ((1, "2*h"), (2, "t")):
+        det += [(head, 0, "gain", w, "1"), (head, 0, "bias", w, "1"), (head, 1, "weight", "2*g", w),
+                (head, 1, "bias", "2*g", "1"), (head, 3, "weight", "g", "2*g"), (head, 3, "bias", "g", "1"),
+                (head, 5, "weight", "1", "g"), (head, 5, "bias", "1", "1")]
+    ali = [(0, 0, "weight", "h", "f"), (0, 0, "bias", "h", "1"), (0, 2, "weight", "h", "h"),
+           (0, 2, "bias", "h", "1"), (0, 4, "weight", "t", "h"), (0, 4, "bias", "t", "1"),
+           (0, 6, "weight", "2", "t"), (0, 6, "bias", "2", "1")]
+
+    def rows(family, specs):
+        return "\n  UNION ALL ".join(
+            f"SELECT model_id, {hd} AS head, {ly} AS layer, '{p}' AS param, {r} AS n_rows, {c} AS n_cols "
+            f"FROM dims WHERE family = '{family}'" for hd, ly, p, r, c in specs)
+    return rows("detector", det) + "\n  UNION ALL " + rows("alignment", ali)
+
+
+CATALOG_CHECK_SQL = f"""
+WITH dims AS (
+  SELECT m.model_id, m.family, m.hidden AS h, m.detector_hidden AS g, m.last_width AS t,
+    (SELECT count(*) FROM model_features f WHERE f.model_id = m.model_id) AS f
+  FROM model_meta m),
+need AS ({_expected_tensors_sql()}),
+have AS (SELECT model_id, head, layer, param, count(*) AS n, min(r) AS r0, max(r) AS r1, min(c) AS c0, max(c) AS c1
+  FROM model_weights GROUP BY ALL),
+tensors AS (
+  SELECT need.model_id, bool_or(have.n IS NULL) AS missing,
+    bool_or(have.n IS NOT NULL AND (have.r0 <> 0 OR have.c0 <> 0 OR have.r1 <> n_rows - 1
+      OR have.c1 <> n_cols - 1 OR have.n <> n_rows * n_cols)) AS bad
+  FROM need LEFT JOIN have USING (model_id, head, layer, param) GROUP BY need.model_id),
+absent AS (SELECT DISTINCT model_id FROM model_features
+  WHERE feature NOT IN ({", ".join(f"'{f}'" for f in S.FEATURES)})),
+checked AS (
+  SELECT m.model_id,
+    CASE WHEN m.family NOT IN ('detector', 'alignment') THEN 'unknown_family'
+         WHEN t.missing THEN 'missing_tensor'
+         WHEN t.bad THEN 'bad_shape'
+         WHEN m.model_id IN (SELECT model_id FROM absent) THEN 'missing_feature' END AS reason
+  FROM model_meta m LEFT JOIN tensors t USING (model_id))
+SELECT model_id, reason IS NULL AS valid, reason FROM checked
+"""
+
+
+def _linear_sql(name: str, prev: str, head: int, layer: int) -> str:
+    return f"""{name} AS (
+  SELECT p.model_id, p.src, p.id, w.r AS i, sum(w.value * p.v) + b.value AS v
+  FROM {prev} p
+  JOIN model_weights w ON w.model_id = p.model_id AND w.head = {head} AND w.layer = {layer}
+    AND w.param = 'weight' AND w.c = p.i
+  JOIN model_weights b ON b.model_id = p.model_id AND b.head = {head} AND b.layer = {layer}
+    AND b.param = 'bias' AND b.r = w.r
+  GROUP BY p.model_id, p.src, p.id, w.r, b.value)"""
+
+
+def _relu_sql(name: str, prev: str) -> str:
+    return f"{name} AS (SELECT model_id, src, id, i, greatest(v, 0.0) AS v FROM {prev})"
+
+
+def _layer_norm_sql(name: str, prev: str, head: int) -> str:
+    return f"""{name}_m AS (SELECT model_id, src, id, avg(v) AS mu, var_pop(v) AS var FROM {prev} GROUP BY ALL),
+{name} AS (SELECT x.model_id, x.src, x.id, x.i, (x.v - m.mu) / sqrt(m.var + 1e-5) * gw.value + bw.value AS v
+  FROM {prev} x JOIN {name}_m m USING (model_id, src, id)
+  JOIN model_weights gw ON gw.model_id = x.model_id AND gw.head = {head} AND gw.layer = 0
+    AND gw.param = 'gain' AND gw.r = x.i
+  JOIN model_weights bw ON bw.model_id = x.model_id AND bw.head = {head} AND bw.layer = 0
+    AND bw.param = 'bias' AND bw.r = x.i)"""
+
+
+def _network_sql(splits: str, final: str) -> str:
+    """Prepared, aligned flows of ``splits`` through every valid model; ``final`` selects from
+    d1..d7 (detector backbone), g0..g6 (alignment backbone) and k1, k2 (detector heads)."""
+    from flowguard.plans.flow_jobs import _VOCAB
+    enc = [f"coalesce((SELECT code FROM vocab WHERE feature = '{f}' AND value = coalesce(d.{f}, 'nan')), -1)::DOUBLE"
+           f" AS {f}" if f in S.CATEGORICAL else f"d.{f}::DOUBLE AS {f}" for f in S.FEATURES]
+    cols = ", ".join(S.FEATURES)
+    steps = [
+        "e AS (SELECT d.src, d.id, " + ", ".join(enc) + " FROM d)",
+        f"long AS (SELECT src, id, feature, x FROM (UNPIVOT e ON {cols} INTO NAME feature VALUE x))",
+        """stats AS (SELECT feature, avg(x) AS mean,
+  CASE WHEN min(x) = max(x) THEN 1.0 ELSE stddev_pop(x) END AS scale FROM long WHERE src = 'train' GROUP BY feature)""",
+        f"""z AS (SELECT l.src, l.id, l.feature, (l.x - s.mean) / s.scale AS x FROM long l JOIN stats s USING (feature)
+  WHERE l.src IN ({splits}))""",
+        "catalog AS (" + CATALOG_CHECK_SQL.strip() + ")",
+        """a0 AS (SELECT f.model_id, z.src, z.id, f.pos AS i, z.x AS v
+  FROM z JOIN model_features f ON f.feature = z.feature
+  JOIN catalog c ON c.model_id = f.model_id AND c.valid)""",
+        # Detector backbone: LayerNorm, Linear (tap 0), ReLU, Linear, ReLU, Linear (tap 1), ReLU, Linear.
+        """det_in AS (SELECT a0.* FROM a0 JOIN model_meta m USING (model_id) WHERE m.family = 'detector')""",
+        _layer_norm_sql("n0", "det_in", 0),
+        _linear_sql("d1", "n0", 0, 1), _relu_sql("d2", "d1"), _linear_sql("d3", "d2", 0, 3),
+        _relu_sql("d4", "d3"), _linear_sql("d5", "d4", 0, 5), _relu_sql("d6", "d5"),
+        _linear_sql("d7", "d6", 0, 7),
+        # Detector heads on the taps before ReLU: LayerNorm, Linear, ReLU, Linear, ReLU, Linear.
+        _layer_norm_sql("k1n", "d1", 1), _linear_sql("k1a", "k1n", 1, 1), _relu_sql("k1b", "k1a"),
+        _linear_sql("k1c", "k1b", 1, 3), _relu_sql("k1d", "k1c"), _linear_sql("k1", "k1d", 1, 5),
+        _layer_norm_sql("k2n", "d5", 2), _linear_sql("k2a", "k2n", 2, 1), _relu_sql("k2b", "k2a"),
+        _linear_sql("k2c", "k2b", 2, 3), _relu_sql("k2d", "k2c"), _linear_sql("k2", "k2d", 2, 5),
+        # Alignment backbone: Linear, ReLU, Linear (tap 0), ReLU, Linear (tap 1), ReLU, Linear.
+        """al_in AS (SELECT a0.* FROM a0 JOIN model_meta m USING (model_id) WHERE m.family = 'alignment')""",
+        _linear_sql("g0", "al_in", 0, 0), _relu_sql("g1", "g0"), _linear_sql("g2", "g1", 0, 2),
+        _relu_sql("g3", "g2"), _linear_sql("g4", "g3", 0, 4), _relu_sql("g5", "g4"),
+        _linear_sql("g6", "g5", 0, 6),
+        """out AS (SELECT model_id, src, id, list(v ORDER BY i) AS logits
+  FROM (SELECT * FROM d7 UNION ALL SELECT * FROM g6) GROUP BY model_id, src, id)""",
+    ]
+    return _VOCAB + ",\n" + ",\n".join(steps) + "\n" + final
+
+
+PREDICT_SQL = _network_sql("'train', 'test'", """
+SELECT model_id, src, id, logits, (list_position(logits, list_max(logits)) - 1)::INTEGER AS prediction
+FROM out""")
+
+LAYER_ACTIVATIONS_SQL = _network_sql("'test'", """
+SELECT model_id, src, id, layer::INTEGER AS layer, list(v ORDER BY i) AS activation
+FROM (SELECT 0 AS layer, * FROM d1 UNION ALL SELECT 1, * FROM d5
+      UNION ALL SELECT 0, * FROM g2 UNION ALL SELECT 1, * FROM g4)
+GROUP BY model_id, src, id, layer""")
+
+_HEADS = """, heads AS (SELECT model_id, src, id, list(v ORDER BY head) AS det_logits
+  FROM (SELECT 1 AS head, * FROM k1 UNION ALL SELECT 2, * FROM k2) GROUP BY model_id, src, id)"""
+
+DETECTOR_LOGITS_SQL = _network_sql("'test'", _HEADS + """
+SELECT model_id, src, id, det_logits FROM heads""")
+
+SCORE_FROM_SAVED_SQL = _network_sql("'test'", _HEADS + """,
+scored AS (SELECT o.model_id, o.src, o.id, o.logits,
+    (list_position(o.logits, list_max(o.logits)) - 1)::INTEGER AS prediction,
+    CASE WHEN h.det_logits IS NOT NULL
+      THEN list_avg(list_transform(h.det_logits, lambda q: 1.0 / (1.0 + exp(-q)))) END AS adv_score
+  FROM out o LEFT JOIN heads h USING (model_id, src, id))
+SELECT s.model_id, s.src, s.id, s.logits, s.prediction, s.adv_score,
+  CASE WHEN s.adv_score IS NOT NULL THEN s.adv_score > coalesce(m.threshold, 0.5) END AS flagged
+FROM scored s JOIN model_meta m USING (model_id)""")

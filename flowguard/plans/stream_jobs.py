@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowguard.plans.scoring_jobs import _SCORED
 from flowguard.session import output_dir
@@ -28,7 +29,8 @@ def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     src = _source(folder)
     table, ckpt = _dirs(spark, "alert_stream", src)
     Mon.start_alerts(Mon.read_scored_stream(spark, src), _meta(spark, folder), table, ckpt).awaitTermination()
-    return spark.read.parquet(table)
+    # Stored as written (no time zone); returned as a session timestamp like the hourly windows.
+    return spark.read.parquet(table).withColumn("scored_at", F.col("scored_at").cast("timestamp"))
 
 
 def run_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,11 @@ CASES = [
     (FJ.unseen_categories, FJ.UNSEEN_CATEGORIES_SQL, 2),
     (FJ.stratum_variants, FJ.STRATUM_VARIANTS_SQL, 2),
     (MJ.config_rebuild, MJ.CONFIG_REBUILD_SQL, 1),
+    (MJ.model_catalog_check, MJ.CATALOG_CHECK_SQL, 1),
+    (MJ.predict, MJ.PREDICT_SQL, 3),
+    (MJ.layer_activations, MJ.LAYER_ACTIVATIONS_SQL, 4),
+    (MJ.detector_logits, MJ.DETECTOR_LOGITS_SQL, 3),
+    (MJ.score_from_saved, MJ.SCORE_FROM_SAVED_SQL, 3),
     (SJ.adv_score, SJ.ADV_SCORE_SQL, 3),
     (SJ.flag_rows, SJ.FLAG_ROWS_SQL, 3),
     (SJ.pair_clean_adv, SJ.PAIR_CLEAN_ADV_SQL, 2),
