@@ -186,3 +186,33 @@ def _scaler_fit_sql() -> str:
 
 
 SCALER_FIT_SQL = _scaler_fit_sql()
+
+
+def _null_profile_sql() -> str:
+    """Null (or NaN) counts per file and column over distinct rows, columns with none left out."""
+    parts = []
+    for f in S.FLOW_FILE_SCHEMA.fields:
+        cond = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if f.dataType.typeName() in ("double", "float") else "")
+        parts.append(f"SELECT src, '{f.name}' AS \"column\", count(*) FILTER (WHERE {cond}) AS null_count, "
+                     f"count(*) AS rows FROM d GROUP BY src")
+    return ("WITH d AS (SELECT DISTINCT * FROM flow_records), p AS (\n"
+            + "\nUNION ALL ".join(parts) + ")\nSELECT src, \"column\", null_count, rows FROM p WHERE null_count > 0")
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+# Train and validation counts per stratum follow from the exact quotas: V = ceil(0.3 N) rows go
+# to validation; train rows are shared by largest remainder, ties to the smaller name.
+SPLIT_DISTRIBUTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flow_records),
+tr AS (SELECT coalesce(attack_cat, 'nan') AS s, count(*) AS n FROM d WHERE src = 'train' GROUP BY 1),
+tot AS (SELECT sum(n) AS big_n, (3 * sum(n) + 9) // 10 AS big_v FROM tr),
+q AS (SELECT s, n, (n * (big_n - big_v)) // big_n AS base, (n * (big_n - big_v)) % big_n AS rem FROM tr, tot),
+ex AS (SELECT (SELECT big_n - big_v FROM tot) - sum(base) AS extra FROM q),
+r AS (SELECT s, n, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, s) <= (SELECT extra FROM ex)
+  THEN 1 ELSE 0 END AS train FROM q),
+te AS (SELECT coalesce(attack_cat, 'nan') AS s, count(*) AS n FROM d WHERE src = 'test' GROUP BY 1)
+SELECT coalesce(r.s, te.s) AS attack_cat, coalesce(r.train, 0) AS train, coalesce(r.n - r.train, 0) AS val,
+  coalesce(te.n, 0) AS test
+FROM r FULL JOIN te ON r.s = te.s
+"""

@@ -12,6 +12,8 @@ from tests.compare import assert_same, duck
 CASES = [
     (FJ.csv_scan, FJ.CSV_SCAN_SQL, None),
     (FJ.flow_redeliveries, FJ.FLOW_REDELIVERIES_SQL, 1),
+    (FJ.null_profile, FJ.NULL_PROFILE_SQL, 2),
+    (FJ.split_distribution, FJ.SPLIT_DISTRIBUTION_SQL, 1),
     (FJ.fill_missing, FJ.FILL_MISSING_SQL, 2),
     (FJ.ordinal_fit, FJ.ORDINAL_FIT_SQL, 2),
     (FJ.ordinal_apply, FJ.ORDINAL_APPLY_SQL, 2),
