@@ -403,3 +403,26 @@ c AS (SELECT search_id, cand_pos, run_id, factor,
 SELECT search_id, cand_pos, run_id, factor, score, candidates FROM c
 QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY score DESC, cand_pos) = 1
 """
+
+# Early stopping replayed epoch by epoch with a recursive query; scores are kept in units of
+# 1/20000 (both parts have four decimals), so min_delta 0.0001 is 2 units and ties are exact.
+EARLY_STOPPING_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT run_id, epoch, round(task_clean_acc * 10000) AS a4, round(second_acc * 10000) AS b4
+  FROM val_epochs WHERE search_id IS NULL),
+st(run_id, epoch, best, kept, p, stopped) AS (
+  SELECT DISTINCT run_id, -1, -20000.0, NULL::INTEGER, 5, false FROM e
+  UNION ALL
+  SELECT run_id, epoch,
+    CASE WHEN imp THEN s2 ELSE best END,
+    CASE WHEN imp THEN epoch ELSE kept END,
+    CASE WHEN imp THEN 5 WHEN p - 1 = 0 AND NOT gate THEN 1 ELSE p - 1 END,
+    NOT imp AND p - 1 = 0 AND gate
+  FROM (SELECT st.run_id, e.epoch, st.best, st.kept, st.p, e.a4 + e.b4 AS s2,
+          e.a4 + e.b4 > st.best + 2 AS imp, e.a4 > 9000 AND e.b4 > 9000 AS gate
+        FROM st JOIN e ON e.run_id = st.run_id AND e.epoch = st.epoch + 1
+        WHERE NOT st.stopped))
+SELECT run_id, kept::INTEGER AS kept_epoch, best / 20000.0 AS best_score, epoch::INTEGER AS stop_epoch, stopped
+FROM st WHERE epoch >= 0
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY epoch DESC) = 1
+"""

@@ -50,6 +50,7 @@ CASES = [
     (SJ.epoch_stats, SJ.EPOCH_STATS_SQL, 2),
     (SJ.validation_score, SJ.VALIDATION_SCORE_SQL, 2),
     (SJ.best_candidate, SJ.BEST_CANDIDATE_SQL, 1),
+    (SJ.early_stopping, SJ.EARLY_STOPPING_SQL, 1),
     (ST.alert_stream, ST.ALERT_STREAM_SQL, 3),
     (ST.run_metrics_stream, ST.RUN_METRICS_STREAM_SQL, 1),
     (ST.hourly_scoring_volume, ST.HOURLY_SCORING_VOLUME_SQL, 1),
