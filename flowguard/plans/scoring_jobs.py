@@ -426,3 +426,27 @@ SELECT run_id, kept::INTEGER AS kept_epoch, best / 20000.0 AS best_score, epoch:
 FROM st WHERE epoch >= 0
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY epoch DESC) = 1
 """
+
+# Total loss per run: the task loss, the detector loss and the model's activation loss
+# (repulsion with the model's own margins per tap, or attraction), absent terms skipped.
+TOTAL_LOSS_SQL = """
+WITH task AS (""" + TASK_LOSS_SQL.strip() + """),
+det AS (""" + DETECTOR_LOSS_SQL.strip() + """),
+acts AS (SELECT DISTINCT * FROM activations WHERE activation IS NOT NULL),
+pq AS (SELECT c.run_id, c.layer,
+    list_avg(list_transform(list_zip(c.activation, a.activation), lambda x: (x[2] - x[1]) * (x[2] - x[1]))) AS d
+  FROM acts c JOIN acts a ON c.run_id = a.run_id AND c.row_id = a.row_id AND c.layer = a.layer
+   AND c.is_adv = 0 AND a.is_adv = 1 WHERE len(c.activation) = len(a.activation)),
+runs AS (SELECT run_id, first(model_id) AS model_id FROM (SELECT DISTINCT run_id, model_id FROM scored_rows)
+  GROUP BY run_id),
+rm AS (SELECT r.run_id, m.family, m.use_act_loss, m.act_margin FROM runs r JOIN model_meta m USING (model_id)),
+tap AS (SELECT pq.run_id, pq.layer,
+   avg(CASE WHEN rm.family = 'detector' THEN greatest(rm.act_margin[pq.layer + 1] - pq.d, 0) ELSE pq.d END) AS loss
+  FROM pq JOIN rm USING (run_id)
+  WHERE rm.use_act_loss AND (rm.family = 'alignment' OR rm.act_margin IS NOT NULL)
+  GROUP BY pq.run_id, pq.layer),
+act AS (SELECT run_id, sum(loss) AS act_loss FROM tap GROUP BY run_id)
+SELECT r.run_id, r.model_id, t.task_loss, d.det_loss, a.act_loss,
+  t.task_loss + coalesce(d.det_loss, 0) + coalesce(a.act_loss, 0) AS total_loss
+FROM runs r LEFT JOIN task t USING (run_id) LEFT JOIN det d USING (run_id) LEFT JOIN act a USING (run_id)
+"""
