@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,33 @@ from pyspark.sql import functions as F
 from flowguard import schema as S
 from flowguard.operators import prepare as P
 from flowguard.sources import catalog as C
-from flowguard.session import file_stamp
+from flowguard.session import file_stamp, output_dir, write_table
 from flowguard.sources.flows import distinct_flows, read_flows
 
 
 _CATALOG_CACHE: dict = {}
 
 
+def _written(spark: SparkSession, path: str) -> bool:
+    """True once a table write to ``path`` has committed (its success marker exists)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def materialized(spark: SparkSession, name: str, stamp: tuple, build, partition_by: list[str]) -> DataFrame:
+    """The table ``build()`` written once per input version under the shared folder.
+
+    ``stamp`` identifies the input files (path, size, modification time), so a table written
+    for the same input by an earlier job or process is read instead of recomputed. Reading a
+    written table also cuts the lineage every later job would otherwise repeat.
+    """
+    tag = hashlib.sha1(repr(stamp).encode()).hexdigest()[:16]
+    path = output_dir(spark, "materialized", name, tag)
+    if not _written(spark, path):
+        write_table(build(), path, partition_by)
+    return spark.read.parquet(path)
+
+
 @dataclass
 class Tables:
     spark: SparkSession
@@ -32,8 +53,11 @@ class Tables:
 
     @cached_property
     def flows(self) -> DataFrame:
-        """Distinct flows (re-delivered rows dropped)."""
-        return distinct_flows(self.raw_flows)
+        """Distinct flows (re-delivered rows dropped), deduplicated once per input version and
+        stored partitioned by source file, so jobs prune to the file they need."""
+        table = materialized(self.spark, "distinct_flows", self.flow_stamp,
+                             lambda: distinct_flows(self.raw_flows), [S.SOURCE])
+        return table.select(*[f.name for f in S.FLOW_SCHEMA.fields])
 
     @cached_property
     def flow_stamp(self) -> tuple:
@@ -41,7 +65,11 @@ class Tables:
 
     @cached_property
     def prepared(self) -> P.Prepared:
-        return P.prepare_flows(self.flows, stamp=self.flow_stamp)
+        """Prepared flows, written once per input version and partitioned by split."""
+        p = P.prepare_flows(self.flows, stamp=self.flow_stamp)
+        table = materialized(self.spark, "prepared_flows", (self.flow_stamp, S.SPLIT_SEED),
+                             lambda: p.prepared, ["split"])
+        return replace(p, prepared=table.select(*p.prepared.columns))
 
     @cached_property
     def fitted(self) -> P.FittedPreparation:
