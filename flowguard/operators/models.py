@@ -85,10 +85,12 @@ SCHEMAS = {
     "score": f"{KEY_SCHEMA}, logits array<double>, prediction int, adv_score double, flagged boolean",
     "perturb": f"{KEY_SCHEMA}, label int, attack string, features array<double>, features_adv array<double>",
     "copies": f"{KEY_SCHEMA}, is_adv int, label int, logits array<double>, det_logits array<double>",
+    "outcomes": f"{KEY_SCHEMA}, label int, clean_prediction int, adv_prediction int, "
+                "clean_score double, adv_score double",
 }
 
 
-def _stage_fn(kind: str, bmodels, attack: str, seed: int, n_table: int):
+def _stage_fn(kind: str, bmodels, attack: str, seed: int, n_table: int, carry: tuple = ()):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models: dict[int, SavedModel] = bmodels.value
         plan = [(m, _positions(m)) for m in models.values()]
@@ -139,6 +141,19 @@ def _stage_fn(kind: str, bmodels, attack: str, seed: int, n_table: int):
                     xa = perturb_rows(model, x, y, keys, name, seed)
                     cols.update(label=pa.array(y.astype(np.int32)), attack=pa.array([name] * n),
                                 features=_list_col(x), features_adv=_list_col(xa))
+                elif kind == "outcomes":
+                    xa = perturb_rows(model, x, y, keys, resolve_attack(model, attack), seed)
+                    f = net.forward(np.concatenate([x, xa]))
+                    pred = f.logits.argmax(axis=1).astype(np.int32)
+                    cols.update(label=pa.array(y.astype(np.int32)), clean_prediction=pa.array(pred[:n]),
+                                adv_prediction=pa.array(pred[n:]))
+                    if f.det_logits is not None:
+                        s = N.sigmoid(f.det_logits).mean(axis=1)
+                        cols.update(clean_score=pa.array(s[:n]), adv_score=pa.array(s[n:]))
+                    else:
+                        cols.update(clean_score=pa.nulls(n, pa.float64()), adv_score=pa.nulls(n, pa.float64()))
+                    for c in carry:
+                        cols[c] = batch.column(c)
                 elif kind == "copies":
                     name = resolve_attack(model, attack)
                     xa = perturb_rows(model, x, y, keys, name, seed)
@@ -155,23 +170,30 @@ def _stage_fn(kind: str, bmodels, attack: str, seed: int, n_table: int):
 
 
 def model_stage(rows: DataFrame, models: dict[int, SavedModel], kind: str, attack: str = "eval",
-                seed: int = SEED, n_table: int = len(S.FEATURES)) -> DataFrame:
-    """Apply every model to prepared rows (src, id, [label,] features) in one Arrow stage."""
+                seed: int = SEED, n_table: int = len(S.FEATURES), carry: tuple = ()) -> DataFrame:
+    """Apply every model to prepared rows (src, id, [label,] features) in one Arrow stage.
+
+    ``carry`` names input columns copied unchanged to each output row (``outcomes`` only),
+    so per-row attributes travel with the scores instead of being joined back later.
+    """
     spark = rows.sparkSession
     ship_package(spark)
     if kind == "perturb" and attack == "pgd_adaptive":
         no_det = [m for m, v in models.items() if not v.network.has_detectors]
         if no_det:
             raise ValueError(f"pgd_adaptive needs models with detectors; not: {no_det}")
-    if kind in ("perturb", "copies"):
+    if kind in ("perturb", "copies", "outcomes"):
         for m in models.values():
             resolve_attack(m, attack)
+    if carry and kind != "outcomes":
+        raise ValueError("only the outcomes stage carries input columns")
     cols = ["src", "id", "features"]
-    if kind in ("perturb", "copies"):
+    if kind in ("perturb", "copies", "outcomes"):
         cols += ["label"]
-    inp = rows.select(*cols, F.xxhash64("src", "id").alias("row_key"))
+    inp = rows.select(*cols, *carry, F.xxhash64("src", "id").alias("row_key"))
+    schema = SCHEMAS[kind] + "".join(f", {c} {inp.schema[c].dataType.simpleString()}" for c in carry)
     bmodels = spark.sparkContext.broadcast(models)
-    return inp.mapInArrow(_stage_fn(kind, bmodels, attack, seed, n_table), SCHEMAS[kind])
+    return inp.mapInArrow(_stage_fn(kind, bmodels, attack, seed, n_table, tuple(carry)), schema)
 
 
 def mix_clean_adv(perturbed: DataFrame) -> DataFrame:

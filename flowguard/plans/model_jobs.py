@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowguard import schema as S
 from flowguard.operators import models as M
+from flowguard.operators import robustness as R
 from flowguard.operators.scored import _rates, _detector_select, _run_counts, with_flags
 from flowguard.plans.common import Tables
 from flowguard.session import collect_bounded, output_dir, upsert_table
@@ -156,6 +157,19 @@ def evaluate(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_copies(copies, t.meta)
 
 
+def category_robustness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and attack category of the test flows: clean and perturbed accuracy under the
+    model's evaluation attack, flipped share and detection rate of perturbed copies."""
+    t = Tables(spark, folder)
+    outcomes = M.model_stage(t.split("test"), t.models, "outcomes", attack="eval", carry=(S.STRATUM,))
+    return R.category_robustness(outcomes, {k: m.threshold for k, m in t.models.items()})
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the test flows sits from the training distribution."""
+    return R.feature_drift(Tables(spark, folder).split("test"))
+
+
 # Reference SQL (DuckDB) of the settings rebuild.
 CONFIG_REBUILD_SQL = """
 WITH m AS (SELECT model_id, config_json::JSON AS j, json_keys(config_json::JSON) AS k FROM model_meta
@@ -314,3 +328,9 @@ scored AS (SELECT o.model_id, o.src, o.id, o.logits,
 SELECT s.model_id, s.src, s.id, s.logits, s.prediction, s.adv_score,
   CASE WHEN s.adv_score IS NOT NULL THEN s.adv_score > coalesce(m.threshold, 0.5) END AS flagged
 FROM scored s JOIN model_meta m USING (model_id)""")
+
+FEATURE_DRIFT_SQL = _network_sql("'test'", """,
+pos AS (SELECT * FROM (VALUES """ + ", ".join(f"('{f}', {i})" for i, f in enumerate(S.FEATURES)) + """) v(feature, pos))
+SELECT z.feature, pos.pos, count(*) AS rows, avg(z.x) AS test_mean, stddev_pop(z.x) AS test_sd,
+  abs(avg(z.x)) AS mean_shift
+FROM z JOIN pos USING (feature) GROUP BY z.feature, pos.pos""")
