@@ -165,6 +165,13 @@ def category_robustness(spark: SparkSession, folder: str) -> DataFrame:
     return R.category_robustness(outcomes, {k: m.threshold for k, m in t.models.items()})
 
 
+def robustness_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and detection rate of each valid model on test flows as the budget of the
+    one-step signed-gradient attack grows."""
+    t = Tables(spark, folder)
+    return R.robustness_curve(t.split("test"), t.models)
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature of the test flows sits from the training distribution."""
     return R.feature_drift(Tables(spark, folder).split("test"))

@@ -42,3 +42,30 @@ def test_category_robustness_matches_copies(spark, data_dir):
             flags = [sum(1 / (1 + math.exp(-q)) for q in r["adv_det"]) / len(r["adv_det"]) > th[key[0]]
                      for r in rs]
             assert math.isclose(g["adv_detected_share"], sum(flags) / n)
+
+
+def test_robustness_curve_matches_fgsm_copies(spark, data_dir):
+    import dataclasses
+    import math
+
+    from flowguard.operators import robustness as R
+    folder = f"{data_dir}/sf0.001"
+    t = Tables(spark, folder)
+    test = t.split("test")
+    budgets = (0.0, 0.05, 0.2)
+    got = {(r["model_id"], r["eps"]): r for r in R.robustness_curve(test, t.models, budgets).collect()}
+    assert len(got) == len(t.models) * len(budgets)
+    for e in budgets:
+        models = {k: dataclasses.replace(m, eps=e) for k, m in t.models.items()}
+        copies = M.model_stage(test, models, "copies", attack="fgsm").where(F.col("is_adv") == 1).collect()
+        for mid, m in models.items():
+            rs = [r for r in copies if r["model_id"] == mid]
+            g = got[(mid, e)]
+            assert g["rows"] == len(rs)
+            ok = sum(max(range(2), key=lambda i: (r["logits"][i], -i)) == r["label"] for r in rs)
+            assert math.isclose(g["accuracy"], ok / len(rs))
+            if rs[0]["det_logits"] is None:
+                assert g["detected_share"] is None
+            else:
+                flags = sum(sum(1 / (1 + math.exp(-q)) for q in r["det_logits"]) / 2 > m.threshold for r in rs)
+                assert math.isclose(g["detected_share"], flags / len(rs))
