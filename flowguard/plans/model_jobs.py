@@ -341,3 +341,18 @@ pos AS (SELECT * FROM (VALUES """ + ", ".join(f"('{f}', {i})" for i, f in enumer
 SELECT z.feature, pos.pos, count(*) AS rows, avg(z.x) AS test_mean, stddev_pop(z.x) AS test_sd,
   abs(avg(z.x)) AS mean_shift
 FROM z JOIN pos USING (feature) GROUP BY z.feature, pos.pos""")
+
+# Standardized flows and their alignment to each model, from the same preparation steps as
+# the forward-pass SQL above.
+_POSITIONS = "pos AS (SELECT * FROM (VALUES " + ", ".join(
+    f"('{f}', {i})" for i, f in enumerate(S.FEATURES)) + ") v(feature, pos))"
+
+SCALER_APPLY_SQL = _network_sql("'train', 'test'", ", " + _POSITIONS + """
+SELECT z.src, z.id, list(z.x ORDER BY pos.pos) AS features FROM z JOIN pos USING (feature) GROUP BY z.src, z.id""")
+
+ALIGN_FEATURES_SQL = _network_sql("'test'", """,
+usable AS (SELECT model_id FROM model_features GROUP BY model_id
+  HAVING bool_and(feature IN (SELECT feature FROM long)))
+SELECT f.model_id, z.src, z.id, list(z.x ORDER BY f.pos) AS features
+FROM z JOIN model_features f ON f.feature = z.feature JOIN usable USING (model_id)
+GROUP BY f.model_id, z.src, z.id""")

@@ -27,6 +27,8 @@ CASES = [
     (MJ.detector_logits, MJ.DETECTOR_LOGITS_SQL, 3),
     (MJ.score_from_saved, MJ.SCORE_FROM_SAVED_SQL, 3),
     (MJ.feature_drift, MJ.FEATURE_DRIFT_SQL, 1),
+    (FJ.scaler_apply, MJ.SCALER_APPLY_SQL, 2),
+    (MJ.align_features, MJ.ALIGN_FEATURES_SQL, 3),
     (SJ.adv_score, SJ.ADV_SCORE_SQL, 3),
     (SJ.flag_rows, SJ.FLAG_ROWS_SQL, 3),
     (SJ.pair_clean_adv, SJ.PAIR_CLEAN_ADV_SQL, 2),
