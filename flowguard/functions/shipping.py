@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -12,19 +12,28 @@ _SHIPPED: dict[int, str] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Zip the ``flowguard`` package once per process and add it to the SparkContext."""
+    """Zip the ``flowguard`` package once per SparkContext into the shared folder and add it
+    to the context, so every executor (including replacements of lost ones) can fetch it."""
+    from flowguard.session import run_dir
+
     sc = spark.sparkContext
     key = id(sc)
     if key in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="flowguard-pyfiles-")
-    path = os.path.join(folder, "flowguard.zip")
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(root, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(path)
-    _SHIPPED[key] = path
+    target = f"{run_dir(spark, 'pyfiles')}/flowguard.zip"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED[key] = target
