@@ -66,8 +66,13 @@ def read_flows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_flows(df: DataFrame) -> DataFrame:
-    """Drop re-delivered rows: rows with the same (src, id) are exact copies."""
-    return df.dropDuplicates(list(S.KEY))
+    """Drop re-delivered rows.
+
+    Rows with the same (src, id) are exact copies, so a whole-row ``distinct`` keeps one per
+    key. It plans as a hash aggregation on the row itself, where keeping the first row per key
+    needs a sort-based aggregation (``first`` over text columns has no fixed-width buffer).
+    """
+    return df.distinct()
 
 
 def redelivery_counts(df: DataFrame) -> DataFrame:
