@@ -450,3 +450,21 @@ SELECT r.run_id, r.model_id, t.task_loss, d.det_loss, a.act_loss,
   t.task_loss + coalesce(d.det_loss, 0) + coalesce(a.act_loss, 0) AS total_loss
 FROM runs r LEFT JOIN task t USING (run_id) LEFT JOIN det d USING (run_id) LEFT JOIN act a USING (run_id)
 """
+
+
+def head_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether both detector heads pull their weight: agreement and per-head rates per run."""
+    t = Tables(spark, folder)
+    return Sc.head_agreement(t.scored, t.meta)
+
+
+HEAD_AGREEMENT_SQL = _SCORED + """
+, h AS (SELECT run_id, is_adv, 1.0 / (1.0 + exp(-det_logits[1])) > threshold AS f1,
+   1.0 / (1.0 + exp(-det_logits[2])) > threshold AS f2 FROM f WHERE det_logits IS NOT NULL)
+SELECT run_id, count(*) AS rows, avg(CASE WHEN f1 = f2 THEN 1.0 ELSE 0.0 END) AS agreement,
+  avg(CASE WHEN f1 THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 1) AS head1_tpr,
+  avg(CASE WHEN f2 THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 1) AS head2_tpr,
+  avg(CASE WHEN f1 THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 0) AS head1_fpr,
+  avg(CASE WHEN f2 THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 0) AS head2_fpr
+FROM h GROUP BY run_id
+"""

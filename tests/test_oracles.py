@@ -54,6 +54,7 @@ CASES = [
     (SJ.validation_score, SJ.VALIDATION_SCORE_SQL, 2),
     (SJ.best_candidate, SJ.BEST_CANDIDATE_SQL, 1),
     (SJ.early_stopping, SJ.EARLY_STOPPING_SQL, 1),
+    (SJ.head_agreement, SJ.HEAD_AGREEMENT_SQL, 1),
     (SJ.total_loss, SJ.TOTAL_LOSS_SQL, 1),
     (ST.alert_stream, ST.ALERT_STREAM_SQL, 3),
     (ST.run_metrics_stream, ST.RUN_METRICS_STREAM_SQL, 1),
