@@ -36,8 +36,8 @@ def train_epoch(spark: SparkSession, folder: str) -> DataFrame:
     rows = t.split("train")
     cw = T.class_weight_array(_label_counts(rows))
     out = []
-    for mid, m in t.models.items():
-        _, _, stats = T.train_epoch(rows, m, None, T.TrainSettings.for_model(m), cw, 0)
+    trained = T.train_epochs(rows, {mid: (m, None, T.TrainSettings.for_model(m)) for mid, m in t.models.items()}, cw, 0)
+    for mid, (_, _, stats) in sorted(trained.items()):
         out.append((mid, 0, stats["batches"], stats["rows"], stats["task_loss"], stats["det_loss"],
                     stats["act_loss"], stats["task_clean_acc"], stats["task_adv_acc"],
                     stats["det_clean_acc"], stats["det_adv_acc"]))
