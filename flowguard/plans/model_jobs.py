@@ -177,7 +177,7 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return R.feature_drift(Tables(spark, folder).split("test"))
 
 
-# Reference SQL (DuckDB) of the settings rebuild.
+# DuckDB SQL of the settings rebuild.
 CONFIG_REBUILD_SQL = """
 WITH m AS (SELECT model_id, config_json::JSON AS j, json_keys(config_json::JSON) AS k FROM model_meta
   WHERE family IN ('detector', 'alignment'))
@@ -195,7 +195,7 @@ FROM m
 """
 
 
-# Reference SQL (DuckDB) of the catalog check and of the forward pass, in long form: one row
+# DuckDB SQL of the catalog check and of the forward pass, in long form: one row
 # per (model, flow, unit), each linear layer a join with its weight rows and a sum.
 
 def _expected_tensors_sql() -> str:

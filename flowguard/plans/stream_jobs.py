@@ -47,7 +47,7 @@ def hourly_scoring_volume(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-# Reference SQL (DuckDB) of the final results over the whole table.
+# DuckDB SQL of the final results over the whole table.
 
 HOURLY_SCORING_VOLUME_SQL = _SCORED + """
 SELECT date_trunc('hour', scored_at) AS window_start, count(*) AS rows,

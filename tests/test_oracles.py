@@ -1,4 +1,4 @@
-"""Jobs against their reference DuckDB SQL on the sf0.01 tables."""
+"""Jobs against DuckDB SQL that states what each returns, on the sf0.01 tables."""
 
 import pytest
 
