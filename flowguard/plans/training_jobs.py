@@ -49,39 +49,65 @@ def train_epoch(spark: SparkSession, folder: str) -> DataFrame:
 def fit(train_rows: DataFrame, val_rows: DataFrame, model, settings: T.TrainSettings):
     """Train from ``model``'s weights with validation each epoch, early stopping and best-weight
     restore. Returns (best model, history rows)."""
+    best, history = fit_many(train_rows, val_rows, {model.model_id: (model, settings)})
+    return best[model.model_id], history
+
+
+def fit_many(train_rows: DataFrame, val_rows: DataFrame, starts: dict):
+    """Train several models side by side: each epoch is one shard pass that trains every model
+    still running, and one validation pass over all of them. Each model keeps its own early
+    stopping and best weights. ``starts`` maps a model id to (start model, settings).
+    Returns ({model id: best model}, history rows)."""
     cw = T.class_weight_array(_label_counts(train_rows))
-    stopper = T.EarlyStopper(settings.patience, settings.min_delta)
-    current, adam, best = model, None, model
-    history = []
-    for epoch in range(settings.epochs):
-        current, adam, st = T.train_epoch(train_rows, current, adam, settings, cw, epoch)
-        v = T.validation_counts(val_rows, current, attack=settings.attack, seed=settings.seed)
-        improved, stop = stopper.update(epoch, v["task_clean_acc"], v["second_acc"])
-        if improved:
-            best = current
-        history.append([model.model_id, epoch, st["batches"], st["rows"], st["task_loss"], st["det_loss"],
-                        st["act_loss"], st["task_clean_acc"], st["task_adv_acc"], st["det_clean_acc"],
-                        st["det_adv_acc"], v["task_clean_acc"], v["second_acc"],
-                        (v["task_clean_acc"] + v["second_acc"]) / 2, False, stop])
-        if stop:
+    settings = {mid: st for mid, (_, st) in starts.items()}
+    stoppers = {mid: T.EarlyStopper(st.patience, st.min_delta) for mid, st in settings.items()}
+    current = {mid: m for mid, (m, _) in starts.items()}
+    best = dict(current)
+    adams: dict = {mid: None for mid in starts}
+    history: dict = {mid: [] for mid in starts}
+    active = set(starts)
+    epoch = 0
+    while active:
+        running = sorted(mid for mid in active if epoch < settings[mid].epochs)
+        if not running:
             break
-    for h in history:
-        h[14] = h[1] == stopper.kept
-    return best, [tuple(h) for h in history]
+        trained = T.train_epochs(train_rows, {mid: (current[mid], adams[mid], settings[mid]) for mid in running},
+                                 cw, epoch)
+        vals = T.validation_counts_many(val_rows, {mid: (trained[mid][0], settings[mid].attack, settings[mid].seed)
+                                                   for mid in running})
+        for mid in running:
+            current[mid], adams[mid], st = trained[mid]
+            v = vals[mid]
+            improved, stop = stoppers[mid].update(epoch, v["task_clean_acc"], v["second_acc"])
+            if improved:
+                best[mid] = current[mid]
+            history[mid].append([mid, epoch, st["batches"], st["rows"], st["task_loss"], st["det_loss"],
+                                 st["act_loss"], st["task_clean_acc"], st["task_adv_acc"], st["det_clean_acc"],
+                                 st["det_adv_acc"], v["task_clean_acc"], v["second_acc"],
+                                 (v["task_clean_acc"] + v["second_acc"]) / 2, False, stop])
+            if stop:
+                active.discard(mid)
+        active &= {mid for mid in active if epoch + 1 < settings[mid].epochs}
+        epoch += 1
+    rows = []
+    for mid in sorted(history):
+        for h in history[mid]:
+            h[14] = h[1] == stoppers[mid].kept
+            rows.append(tuple(h))
+    return best, rows
 
 
 def _fit_family(spark: SparkSession, folder: str, family: str) -> DataFrame:
     t = Tables(spark, folder)
     train, val = t.split("train"), t.split("val")
-    history, weights = [], []
+    starts = {}
     for mid, m in t.models.items():
         if m.family != family:
             continue
         settings = T.TrainSettings.for_model(m)
-        start = T.fresh_model(m, settings.seed)
-        best, h = fit(train, val, start, settings)
-        history += h
-        weights += T.network_rows(best)
+        starts[mid] = (T.fresh_model(m, settings.seed), settings)
+    best, history = fit_many(train, val, starts) if starts else ({}, [])
+    weights = [w for mid in sorted(best) for w in T.network_rows(best[mid])]
     if weights:
         spark.createDataFrame(weights, "model_id bigint, head int, layer int, param string, r int, c int, value double") \
             .coalesce(1).write.mode("overwrite").parquet(output_dir(spark, f"fitted_{family}"))
