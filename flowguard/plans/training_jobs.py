@@ -132,31 +132,40 @@ def select_margins(spark: SparkSession, folder: str, factors=(1.0, 2.0, 5.0), se
     t = Tables(spark, folder)
     train, val = t.split("train"), t.split("val")
     probe = P.head_sample(train, k=probe_size)
+    bases = {mid: T.TrainSettings.for_model(m) for mid, m in t.models.items()}
+    chosen = {mid: m for mid, m in t.models.items() if m.family == "detector" and bases[mid].act == "repulsion"}
     out = []
-    for mid, m in t.models.items():
-        base = T.TrainSettings.for_model(m)
-        if m.family != "detector" or base.act != "repulsion":
-            continue
-        warm_settings = replace(base, epochs=warmup_epochs, act=None, lambda_act=0.0)
-        warm = T.fresh_model(m, base.seed)
-        cw = T.class_weight_array(_label_counts(probe))
-        adam = None
-        for epoch in range(warmup_epochs):
-            warm, adam, _ = T.train_epoch(probe, warm, adam, warm_settings, cw, epoch)
-        d = T.natural_distances(probe, warm, seed=base.seed)
-        cands = []
+    if not chosen:
+        return spark.createDataFrame(out, "model_id bigint, cand_pos int, factor double, margins array<double>, "
+                                          "base_distances array<double>, score double, is_best boolean")
+    # Warm-up of every model on the probe rows without the distance loss, side by side.
+    warm_settings = {mid: replace(bases[mid], epochs=warmup_epochs, act=None, lambda_act=0.0) for mid in chosen}
+    runs = {mid: (T.fresh_model(m, bases[mid].seed), None, warm_settings[mid]) for mid, m in chosen.items()}
+    cw = T.class_weight_array(_label_counts(probe))
+    for epoch in range(warmup_epochs):
+        trained = T.train_epochs(probe, runs, cw, epoch)
+        runs = {mid: (trained[mid][0], trained[mid][1], warm_settings[mid]) for mid in chosen}
+    base_d = {mid: T.natural_distances(probe, runs[mid][0], seed=bases[mid].seed) for mid in chosen}
+    # One candidate per (model, factor), all trained from the same start in the same passes.
+    cand_settings, cands = {}, {}
+    for mid, m in chosen.items():
+        for pos, factor in enumerate(factors):
+            margins = tuple(factor * x for x in base_d[mid])
+            cand_settings[(mid, pos)] = replace(bases[mid], epochs=search_epochs, margins=margins,
+                                                patience=search_epochs + 1)
+            cands[(mid, pos)] = (T.fresh_model(m, bases[mid].seed), None, cand_settings[(mid, pos)])
+    cwt = T.class_weight_array(_label_counts(train))
+    for epoch in range(search_epochs):
+        trained = T.train_epochs(train, cands, cwt, epoch)
+        cands = {k: (trained[k][0], trained[k][1], cand_settings[k]) for k in cands}
+    vals = T.validation_counts_many(val, {k: (cands[k][0], "train", bases[k[0]].seed) for k in cands})
+    for mid in chosen:
+        rows = []
         for pos, factor in enumerate(factors):
-            margins = tuple(factor * x for x in d)
-            s = replace(base, epochs=search_epochs, margins=margins, patience=search_epochs + 1)
-            model = T.fresh_model(m, base.seed)
-            cwt = T.class_weight_array(_label_counts(train))
-            adam = None
-            for epoch in range(search_epochs):
-                model, adam, _ = T.train_epoch(train, model, adam, s, cwt, epoch)
-            v = T.validation_counts(val, model, seed=base.seed)
-            cands.append((mid, pos, float(factor), [float(x) for x in margins], [float(x) for x in d],
-                          (v["task_clean_acc"] + v["second_acc"]) / 2))
-        best = max(range(len(cands)), key=lambda i: (cands[i][5], -i))
-        out += [c + (i == best,) for i, c in enumerate(cands)]
+            v = vals[(mid, pos)]
+            rows.append((mid, pos, float(factor), [float(x) for x in cand_settings[(mid, pos)].margins],
+                         [float(x) for x in base_d[mid]], (v["task_clean_acc"] + v["second_acc"]) / 2))
+        best = max(range(len(rows)), key=lambda i: (rows[i][5], -i))
+        out += [c + (i == best,) for i, c in enumerate(rows)]
     return spark.createDataFrame(out, "model_id bigint, cand_pos int, factor double, margins array<double>, "
                                       "base_distances array<double>, score double, is_best boolean")
