@@ -40,3 +40,38 @@ def test_alerts_survive_restart(spark, data_dir):
               FROM d LEFT JOIN '{data_dir}/sf0.01/model_meta.parquet' m USING (model_id))
         SELECT count(*) FROM s WHERE a > t""").fetchone()[0]
     assert n == want
+
+
+def test_hourly_and_run_metrics_over_many_micro_batches(spark, data_dir):
+    from flowguard.plans.stream_jobs import HOURLY_SCORING_VOLUME_SQL, RUN_METRICS_STREAM_SQL
+    from tests.compare import assert_same, duck
+
+    folder = f"{data_dir}/sf0.01"
+    scratch = tempfile.mkdtemp(prefix="flowguard-stream-")
+    inbox = os.path.join(scratch, "inbox")
+    rows = spark.read.parquet(f"{folder}/scored_rows.parquet")
+    # Four deliveries in scoring-time order, one file each, read one file per micro-batch.
+    bounds = ["2026-03-09", "2026-03-16", "2026-03-23"]
+    ts = F.col("scored_at")
+    parts = [ts < F.lit(bounds[0]).cast("timestamp_ntz")]
+    parts += [(ts >= F.lit(a).cast("timestamp_ntz")) & (ts < F.lit(b).cast("timestamp_ntz"))
+              for a, b in zip(bounds, bounds[1:])]
+    parts += [ts >= F.lit(bounds[-1]).cast("timestamp_ntz")]
+    for i, cond in enumerate(parts):
+        rows.where(cond).coalesce(1).write.parquet(os.path.join(inbox, f"part{i}"))
+    meta = spark.read.parquet(f"{folder}/model_meta.parquet")
+    glob = os.path.join(inbox, "*")
+
+    hourly, hourly_ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "hourly_ckpt")
+    Mon.start_hourly_volume(Mon.read_scored_stream(spark, glob, max_files_per_trigger=1), meta,
+                            hourly, hourly_ckpt).awaitTermination()
+    got = spark.read.parquet(hourly)
+    want, cols = duck(folder, HOURLY_SCORING_VOLUME_SQL)
+    assert_same([tuple(r) for r in got.collect()], got.columns, want, cols, keys=[0])
+
+    runs, runs_ckpt = os.path.join(scratch, "runs"), os.path.join(scratch, "runs_ckpt")
+    Mon.start_run_metrics(Mon.read_scored_stream(spark, glob, max_files_per_trigger=1),
+                          runs, runs_ckpt).awaitTermination()
+    got = spark.read.parquet(runs)
+    want, cols = duck(folder, RUN_METRICS_STREAM_SQL)
+    assert_same([tuple(r) for r in got.collect()], got.columns, want, cols, keys=[0])
