@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,3 +179,18 @@ def test_best_candidate_tie_goes_to_first(spark):
     rows = [(10, 0, 0.9, 0.8, 7, 2.0, 0), (11, 0, 0.8, 0.9, 7, 20.0, 1)]
     r = H.best_candidate(spark.createDataFrame(rows, VAL)).first()
     assert (r["cand_pos"], r["candidates"]) == (0, 2)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.dictionaries(st.text(min_size=1, max_size=4), st.integers(min_value=2, max_value=10_000),
+                       min_size=1, max_size=12))
+def test_split_quotas_properties(strata):
+    q = P.split_quotas(strata)
+    total = sum(strata.values())
+    n_val = (3 * total + 9) // 10
+    assert set(q) == set(strata)
+    assert sum(q.values()) == total - n_val
+    for k, n in strata.items():
+        exact = n * (total - n_val) / total
+        assert math.floor(exact) <= q[k] <= math.floor(exact) + 1
+        assert 0 <= q[k] <= n
