@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from flowguard.llm.marked_words import encode_pieces
+from flowguard.llm.near_copies import drop_near_copies
 from flowguard.llm.repetition import keep_unrepetitive
 from flowguard.llm.secret_scan import mask_secrets
 from flowguard.llm.source_mix import in_mixed_order
@@ -20,6 +21,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return keep_unrepetitive(docs)
 
 
+def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of equal or near-equal texts."""
+    return drop_near_copies(docs)
+
+
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; all documents stay."""
     return mask_secrets(docs, run_dir(spark, "secret_ledger"), length="n_chars")
@@ -37,6 +43,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("near copies", near_copies),
     ("secret scan", secrets),
     ("source mix", mix),
     ("piece encoding", encode),
