@@ -4,7 +4,7 @@ Rows are range-partitioned by the order and written as a table in which every ro
 and its place there. Partition sizes, one number for each partition, then give each its first number.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.llm.mapping import free_name
@@ -37,3 +37,9 @@ def number_rows(rows: DataFrame, order: list, into: str) -> DataFrame:
     within = F.col(place).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
     numbered = table.withColumn(keys[0], part).join(F.broadcast(offsets), F.col(keys[0]) == F.col(tie))
     return numbered.select(*columns, (F.col(into) + within).alias(into))
+
+
+def remove_run(spark: SparkSession, folder: str) -> None:
+    """Remove a table that this run has written itself, under a name from ``run_dir``, and needs no more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowguard.llm import spans
+from flowguard.llm.ordering import remove_run
 from flowguard.session import run_dir, write_table
 
 CONTEXTS = 256
@@ -27,7 +28,6 @@ CONTEXTS = 256
 SHARED, CONTEXT = (0.5, 10.0), (0.8, 50.0)
 WARM_SWEEPS, KEPT_SWEEPS = 2, 3
 PAIRS_PER_BUCKET = 500_000
-BLOCK_BYTES = 8 << 20
 _END = np.uint64(0x5851F42D4C957F2D)
 _U8, _I4, _I2 = "<u8", "<i4", "<u2"
 
@@ -83,7 +83,7 @@ def resample_tables(draw, tables, customers, others, base, restaurant):
 
 def _block_rows(batch, key, text):
     held = batch["held_out"].to_numpy(zero_copy_only=False)
-    for rows, data, offsets in spans.text_runs(batch[text], BLOCK_BYTES):
+    for rows, data, offsets in spans.text_runs(batch[text]):
         data = spans.LOWER[data]
         starts, ends, bounds = spans.words(data, offsets)
         # Every text ends in a token of its own, which is also the context of the first word.
@@ -294,14 +294,17 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     pairs = blocks.agg(F.sum("n_pairs")).first()[0] or 0
     bits = max(0, int(pairs // PAIRS_PER_BUCKET)).bit_length()
     requests = _requests(blocks, bits)
-    state = write_table(_seated(requests), run_dir(spark, "seating"))
+    folder = run_dir(spark, "seating")
+    state = write_table(_seated(requests), folder)
     totals = [_totals(state)]
     for sweep in range(WARM_SWEEPS + KEPT_SWEEPS):
         keep = sweep > WARM_SWEEPS
-        state = write_table(_sweep(state, totals[-1], seed + sweep, keep), run_dir(spark, "seating"))
+        last, folder = folder, run_dir(spark, "seating")
+        state = write_table(_sweep(state, totals[-1], seed + sweep, keep), folder)
         totals = [*(totals if keep else []), _totals(state)]
+        remove_run(spark, last)
     replies = _replies(requests, state, totals)
-    return _scores(blocks, replies, documents.schema[key].dataType.simpleString(), totals[-1][2])
+    return _scores(blocks.select("block", "ids", "held", "ends", "tokens"), replies, documents.schema[key].dataType.simpleString(), totals[-1][2])
 
 
 def score_report(spark: SparkSession, folder: str) -> DataFrame:
