@@ -125,7 +125,9 @@ def _candidate_sets(sketches: DataFrame) -> DataFrame:
     sizes = write_table(sizes, run_dir(spark, "bands"))
     pairs = _agreement(sizes.where("n = 2").select("a", "b").distinct(), sketches)
     larger = sizes.where("n > 2").select("band", "a")
-    stars = members.join(larger, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    # A text is linked to the least of its bands' first texts, and so are those: few links, the same sets.
+    firsts = members.join(larger, "band").groupBy("node").agg(F.min("a").alias("a"), F.collect_set("a").alias("firsts"))
+    stars = firsts.select("a", F.explode(F.array_union("firsts", F.array("node"))).alias("b")).where("a <> b").distinct()
     return connected_components(pairs.union(stars))
 
 
@@ -141,10 +143,6 @@ class _Classes:
             self.parent[i] = i = self.parent[self.parent[i]]
         return i
 
-    def all(self):
-        self.parent = [self.find(i) for i in range(len(self.parent))]
-        return np.array(self.parent)
-
 
 def overlap(a, b) -> float:
     """Weighted Jaccard similarity of two bags, each with sorted hashes and their counts."""
@@ -154,7 +152,10 @@ def overlap(a, b) -> float:
 
 
 def _links_in(nodes, labels, data, offsets):
-    """Links between texts of different labels that are similar enough, without those that follow."""
+    """Links between classes of similar texts, as (first text of one, first text of the other).
+
+    Texts of one label are a class from the start; classes once linked are not compared again.
+    """
     shingles, counts, bounds = shingle_bags(data, offsets)
     times = sketch(shingles, counts, bounds)
     bags = [(shingles[a:b], counts[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
@@ -165,8 +166,9 @@ def _links_in(nodes, labels, data, offsets):
         for j in near[np.argsort(-alike[near], kind="stable")].tolist():
             left, right = classes.find(i), classes.find(j)
             if left != right and overlap(bags[i], bags[j]) >= SIMILARITY:
-                classes.parent[max(left, right)] = min(left, right)
-                links.append((nodes[j], nodes[i]))
+                left, right = min(left, right), max(left, right)
+                classes.parent[right] = left
+                links.append((nodes[left], nodes[right]))
     return links
 
 
@@ -206,7 +208,8 @@ def similar_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     sets = _candidate_sets(sketches)
     sizes = sets.groupBy("root").count()
     sets = sets.join(sizes, "root").select("node", F.col("root").alias("set"), F.col("count").alias("size"))
-    texts = nodes.join(sets, "node").groupBy("node", "set", "size").agg(F.first("text").alias("text"))
+    # A shuffle join at every size: the number of candidates follows the input.
+    texts = nodes.join(sets.hint("merge"), "node").groupBy("node", "set", "size").agg(F.first("text").alias("text"))
     texts = write_table(texts.withColumn("label", F.col("node")), run_dir(spark, "candidates"))
     bins = max(1, texts.count() // BLOCK_TEXTS)
     large = texts.where(F.col("size") > BLOCK_TEXTS)
@@ -216,19 +219,16 @@ def similar_texts(documents: DataFrame, text: str = "text") -> DataFrame:
 
     small = texts.where(F.col("size") <= BLOCK_TEXTS).withColumn("part", F.pmod(F.xxhash64("set"), F.lit(bins)))
     links = write_table(_verified(small.unionByName(large.withColumn("part", block(0, "size")))), run_dir(spark, "near"))
-    roots = connected_components(links)
     if large.isEmpty():
-        return roots
-    seed, found = 0, True
-    while found:  # join classes across blocks through one text of each
+        return connected_components(links)
+    heads, more, seed = large, links, 0
+    while not more.isEmpty():  # join classes across blocks through the first text of each
         seed += 1
-        heads = _relabel(large, roots).where("label = node")
-        heads = heads.join(heads.groupBy("set").agg(F.count("node").alias("heads")).where("heads > 1"), "set")
-        more = write_table(_verified(heads.withColumn("part", block(seed, "heads"))), run_dir(spark, "near"))
-        found = not more.isEmpty()
-        if found:
-            links = links.union(more)
-            roots = connected_components(links)
+        heads = heads.join(more.select(F.col("b").alias("node")), "node", "left_anti")
+        counts = heads.groupBy("set").agg(F.count("node").alias("heads")).where("heads > 1")
+        more = write_table(_verified(heads.join(counts, "set").withColumn("part", block(seed, "heads"))), run_dir(spark, "near"))
+        links = links.union(more)
+    roots = connected_components(links)
     labelled = write_table(_relabel(large, roots), run_dir(spark, "labelled"))
     main = labelled.groupBy("set", "label").count().groupBy("set").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     apart = labelled.join(main, "set").where("label <> main")
