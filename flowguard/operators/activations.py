@@ -99,7 +99,7 @@ def activation_loss_by_model(acts: DataFrame, runs: DataFrame, meta: DataFrame)
     detector models, attraction for alignment models; null when the model has none.
 
     ``runs`` maps run_id to model_id. A margin list whose length differs from the run's
-    number of layers fails the job.
+    number of layers, or that holds a null, fails the job.
     """
     m = broadcast_bounded(meta.select("model_id", "family", "use_act_loss", "act_margin"))
     d = _per_layer_d(acts).join(broadcast_bounded(runs), "run_id").join(m, "model_id")
@@ -116,12 +116,12 @@ def activation_loss_by_model(acts: DataFrame, runs: DataFrame, meta: DataFrame)
         F.first("use_act_loss").alias("use_act_loss"), F.first("act_margin").alias("act_margin"),
         F.count(F.lit(1)).alias("layers"), F.sum("loss").alias("loss"))
     bad = (F.col("family") == "detector") & F.col("use_act_loss") & F.col("act_margin").isNotNull() \
-        & (F.size("act_margin") != F.col("layers"))
+        & ((F.size("act_margin") != F.col("layers")) | F.exists("act_margin", lambda m: m.isNull()))
     active = F.col("use_act_loss") & ((F.col("family") == "alignment")
                                       | ((F.col("family") == "detector") & F.col("act_margin").isNotNull()))
     return per_run.select(
         "run_id",
-        F.when(bad, F.raise_error(F.lit("act_margin length differs from the number of taps")))
+        F.when(bad, F.raise_error(F.lit("act_margin needs one margin for each tap, none of them null")))
         .when(active, F.col("loss")).alias("act_loss"))
 
 

@@ -35,7 +35,9 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Null text columns filled with their own name; a null numeric feature fails the job."""
     t = Tables(spark, folder)
+    P.check_finite(t.flows, [f for f in S.FEATURES if f not in S.CATEGORICAL])
     return P.fill_missing(t.flows).select(*S.KEY, *S.CATEGORICAL, S.STRATUM)
 
 

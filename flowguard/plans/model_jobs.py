@@ -12,7 +12,7 @@ from flowguard.operators import models as M
 from flowguard.operators import robustness as R
 from flowguard.operators.scored import _rates, _detector_select, _run_counts, with_flags
 from flowguard.plans.common import Tables
-from flowguard.session import collect_bounded, output_dir, upsert_table
+from flowguard.session import collect_bounded, output_dir, run_dir, upsert_table, write_table
 from flowguard.sources import catalog as C
 
 log = logging.getLogger("flowguard")
@@ -46,6 +46,8 @@ def _feature_orders(t: Tables) -> dict[int, list[int]]:
         if missing:
             log.error("model %s needs features absent from the data: %s", mid, missing)
             continue
+        if extra := sorted(set(idx) - {f for _, f in fs}):
+            log.warning("model %s drops features it was not trained on: %s", mid, extra)
         orders[mid] = [idx[f] for _, f in sorted(fs)]
     return orders
 
@@ -72,13 +74,15 @@ def detector_logits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_from_saved(spark: SparkSession, folder: str) -> DataFrame:
-    """Score test flows with every valid saved model and merge into the prediction table."""
+    """Score test flows with every valid saved model and merge them into the prediction table; return them."""
     t = Tables(spark, folder)
     for r in collect_bounded(t.catalog_check.where(~F.col("valid")), what="model catalog"):
         log.warning("rejecting model %s: %s", r["model_id"], r["reason"])
     C.warn_configs(C.rebuild_configs(t.meta.where(F.col("model_id").isin(t.valid_ids))))
     scored = M.model_stage(t.split("test"), t.models, "score")
-    return upsert_table(scored, output_dir(spark, "predictions"), ["model_id", "src", "id"])
+    scored = write_table(scored, run_dir(spark, "scored"))
+    upsert_table(scored, output_dir(spark, "predictions"), ["model_id", "src", "id"])
+    return scored
 
 
 def model_write(spark: SparkSession, folder: str) -> DataFrame:

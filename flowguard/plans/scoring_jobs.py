@@ -13,7 +13,7 @@ from flowguard.operators import history as H
 from flowguard.operators import scored as Sc
 from flowguard.operators.scored import task_loss as _task_loss
 from flowguard.plans.common import Tables
-from flowguard.session import output_dir, upsert_table, write_table
+from flowguard.session import output_dir, run_dir, upsert_table, write_table
 from flowguard.sources.logs import run_models
 
 
@@ -66,7 +66,9 @@ def run_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The evaluation report per run, upserted into the report table by run_id."""
     t = Tables(spark, folder)
     report = Sc.run_evaluation_report(t.scored, t.meta)
-    return upsert_table(report, output_dir(spark, "evaluation_report"), ["run_id"])
+    report = write_table(report, run_dir(spark, "evaluated"))
+    upsert_table(report, output_dir(spark, "evaluation_report"), ["run_id"])
+    return report
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:

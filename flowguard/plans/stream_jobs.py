@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.plans.scoring_jobs import _SCORED
-from flowguard.session import output_dir
+from flowguard.session import output_dir, read_upserted
 from flowguard.streaming import monitor as Mon
 
 
@@ -37,14 +37,14 @@ def run_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
     src = _source(folder)
     table, ckpt = _dirs(spark, "run_metrics_stream", src)
     Mon.start_run_metrics(Mon.read_scored_stream(spark, src), table, ckpt).awaitTermination()
-    return spark.read.parquet(table)
+    return read_upserted(spark, table)
 
 
 def hourly_scoring_volume(spark: SparkSession, folder: str) -> DataFrame:
     src = _source(folder)
     table, ckpt = _dirs(spark, "hourly_scoring_volume", src)
     Mon.start_hourly_volume(Mon.read_scored_stream(spark, src), _meta(spark, folder), table, ckpt).awaitTermination()
-    return spark.read.parquet(table)
+    return read_upserted(spark, table)
 
 
 # DuckDB SQL of the final results over the whole table.

@@ -93,22 +93,35 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions of an upserted table, oldest first; none if nothing was written yet."""
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = as_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(as_path(path)):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(as_path(path)))
+    return [n for n in names if n.startswith("version-") and fs.exists(as_path(f"{path}/{n}/_SUCCESS"))]
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table kept by :func:`upsert_table`."""
+    return spark.read.parquet(f"{path}/{_versions(spark, path)[-1]}")
+
+
 def upsert_table(df: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Replace rows of ``path`` whose ``key`` appears in ``df``; keep all other rows.
+    """Replace rows of the table at ``path`` whose ``key`` appears in ``df``; keep all other rows.
 
-    The merged table is checkpointed into the shared folder first, so overwriting the
-    folder it was read from is safe and a retried write sees the same rows.
+    The merged table is written beside the old one and counts only once it is complete, so a write
+    that breaks off loses nothing. A table that cannot be read fails the job and stays as it is.
+    Old versions stay for readers that still use them.
     """
-    spark = df.sparkSession
-    try:
-        old = spark.read.parquet(path)
-    except Exception:  # no table at path yet
-        old = None
-    merged = df if old is None else old.join(df.select(*key).distinct(), key, "left_anti") \
-        .unionByName(df, allowMissingColumns=True)
-    merged = cut_lineage(merged)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    versions = _versions(df.sparkSession, path)
+    merged, number = df, 1
+    if versions:
+        old = read_upserted(df.sparkSession, path)
+        merged = old.join(df.select(*key).distinct(), key, "left_anti").unionByName(df, allowMissingColumns=True)
+        number = int(versions[-1].split("-")[1]) + 1
+    return write_table(merged, f"{path}/version-{number:08d}-{uuid.uuid4().hex}")
 
 
 def file_stamp(spark: SparkSession, path: str) -> tuple:

@@ -1,12 +1,10 @@
 """Streaming monitors over scored rows.
 
-Scored rows arrive in any order, late by up to three days, with repeated deliveries. Each
-monitor watermarks on the scoring time with a three-day delay, drops repeated deliveries of
-a (run_id, row_id, is_adv) key within that window, and writes through a checkpointed sink,
-so a stopped job restarts from its checkpoint without losing or repeating output.
-
-``scored_at`` has no time zone; the watermark needs a zoned timestamp, so an ``event_time``
-copy is derived for it while hour buckets are taken from ``scored_at`` itself.
+Scored rows arrive in any order and any time late, with repeated deliveries. Each monitor
+remembers the (run_id, row_id, is_adv) keys it has seen, drops repeated deliveries, and writes
+through a checkpointed sink, so a stopped job restarts from its checkpoint without losing or
+repeating output. No row is too late: a backlog read out of time order is counted in full. The
+keys seen grow with the stream; on a long one, keep them on disk with Spark's RocksDB state store.
 """
 
 from __future__ import annotations
@@ -19,8 +17,6 @@ from flowguard.functions.columns import adv_score_mean, argmax
 from flowguard.session import broadcast_bounded, upsert_table
 from flowguard.sources.logs import SCORED_KEY, model_thresholds
 
-LATENESS = "3 days"
-
 
 def read_scored_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Scored rows as a stream from a Parquet folder (or file), with the table's schema."""
@@ -36,11 +32,9 @@ def read_scored_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def deduplicated(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop repeated deliveries of a scored row; late rows within ``lateness`` are kept."""
-    return (stream.withColumn("event_time", F.col("scored_at").cast("timestamp"))
-            .withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(list(SCORED_KEY)))
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a scored row, however late they come."""
+    return stream.dropDuplicates(list(SCORED_KEY))
 
 
 def flagged_rows(stream: DataFrame, meta: DataFrame) -> DataFrame:
@@ -54,7 +48,7 @@ def flagged_rows(stream: DataFrame, meta: DataFrame) -> DataFrame:
 def start_alerts(stream: DataFrame, meta: DataFrame, sink: str, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append one alert per distinct flagged scored row to a Parquet table (exactly once)."""
-    alerts = (flagged_rows(deduplicated(stream), meta).where(F.col("flagged"))
+    alerts = (deduplicated(flagged_rows(stream, meta).where(F.col("flagged")))
               .select(*SCORED_KEY, "model_id", "adv_score", "scored_at"))
     w = (alerts.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", sink))

@@ -6,6 +6,7 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
+from flowguard.session import read_upserted
 from flowguard.streaming import monitor as Mon
 
 
@@ -15,7 +16,7 @@ def test_alerts_survive_restart(spark, data_dir):
     inbox = os.path.join(scratch, "inbox")
     rows = spark.read.parquet(src_table)
     # Deliver the rows in two files by scoring time; the second arrives after a restart and
-    # re-delivers the last day of the first, which stays within the three-day lateness.
+    # re-delivers the last day of the first.
     cut = F.lit("2026-03-16 00:00:00").cast("timestamp_ntz")
     overlap = F.lit("2026-03-15 00:00:00").cast("timestamp_ntz")
     first, second = rows.where(F.col("scored_at") < cut), rows.where(F.col("scored_at") >= overlap)
@@ -50,14 +51,14 @@ def test_hourly_and_run_metrics_over_many_micro_batches(spark, data_dir):
     scratch = tempfile.mkdtemp(prefix="flowguard-stream-")
     inbox = os.path.join(scratch, "inbox")
     rows = spark.read.parquet(f"{folder}/scored_rows.parquet")
-    # Four deliveries in scoring-time order, one file each, read one file per micro-batch.
+    # Four deliveries, the newest first, one file each, read one file per micro-batch.
     bounds = ["2026-03-09", "2026-03-16", "2026-03-23"]
     ts = F.col("scored_at")
     parts = [ts < F.lit(bounds[0]).cast("timestamp_ntz")]
     parts += [(ts >= F.lit(a).cast("timestamp_ntz")) & (ts < F.lit(b).cast("timestamp_ntz"))
               for a, b in zip(bounds, bounds[1:])]
     parts += [ts >= F.lit(bounds[-1]).cast("timestamp_ntz")]
-    for i, cond in enumerate(parts):
+    for i, cond in enumerate(reversed(parts)):
         rows.where(cond).coalesce(1).write.parquet(os.path.join(inbox, f"part{i}"))
     meta = spark.read.parquet(f"{folder}/model_meta.parquet")
     glob = os.path.join(inbox, "*")
@@ -65,13 +66,13 @@ def test_hourly_and_run_metrics_over_many_micro_batches(spark, data_dir):
     hourly, hourly_ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "hourly_ckpt")
     Mon.start_hourly_volume(Mon.read_scored_stream(spark, glob, max_files_per_trigger=1), meta,
                             hourly, hourly_ckpt).awaitTermination()
-    got = spark.read.parquet(hourly)
+    got = read_upserted(spark, hourly)
     want, cols = duck(folder, HOURLY_SCORING_VOLUME_SQL)
     assert_same([tuple(r) for r in got.collect()], got.columns, want, cols, keys=[0])
 
     runs, runs_ckpt = os.path.join(scratch, "runs"), os.path.join(scratch, "runs_ckpt")
     Mon.start_run_metrics(Mon.read_scored_stream(spark, glob, max_files_per_trigger=1),
                           runs, runs_ckpt).awaitTermination()
-    got = spark.read.parquet(runs)
+    got = read_upserted(spark, runs)
     want, cols = duck(folder, RUN_METRICS_STREAM_SQL)
     assert_same([tuple(r) for r in got.collect()], got.columns, want, cols, keys=[0])
