@@ -200,7 +200,8 @@ def read_token_files(folder: str, files: DataFrame, describe, kind: str) -> Data
                     columns = [documents.keys, *map(pa.array, zip(*rows))]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return placed.repartition("file").mapInArrow(read, schema)
+    # The number is given, so that the few rows of the list are not put into one task.
+    return placed.repartition(max(1, files.count()), "file").mapInArrow(read, schema)
 
 
 def _length_and_checksum(ids):
