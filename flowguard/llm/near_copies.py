@@ -199,7 +199,7 @@ def similar_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     Nodes are those of :func:`text_node`. Classes are the components of all links of at least
     SIMILARITY among candidates, however large a set of candidates is: a set of more than BLOCK_TEXTS
     texts is compared in blocks, then one text of each class found is compared with those of other
-    blocks until nothing more joins, and last the texts outside the set's main class with all.
+    blocks while many join, and last the texts outside the set's main class with all.
     """
     spark = documents.sparkSession
     nodes = documents.select(text_node(text).alias("node"), F.col(text).alias("text"))
@@ -221,13 +221,14 @@ def similar_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     links = write_table(_verified(small.unionByName(large.withColumn("part", block(0, "size")))), run_dir(spark, "near"))
     if large.isEmpty():
         return connected_components(links)
-    heads, more, seed = large, links, 0
-    while not more.isEmpty():  # join classes across blocks through the first text of each
+    heads, more, seed, left, joined = large, links, 0, 1, 1
+    while 4 * joined > left:  # join classes across blocks through the first text of each, while many join
         seed += 1
         heads = heads.join(more.select(F.col("b").alias("node")), "node", "left_anti")
         counts = heads.groupBy("set").agg(F.count("node").alias("heads")).where("heads > 1")
         more = write_table(_verified(heads.join(counts, "set").withColumn("part", block(seed, "heads"))), run_dir(spark, "near"))
         links = links.union(more)
+        left, joined = heads.count(), more.count()
     roots = connected_components(links)
     labelled = write_table(_relabel(large, roots), run_dir(spark, "labelled"))
     main = labelled.groupBy("set", "label").count().groupBy("set").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
