@@ -1,4 +1,4 @@
-"""Training jobs: full-table loss gradient, shard-averaged epochs, fitting and margin search."""
+"""Training jobs: full-table loss gradient, epochs, fitting and margin search."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowguard.operators import prepare as P
 from flowguard.operators import train as T
+from flowguard.operators.history import epoch_stats
 from flowguard.plans.common import Tables
 from flowguard.session import collect_bounded, output_dir
 
@@ -30,98 +31,89 @@ def loss_gradient(spark: SparkSession, folder: str) -> DataFrame:
     return T.loss_gradient(rows, t.models, _label_counts(rows))
 
 
+BATCH_LOG = ("run_id bigint, epoch int, batch int, n_clean double, task_loss double, det_loss double, act_loss double, "
+             "task_clean_correct double, task_adv_correct double, det_clean_correct double, det_adv_correct double")
+
+
+def _epoch_stats(spark: SparkSession, log: list[dict]) -> DataFrame:
+    """Statistics of each model's epochs from the log of their batches."""
+    names = [part.split()[0] for part in BATCH_LOG.split(", ")]
+    batches = spark.createDataFrame([tuple(row[c] for c in names) for row in log], BATCH_LOG)
+    return epoch_stats(batches).withColumnRenamed("run_id", "model_id")
+
+
 def train_epoch(spark: SparkSession, folder: str) -> DataFrame:
-    """One shard-averaged epoch of each valid model from its saved weights; epoch statistics."""
+    """One epoch of each valid model from its saved weights; epoch statistics."""
     t = Tables(spark, folder)
-    rows = t.split("train")
-    cw = T.class_weight_array(_label_counts(rows))
-    out = []
-    trained = T.train_epochs(rows, {mid: (m, None, T.TrainSettings.for_model(m)) for mid, m in t.models.items()}, cw, 0)
-    for mid, (_, _, stats) in sorted(trained.items()):
-        out.append((mid, 0, stats["batches"], stats["rows"], stats["task_loss"], stats["det_loss"],
-                    stats["act_loss"], stats["task_clean_acc"], stats["task_adv_acc"],
-                    stats["det_clean_acc"], stats["det_adv_acc"]))
-    return spark.createDataFrame(out, (
-        "model_id bigint, epoch int, batches bigint, rows bigint, task_loss double, det_loss double, "
-        "act_loss double, task_clean_acc double, task_adv_acc double, det_clean_acc double, det_adv_acc double"))
-
-
-def fit(train_rows: DataFrame, val_rows: DataFrame, model, settings: T.TrainSettings):
-    """Train from ``model``'s weights with validation each epoch, early stopping and best-weight
-    restore. Returns (best model, history rows)."""
-    best, history = fit_many(train_rows, val_rows, {model.model_id: (model, settings)})
-    return best[model.model_id], history
-
-
-def fit_many(train_rows: DataFrame, val_rows: DataFrame, starts: dict):
-    """Train several models side by side: each epoch is one shard pass that trains every model
-    still running, and one validation pass over all of them. Each model keeps its own early
-    stopping and best weights. ``starts`` maps a model id to (start model, settings).
-    Returns ({model id: best model}, history rows)."""
-    cw = T.class_weight_array(_label_counts(train_rows))
-    settings = {mid: st for mid, (_, st) in starts.items()}
-    stoppers = {mid: T.EarlyStopper(st.patience, st.min_delta) for mid, st in settings.items()}
-    current = {mid: m for mid, (m, _) in starts.items()}
-    best = dict(current)
-    adams: dict = {mid: None for mid in starts}
-    history: dict = {mid: [] for mid in starts}
-    active = set(starts)
-    epoch = 0
-    while active:
-        running = sorted(mid for mid in active if epoch < settings[mid].epochs)
-        if not running:
-            break
-        trained = T.train_epochs(train_rows, {mid: (current[mid], adams[mid], settings[mid]) for mid in running},
-                                 cw, epoch)
-        vals = T.validation_counts_many(val_rows, {mid: (trained[mid][0], settings[mid].attack, settings[mid].seed)
-                                                   for mid in running})
-        for mid in running:
-            current[mid], adams[mid], st = trained[mid]
-            v = vals[mid]
-            improved, stop = stoppers[mid].update(epoch, v["task_clean_acc"], v["second_acc"])
+    runs = {mid: (m, None, T.TrainSettings.for_model(m)) for mid, m in t.models.items()}
+    _, log = T.train_epochs(T.deal_batches(t.split("train")), runs, 0)
+    return _epoch_stats(spark, log)
+
+
+def fit_many(data: T.Batches, val_rows: DataFrame, starts: dict) -> tuple[dict, DataFrame]:
+    """Train several models side by side, each with its own early stopping and best weights.
+
+    An epoch is one pass over the training rows and one over the validation rows, for all models that
+    are still running. ``starts`` maps a model id to (start model, settings).
+    Returns ({model id: best model}, history of the epochs).
+    """
+    runs = {mid: (model, None, settings) for mid, (model, settings) in starts.items()}
+    best = {mid: model for mid, (model, _) in starts.items()}
+    stoppers = {mid: T.EarlyStopper(settings.patience, settings.min_delta) for mid, (_, settings) in starts.items()}
+    log, checks, epoch = [], [], 0
+    while runs := {mid: run for mid, run in runs.items() if epoch < run[2].epochs}:
+        trained, batches = T.train_epochs(data, runs, epoch)
+        log += batches
+        found = T.validation_counts_many(val_rows, {mid: (trained[mid][0], run[2].attack, run[2].seed) for mid, run in runs.items()})
+        for mid, (_, _, settings) in list(runs.items()):
+            clean, second = found[mid]["task_clean_acc"], found[mid]["second_acc"]
+            improved, stopped = stoppers[mid].update(epoch, clean, second)
             if improved:
-                best[mid] = current[mid]
-            history[mid].append([mid, epoch, st["batches"], st["rows"], st["task_loss"], st["det_loss"],
-                                 st["act_loss"], st["task_clean_acc"], st["task_adv_acc"], st["det_clean_acc"],
-                                 st["det_adv_acc"], v["task_clean_acc"], v["second_acc"],
-                                 (v["task_clean_acc"] + v["second_acc"]) / 2, False, stop])
-            if stop:
-                active.discard(mid)
-        active &= {mid for mid in active if epoch + 1 < settings[mid].epochs}
+                best[mid] = trained[mid][0]
+            checks.append((mid, epoch, clean, second, (clean + second) / 2, stopped))
+            runs[mid] = (*trained[mid], settings)
+            if stopped:
+                del runs[mid]
         epoch += 1
-    rows = []
-    for mid in sorted(history):
-        for h in history[mid]:
-            h[14] = h[1] == stoppers[mid].kept
-            rows.append(tuple(h))
-    return best, rows
+    spark = val_rows.sparkSession
+    checked = spark.createDataFrame([(*c[:5], c[1] == stoppers[c[0]].kept, c[5]) for c in checks], (
+        "model_id bigint, epoch int, val_task_clean_acc double, val_second_acc double, val_score double, "
+        "kept boolean, stopped boolean"))
+    history = checked.join(_epoch_stats(spark, log), ["model_id", "epoch"], "left")
+    return best, history.select([part.split()[0] for part in HISTORY_SCHEMA.split(", ")])
 
 
-def _fit_family(spark: SparkSession, folder: str, family: str) -> DataFrame:
+def _fit_family(spark: SparkSession, folder: str, family: str, changes: dict) -> DataFrame:
     t = Tables(spark, folder)
     train, val = t.split("train"), t.split("val")
     starts = {}
     for mid, m in t.models.items():
         if m.family != family:
             continue
-        settings = T.TrainSettings.for_model(m)
+        settings = T.TrainSettings.for_model(m, **changes)
         starts[mid] = (T.fresh_model(m, settings.seed), settings)
-    best, history = fit_many(train, val, starts) if starts else ({}, [])
+    if not starts:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    best, history = fit_many(T.deal_batches(train), val, starts)
     weights = [w for mid in sorted(best) for w in T.network_rows(best[mid])]
     if weights:
         spark.createDataFrame(weights, "model_id bigint, head int, layer int, param string, r int, c int, value double") \
             .coalesce(1).write.mode("overwrite").parquet(output_dir(spark, f"fitted_{family}"))
-    return spark.createDataFrame(history, HISTORY_SCHEMA)
+    return history
+
+
+def fit_detector(spark: SparkSession, folder: str, **changes) -> DataFrame:
+    """Train every valid detector-family configuration (with or without repulsion).
 
+    ``changes`` replace settings of the models, such as ``epochs``."""
+    return _fit_family(spark, folder, "detector", changes)
 
-def fit_detector(spark: SparkSession, folder: str) -> DataFrame:
-    """Train every valid detector-family configuration (with or without repulsion)."""
-    return _fit_family(spark, folder, "detector")
 
+def fit_alignment(spark: SparkSession, folder: str, **changes) -> DataFrame:
+    """Train every valid alignment-family configuration (attraction loss, task on both copies).
 
-def fit_alignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Train every valid alignment-family configuration (attraction loss, task on both copies)."""
-    return _fit_family(spark, folder, "alignment")
+    ``changes`` replace settings of the models, such as ``epochs``."""
+    return _fit_family(spark, folder, "alignment", changes)
 
 
 def select_margins(spark: SparkSession, folder: str, factors=(1.0, 2.0, 5.0), search_epochs: int = 3,
@@ -131,21 +123,21 @@ def select_margins(spark: SparkSession, folder: str, factors=(1.0, 2.0, 5.0), se
     start, and keep the best validation score (the first listed factor wins ties)."""
     t = Tables(spark, folder)
     train, val = t.split("train"), t.split("val")
-    probe = P.head_sample(train, k=probe_size)
     bases = {mid: T.TrainSettings.for_model(m) for mid, m in t.models.items()}
     chosen = {mid: m for mid, m in t.models.items() if m.family == "detector" and bases[mid].act == "repulsion"}
     out = []
     if not chosen:
         return spark.createDataFrame(out, "model_id bigint, cand_pos int, factor double, margins array<double>, "
                                           "base_distances array<double>, score double, is_best boolean")
+    data = T.deal_batches(train)
+    probe = T.deal_batches(P.head_sample(train, k=probe_size), data.class_weights)
     # Warm-up of every model on the probe rows without the distance loss, side by side.
     warm_settings = {mid: replace(bases[mid], epochs=warmup_epochs, act=None, lambda_act=0.0) for mid in chosen}
     runs = {mid: (T.fresh_model(m, bases[mid].seed), None, warm_settings[mid]) for mid, m in chosen.items()}
-    cw = T.class_weight_array(_label_counts(probe))
     for epoch in range(warmup_epochs):
-        trained = T.train_epochs(probe, runs, cw, epoch)
-        runs = {mid: (trained[mid][0], trained[mid][1], warm_settings[mid]) for mid in chosen}
-    base_d = {mid: T.natural_distances(probe, runs[mid][0], seed=bases[mid].seed) for mid in chosen}
+        trained, _ = T.train_epochs(probe, runs, epoch)
+        runs = {mid: (*trained[mid], warm_settings[mid]) for mid in chosen}
+    base_d = {mid: T.natural_distances(probe.rows, runs[mid][0], seed=bases[mid].seed) for mid in chosen}
     # One candidate per (model, factor), all trained from the same start in the same passes.
     cand_settings, cands = {}, {}
     for mid, m in chosen.items():
@@ -154,10 +146,9 @@ def select_margins(spark: SparkSession, folder: str, factors=(1.0, 2.0, 5.0), se
             cand_settings[(mid, pos)] = replace(bases[mid], epochs=search_epochs, margins=margins,
                                                 patience=search_epochs + 1)
             cands[(mid, pos)] = (T.fresh_model(m, bases[mid].seed), None, cand_settings[(mid, pos)])
-    cwt = T.class_weight_array(_label_counts(train))
     for epoch in range(search_epochs):
-        trained = T.train_epochs(train, cands, cwt, epoch)
-        cands = {k: (trained[k][0], trained[k][1], cand_settings[k]) for k in cands}
+        trained, _ = T.train_epochs(data, cands, epoch)
+        cands = {k: (*trained[k], cand_settings[k]) for k in cands}
     vals = T.validation_counts_many(val, {k: (cands[k][0], "train", bases[k[0]].seed) for k in cands})
     for mid in chosen:
         rows = []

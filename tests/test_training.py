@@ -1,28 +1,99 @@
-"""Shard-averaged training: several models in one pass equal each model trained alone."""
+"""Training: exact gradients whatever the partitioning, and models that learn side by side as alone."""
 
 import numpy as np
+import pytest
 
 from flowguard.functions import network as N
 from flowguard.operators import train as T
+from flowguard.plans import training_jobs
 from flowguard.plans.common import Tables
 
 
-def test_joint_epoch_equals_separate_epochs(spark, data_dir):
-    t = Tables(spark, f"{data_dir}/sf0.001")
-    rows = t.split("train")
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    cw = T.class_weight_array(counts)
-    runs = {mid: (m, None, T.TrainSettings.for_model(m)) for mid, m in t.models.items()}
-    joint = T.train_epochs(rows, runs, cw, 0)
-    assert set(joint) == set(t.models)
-    for mid, m in t.models.items():
-        alone, _, stats = T.train_epoch(rows, m, None, T.TrainSettings.for_model(m), cw, 0)
-        j_model, _, j_stats = joint[mid]
-        assert stats == j_stats
-        pa, pb = N.parameters(alone.network), N.parameters(j_model.network)
-        assert pa.keys() == pb.keys()
-        for k in pa:
-            np.testing.assert_allclose(pa[k], pb[k], rtol=1e-12, atol=1e-12)
-        # The epoch moved the weights away from the saved ones.
-        before = N.parameters(m.network)
-        assert any(not np.allclose(before[k], pa[k]) for k in pa)
+@pytest.fixture(scope="module")
+def tables(spark, data_dir):
+    return Tables(spark, f"{data_dir}/sf0.001")
+
+
+def epoch_of(data, models):
+    state, log = T.train_epochs(data, {mid: (m, None, T.TrainSettings.for_model(m)) for mid, m in models.items()}, 0)
+    return {mid: N.parameters(model.network) for mid, (model, _) in state.items()}, log
+
+
+def assert_same(left, right, **limits):
+    assert left.keys() == right.keys()
+    for key in left:
+        np.testing.assert_allclose(left[key], right[key], **limits)
+
+
+def test_partitions_and_company_do_not_change_the_weights(tables):
+    data = T.deal_batches(tables.split("train"), batches=3)
+    whole, log = epoch_of(data, tables.models)
+    spread = T.Batches(data.rows.repartition(8), data.counts, data.class_weights)
+    for mid, model in tables.models.items():
+        alone, _ = epoch_of(spread, {mid: model})
+        assert_same(whole[mid], alone[mid], rtol=1e-9, atol=1e-9)
+        assert any(not np.allclose(p, whole[mid][key]) for key, p in N.parameters(model.network).items())
+    rows = tables.split("train").count()
+    for mid in tables.models:  # each row is used once
+        assert sum(row["n_clean"] for row in log if row["run_id"] == mid) == rows
+
+
+def test_step_is_adam_on_the_gradient_of_all_rows(tables):
+    mid, model = next(iter(tables.models.items()))
+    data = T.deal_batches(tables.split("train"), batches=1)
+    after, _ = epoch_of(data, {mid: model})
+    settings = T.TrainSettings.for_model(model)
+    # The first step of Adam moves every weight by the rate, against the sign of its gradient.
+    for key, before in N.parameters(model.network).items():
+        moved = np.abs(after[mid][key] - before)
+        assert moved.max() <= (settings.lr_det if key[0] else settings.lr) * (1 + 1e-9)
+
+
+def test_repulsion_gradient_matches_differences():
+    net = T.init_network("detector", 5, 6, 4, 3, seed=3)
+    draw = np.random.default_rng(4)
+    x, y = draw.normal(size=(7, 5)), draw.integers(0, 2, 7)
+    x_adv = x + draw.normal(size=x.shape) * 0.3
+    margins = tuple(5.0 for _ in net.taps)
+    spec = N.LossSpec(np.ones(2), 7.0, 7.0, act="repulsion", margins=margins, lambda_det=0.0)
+    grads, _ = N.loss_and_gradient(net, x, x_adv, y, spec)
+    clean = net.forward(x).taps  # the clean side is held constant
+
+    def loss():
+        taps = net.forward(x_adv).taps
+        apart = sum(np.maximum(m - ((a - c) ** 2).mean(1), 0).mean() for m, a, c in zip(margins, taps, clean))
+        return N.cross_entropy_rows(net.forward(x).logits, y).mean() + apart
+
+    for key, values in N.parameters(net).items():
+        if key[0]:
+            continue
+        flat, found = values.reshape(-1), grads[key].reshape(-1)
+        for i in range(0, len(flat), 5):
+            old = flat[i]
+            flat[i] = old + 1e-6
+            up = loss()
+            flat[i] = old - 1e-6
+            down = loss()
+            flat[i] = old
+            assert found[i] == pytest.approx((up - down) / 2e-6, abs=1e-6)
+
+
+@pytest.mark.parametrize("job", [training_jobs.fit_detector, training_jobs.fit_alignment])
+def test_fitting_learns_and_keeps_the_best_epoch(spark, data_dir, job):
+    history = job(spark, f"{data_dir}/sf0.001", epochs=3, lr=0.01).toPandas()
+    assert len(history)
+    for _, run in history.groupby("model_id"):
+        run = run.sort_values("epoch")
+        assert run.epoch.tolist() == [0, 1, 2] and run.kept.sum() == 1
+        assert run.task_loss.iloc[-1] < run.task_loss.iloc[0]
+        assert run.val_score[run.kept].item() >= run.val_score.max() - 3e-4
+
+
+def test_margin_search_scales_the_natural_distances(spark, data_dir):
+    found = training_jobs.select_margins(spark, f"{data_dir}/sf0.001", factors=(1.0, 2.0), search_epochs=1, warmup_epochs=1).toPandas()
+    assert len(found)
+    for _, run in found.groupby("model_id"):
+        assert run.factor.tolist() == [1.0, 2.0] and run.is_best.sum() == 1
+        assert run.score[run.is_best].item() == run.score.max()
+        for row in run.itertuples():
+            np.testing.assert_allclose(row.margins, row.factor * np.array(row.base_distances))
