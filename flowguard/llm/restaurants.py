@@ -6,7 +6,7 @@ over the words of the training texts and one for all others. How a restaurant se
 word is told by the number of tables; a sweep draws it anew for every word and context given the rest.
 The predictive probabilities of several sweeps are averaged.
 
-Texts are turned into blocks that list their distinct pairs of word and context once. The pairs go
+Texts are turned into blocks that list their distinct words once, each with its contexts. The pairs go
 to buckets of words, where a word's tables in all contexts meet, so one sweep is one pass over the
 buckets; they share nothing but the tables of each context. Last, probabilities go back to the blocks.
 """
@@ -15,6 +15,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,7 +30,25 @@ SHARED, CONTEXT = (0.5, 10.0), (0.8, 50.0)
 WARM_SWEEPS, KEPT_SWEEPS = 2, 3
 PAIRS_PER_BUCKET = 500_000
 _END = np.uint64(0x5851F42D4C957F2D)
-_U8, _I4, _I2 = "<u8", "<i4", "<u2"
+_U8, _U1, _I8, _I4, _F4 = "<u8", "u1", "<i8", "<i4", "<f4"
+
+
+def _packed(values, kind: str) -> bytes:
+    """An array as compressed bytes; most arrays here hold small numbers."""
+    return zstandard.ZstdCompressor(level=1).compress(np.asarray(values).astype(kind).tobytes())
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+
+
+def _joined(column, kind: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(data, kind) for data in column.to_pylist())])
+
+
+def _firsts(ranked: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(ranked) else np.zeros(0, np.int64)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -99,14 +118,15 @@ def _block_rows(batch, key, text):
         trained = np.repeat(~held[rows], np.diff(np.append(0, token_ends)))
         counts = np.bincount(place[inverse][trained], minlength=len(order))
         first = first[order]
-        yield {"block": uuid.uuid4().hex, "ids": batch[key][rows.start : rows.stop].to_pylist(), "held": held[rows].tolist(),
-               "ends": token_ends.tolist(), "tokens": place[inverse].astype(_I4).tobytes(), "words": words[first].tobytes(),
-               "contexts": contexts[first].astype(_I2).tobytes(), "counts": counts.astype(_I4).tobytes(), "n_pairs": len(first)}
+        begins = _firsts(words[first])
+        yield {"block": uuid.uuid4().hex, "ids": batch[key][rows.start : rows.stop].to_pylist(), "held": held[rows].tolist(), "ends": token_ends.tolist(),
+               "tokens": _packed(place[inverse], _I4), "words": _packed(words[first][begins], _U8), "runs": _packed(np.diff(np.append(begins, len(first))), _I4),
+               "contexts": _packed(contexts[first], _U1), "counts": _packed(counts, _I4), "n_pairs": len(first)}
 
 
 def _blocks(documents, key, text):
     kind = documents.schema[key].dataType.simpleString()
-    schema = f"block string, ids array<{kind}>, held array<boolean>, ends array<long>, tokens binary, words binary, contexts binary, counts binary, n_pairs long"
+    schema = f"block string, ids array<{kind}>, held array<boolean>, ends array<long>, tokens binary, words binary, runs binary, contexts binary, counts binary, n_pairs long"
     chosen = F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 10 == 0, F.lit(True))
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"), chosen.alias("held_out"))
 
@@ -119,62 +139,69 @@ def _blocks(documents, key, text):
     return rows.mapInArrow(built, schema)
 
 
-def _requests(blocks, bits):
-    """The pairs of each block, cut into the buckets of their words."""
-    schema = "bucket long, block string, words binary, contexts binary, counts binary"
+def _requests(blocks, bits, columns):
+    """The words of each block with their contexts, cut into the buckets of the words.
 
+    ``columns`` names what is sent for each pair, with its kind.
+    """
     def cut(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.frombuffer(row["words"], _U8)
+                words, runs = _unpacked(row["words"], _U8), _unpacked(row["runs"], _I4)
                 buckets = (words >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(words), np.int64)
-                edges = np.append(np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1])), len(words))
-                parts = [{"bucket": int(buckets[a]), "block": row["block"], "words": row["words"][8 * a : 8 * b],
-                          "contexts": row["contexts"][2 * a : 2 * b], "counts": row["counts"][4 * a : 4 * b]} for a, b in zip(edges[:-1], edges[1:])]
+                edges = np.append(_firsts(buckets), len(words))
+                pair_edges = np.append(0, np.cumsum(runs))[edges]
+                values = {name: _unpacked(row[name], kind) for name, kind in columns.items()}
+                parts = [{"bucket": int(buckets[a]), "block": row["block"], "words": _packed(words[a:b], _U8), "runs": _packed(runs[a:b], _I4)}
+                         | {name: _packed(values[name][c:d], kind) for name, kind in columns.items()}
+                         for a, b, c, d in zip(edges[:-1], edges[1:], pair_edges[:-1], pair_edges[1:])]
                 yield pa.RecordBatch.from_pylist(parts, schema=batch_schema)
 
-    batch_schema = pa.schema([("bucket", pa.int64()), ("block", pa.string()), ("words", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary())])
-    return blocks.select("block", "words", "contexts", "counts").mapInArrow(cut, schema)
-
+    binary = ["words", "runs", *columns]
+    batch_schema = pa.schema([("bucket", pa.int64()), ("block", pa.string()), *((name, pa.binary()) for name in binary)])
+    return blocks.select("block", *binary).mapInArrow(cut, "bucket long, block string, " + ", ".join(f"{name} binary" for name in binary))
 
-def _joined(column, kind):
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
+STATE = "bucket long, words binary, runs binary, contexts binary, counts binary, tables binary, shared binary, context_tables binary, sums array<double>"
 
-STATE = "bucket long, words binary, contexts binary, counts binary, tables binary, shared binary, context_tables binary, sums array<double>"
 
+def _state_row(bucket, vocabulary, word, contexts, counts, tables, shared):
+    """A bucket's seating, and what others need of it: each context's tables and counts, and totals.
 
-def _state_row(bucket, words, contexts, counts, tables, shared):
-    """A bucket's seating, and what others need of it: each context's tables and counts, and totals."""
+    Every pair names its word by the place in the vocabulary, in ascending order.
+    """
     by_context = np.bincount(contexts, tables[:, -1], CONTEXTS), np.bincount(contexts, counts, CONTEXTS)
     sums = [counts.sum(), len(shared), tables[:, -1].sum(), shared[:, -1].sum()]
     return pa.RecordBatch.from_pydict({
-        "bucket": [bucket], "words": [words.astype(_U8).tobytes()], "contexts": [contexts.astype(_I2).tobytes()], "counts": [counts.astype(_I4).tobytes()],
-        "tables": [tables.astype(_I4).tobytes()], "shared": [shared.astype(_I4).tobytes()],
+        "bucket": [bucket], "words": [_packed(vocabulary, _U8)], "runs": [_packed(np.bincount(word, minlength=len(vocabulary)), _I4)],
+        "contexts": [_packed(contexts, _U1)], "counts": [_packed(counts, _I8)], "tables": [_packed(tables, _I8)], "shared": [_packed(shared, _I8)],
         "context_tables": [np.array(by_context).tobytes()], "sums": [[float(x) for x in sums]]})
 
 
 def _seated(requests):
     """The first state of every bucket: its trained pairs, each at one table."""
     def seat(table):
-        words, contexts, counts = _joined(table["words"], _U8), _joined(table["contexts"], _I2), _joined(table["counts"], _I4)
+        words = np.repeat(_joined(table["words"], _U8), _joined(table["runs"], _I4))
+        contexts, counts = _joined(table["contexts"], _U1), _joined(table["counts"], _I4)
         _, first, inverse = spans.distinct(words + spans.mix(contexts.astype(np.uint64) + np.uint64(1)))
         totals = np.bincount(inverse, counts, len(first)).astype(np.int64)
         first, totals = first[totals > 0], totals[totals > 0]
         order = np.argsort(words[first], kind="stable")
         words, contexts, totals = words[first][order], contexts[first][order], totals[order]
-        ones = np.ones((len(words), 1), np.int64)
-        return pa.Table.from_batches([_state_row(table["bucket"][0].as_py(), words, contexts, totals, ones, np.ones((len(np.unique(words)), 1), np.int64))])
+        begins = _firsts(words)
+        word = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(words))))
+        ones = lambda n: np.ones((n, 1), np.int64)
+        return pa.Table.from_batches([_state_row(table["bucket"][0].as_py(), words[begins], word, contexts, totals, ones(len(words)), ones(len(begins)))])
 
     return requests.groupBy("bucket").applyInArrow(seat, STATE)
 
 
 def _read_state(row):
-    words, counts = np.frombuffer(row["words"], _U8), np.frombuffer(row["counts"], _I4).astype(np.int64)
-    tables = np.frombuffer(row["tables"], _I4).astype(np.int64).reshape(len(words), -1)
-    firsts = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else np.zeros(0, np.int64)
-    shared = np.frombuffer(row["shared"], _I4).astype(np.int64).reshape(len(firsts), -1)
-    return words, np.frombuffer(row["contexts"], _I2), counts, tables, shared, firsts
+    vocabulary, runs = _unpacked(row["words"], _U8), _unpacked(row["runs"], _I4)
+    word = np.repeat(np.arange(len(runs)), runs)
+    tables = _unpacked(row["tables"], _I8).reshape(len(word), -1) if len(word) else np.zeros((0, 1), np.int64)
+    shared = _unpacked(row["shared"], _I8).reshape(len(runs), -1) if len(runs) else np.zeros((0, 1), np.int64)
+    return vocabulary, word, _unpacked(row["contexts"], _U1), _unpacked(row["counts"], _I8), tables, shared
 
 
 def _totals(state):
@@ -208,59 +235,60 @@ def _sweep(state, totals, seed, keep):
     def swept(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                words, contexts, counts, tables, shared, firsts = _read_state(row)
+                vocabulary, word, contexts, counts, tables, shared = _read_state(row)
                 draw = np.random.default_rng([seed, row["bucket"]])
-                word = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(words))))
-                customers = np.bincount(word, tables[:, -1], len(firsts))
+                customers = np.bincount(word, tables[:, -1], len(vocabulary))
                 chance = _shared_chance(customers, shared[:, -1], sums)
                 now = resample_tables(draw, tables[:, -1].astype(float), counts, context_tables[contexts] - tables[:, -1], chance[word], CONTEXT)
-                customers = np.bincount(word, now, len(firsts))
-                base = np.full(len(firsts), 1 / (sums[1] + 1))
+                customers = np.bincount(word, now, len(vocabulary))
+                base = np.full(len(vocabulary), 1 / (sums[1] + 1))
                 start = np.minimum(shared[:, -1], customers).astype(float)
                 seats = resample_tables(draw, start, customers, sums[3] - start, base, SHARED)
                 before = slice(None) if keep else slice(0, 0)
-                yield _state_row(row["bucket"], words, contexts, counts, np.column_stack([tables[:, before], now.astype(np.int64)]),
+                yield _state_row(row["bucket"], vocabulary, word, contexts, counts, np.column_stack([tables[:, before], now.astype(np.int64)]),
                                  np.column_stack([shared[:, before], seats.astype(np.int64)]))
 
     return state.mapInArrow(swept, STATE)
 
 
 def _replies(requests, state, totals):
-    """For each requested pair: the averaged chance of its word there, and the word's training count."""
+    """The averaged chance of each requested pair, and the training count of each requested word."""
     discount, strength = CONTEXT
+    schema = pa.schema([("block", pa.string()), ("bucket", pa.int64()), ("chances", pa.binary()), ("known", pa.binary())])
+
+    def found(ranked, values):
+        """Where each value is in a sorted array, and whether it is there."""
+        if not len(ranked):
+            return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+        at = np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)
+        return at, ranked[at] == values
+
+    def looked_up(places, there, values):
+        return np.where(there, values[places], 0) if len(values) else np.zeros(len(places))
 
     def answer(asked, known):
         if not asked.num_rows:
-            return pa.table({"block": pa.array([], pa.string()), "bucket": pa.array([], pa.int64()), "chances": pa.array([], pa.binary()), "known": pa.array([], pa.binary())})
-        words, contexts, counts, tables, shared, firsts = _read_state(known.to_pylist()[0])
-        word = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(words))))
-        vocabulary, trained = words[firsts], np.bincount(word, counts, len(firsts))
+            return schema.empty_table()
+        vocabulary, word, contexts, counts, tables, shared = _read_state(known.to_pylist()[0])
+        trained = np.bincount(word, counts, len(vocabulary)).astype(np.int64)
+        customers = [np.bincount(word, seating, len(vocabulary)) for seating in tables.T]
         keys = word * CONTEXTS + contexts
         order = np.argsort(keys)
         ranked = keys[order]
-        out = {"block": [], "bucket": [], "chances": [], "known": []}
-        find = lambda sorted_values, values: np.minimum(np.searchsorted(sorted_values, values), max(len(sorted_values) - 1, 0))
+        out = []
         for row in asked.to_pylist():
-            w, u = np.frombuffer(row["words"], _U8), np.frombuffer(row["contexts"], _I2)
-            chance, n_known = np.zeros(len(w)), np.zeros(len(w))
-            at = find(vocabulary, w)
-            met = vocabulary[at] == w if len(vocabulary) else np.zeros(len(w), bool)
-            pair = find(ranked, at * CONTEXTS + u)
-            seen = met & (ranked[pair] == at * CONTEXTS + u) if len(ranked) else met
-            entry = order[pair] if len(order) else pair
-            if len(vocabulary):
-                n_known = np.where(met, trained[at], 0)
+            runs, u = _unpacked(row["runs"], _I4), _unpacked(row["contexts"], _U1)
+            at, met = found(vocabulary, _unpacked(row["words"], _U8))
+            place, seen = found(ranked, np.repeat(at, runs) * CONTEXTS + u)
+            seen &= np.repeat(met, runs)
+            chance = np.zeros(len(u))
             for s, (context_tables, context_counts, sums) in enumerate(totals):
-                shared_part = np.full(len(w), _shared_chance(0, 0, sums))
-                own = np.zeros(len(w))
-                if len(vocabulary):
-                    customers = np.bincount(word, tables[:, s], len(firsts))
-                    shared_part = np.where(met, _shared_chance(customers, shared[:, s], sums)[at], shared_part)
-                    own = np.where(seen, counts[entry] - discount * tables[entry, s], 0)
-                chance += (own + (strength + discount * context_tables[u]) * shared_part) / (strength + context_counts[u])
-            for name, value in (("block", row["block"]), ("bucket", row["bucket"]), ("chances", (chance / len(totals)).tobytes()), ("known", n_known.astype("<i8").tobytes())):
-                out[name].append(value)
-        return pa.table(out)
+                shared_part = _shared_chance(looked_up(at, met, customers[s]), looked_up(at, met, shared[:, s]), sums)
+                own = looked_up(place, seen, (counts - discount * tables[:, s])[order])
+                chance += (own + (strength + discount * context_tables[u]) * np.repeat(shared_part, runs)) / (strength + context_counts[u])
+            out.append({"block": row["block"], "bucket": row["bucket"], "chances": _packed(chance / len(totals), _F4),
+                        "known": _packed(looked_up(at, met, trained), _I8)})
+        return pa.Table.from_pylist(out, schema=schema)
 
     return requests.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInArrow(answer, "block string, bucket long, chances binary, known binary")
 
@@ -271,8 +299,8 @@ def _scores(blocks, replies, kind, totals):
 
     def score(block, answers):
         row, answers = block.to_pylist()[0], answers.combine_chunks().sort_by("bucket")
-        tokens, bounds = np.frombuffer(row["tokens"], _I4), np.append(0, row["ends"]).astype(np.int64)
-        known, chance = _joined(answers["known"], "<i8"), _joined(answers["chances"], "<f8")
+        tokens, bounds = _unpacked(row["tokens"], _I4), np.append(0, row["ends"]).astype(np.int64)
+        known, chance = np.repeat(_joined(answers["known"], _I8), _unpacked(row["runs"], _I4)), _joined(answers["chances"], _F4).astype(float)
         plain = np.log10((known + 0.1) / (trained + 0.1 * (vocabulary + 1)))
         summed = lambda values: np.add.reduceat(values[tokens], bounds[:-1])
         return pa.table({"doc_id": block["ids"].combine_chunks().flatten(), "held_out": row["held"], "n_tokens": np.diff(bounds), "n_known": summed((known > 0).astype(np.int64)),
@@ -293,9 +321,8 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     blocks = write_table(_blocks(documents, key, text), run_dir(spark, "blocks"))
     pairs = blocks.agg(F.sum("n_pairs")).first()[0] or 0
     bits = max(0, int(pairs // PAIRS_PER_BUCKET)).bit_length()
-    requests = _requests(blocks, bits)
     folder = run_dir(spark, "seating")
-    state = write_table(_seated(requests), folder)
+    state = write_table(_seated(_requests(blocks, bits, {"contexts": _U1, "counts": _I4})), folder)
     totals = [_totals(state)]
     for sweep in range(WARM_SWEEPS + KEPT_SWEEPS):
         keep = sweep > WARM_SWEEPS
@@ -303,8 +330,8 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", s
         state = write_table(_sweep(state, totals[-1], seed + sweep, keep), folder)
         totals = [*(totals if keep else []), _totals(state)]
         remove_run(spark, last)
-    replies = _replies(requests, state, totals)
-    return _scores(blocks.select("block", "ids", "held", "ends", "tokens"), replies, documents.schema[key].dataType.simpleString(), totals[-1][2])
+    replies = _replies(_requests(blocks, bits, {"contexts": _U1}), state, totals)
+    return _scores(blocks.select("block", "ids", "held", "ends", "tokens", "runs"), replies, documents.schema[key].dataType.simpleString(), totals[-1][2])
 
 
 def score_report(spark: SparkSession, folder: str) -> DataFrame:
