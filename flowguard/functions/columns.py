@@ -83,7 +83,3 @@ def mean_sq_distance(a: Column, b: Column) -> Column:
     """mean over units of (b - a)^2; no square root."""
     sq = F.zip_with(a, b, lambda x, y: (y - x) * (y - x))
     return F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v) / F.size(sq)
-
-
-def mean_square(a: Column) -> Column:
-    return F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v) / F.size(a)

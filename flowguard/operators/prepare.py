@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 
 from flowguard import schema as S
 from flowguard.functions.columns import category_text
-from flowguard.operators.ordering import global_rank, seeded_hash
-from flowguard.session import broadcast_bounded, collect_bounded
+from flowguard.operators.ordering import bucket_bits, global_rank, seeded_hash
+from flowguard.session import collect_bounded
 
-# Vocabularies up to this size become literal maps; larger ones are joined.
-LITERAL_VOCAB_LIMIT = 20_000
+# Leading bits of the key hashes that are counted, at least, to find where a split cuts a stratum.
+MIN_SPLIT_BITS = 8
 
 
 def _is_float(dtype: T.DataType) -> bool:
@@ -142,27 +142,6 @@ class Vocabulary:
         return F.coalesce(F.try_element_at(F.create_map(*flat), text), F.lit(-1)).cast("int")
 
 
-def encode_categories(flows: DataFrame, vocab: DataFrame, columns=(*S.CATEGORICAL, S.STRATUM),
-                      suffix: str = "_code") -> DataFrame:
-    """Add ``<column><suffix>`` codes; values unseen in training get -1.
-
-    Small vocabularies become literal maps (a projection); large ones a bounded-broadcast join.
-    """
-    rows = vocab.limit(LITERAL_VOCAB_LIMIT + 1).collect()
-    if len(rows) <= LITERAL_VOCAB_LIMIT:
-        v = Vocabulary.from_rows(rows)
-        return flows.select("*", *[v.lookup(c).alias(c + suffix) for c in columns])
-    out = flows
-    for c in columns:
-        side = vocab.where(F.col("feature") == c).select(
-            F.col("value").alias(f"__v_{c}"), F.col("code").alias(c + suffix))
-        out = (out.withColumn(f"__t_{c}", category_text(c))
-               .join(broadcast_bounded(side), F.col(f"__t_{c}") == F.col(f"__v_{c}"), "left")
-               .withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(-1)).cast("int"))
-               .drop(f"__t_{c}", f"__v_{c}"))
-    return out
-
-
 def unseen_categories(flows: DataFrame, columns=S.CATEGORICAL) -> DataFrame:
     """Test values of categorical columns that training never saw (they encode to -1)."""
     pairs = F.explode(F.array(*[
@@ -213,30 +192,29 @@ class ScalingStats:
                          for f, m, s in zip(self.features, self.mean, self.scale)])
 
 
-def fit_scaler(encoded_train: DataFrame, inputs: dict[str, Column], features=S.FEATURES,
-               check: DataFrame | None = None) -> ScalingStats:
-    """Mean and population standard deviation of each feature on training rows.
+def fit_scaler(rows: DataFrame, inputs: dict[str, Column], features=S.FEATURES,
+               fit_on: Column | None = None) -> ScalingStats:
+    """Mean and population standard deviation of each feature, in one aggregation.
 
-    A feature whose values are all equal gets scale 1. One aggregation pass; when ``check``
-    is given, the same kind of pass fails the job on null or non-finite values there.
+    Only rows for which ``fit_on`` holds are fitted; a null or non-finite value in any row fails.
+    A feature whose values are all equal gets scale 1.
     """
     aggs = []
     for i, f in enumerate(features):
         x = inputs[f].cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+        fitted = x if fit_on is None else F.when(fit_on, x)
+        aggs += [F.avg(fitted).alias(f"m{i}"), F.stddev_pop(fitted).alias(f"s{i}"),
+                 F.min(fitted).alias(f"lo{i}"), F.max(fitted).alias(f"hi{i}"),
                  F.count_if(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))).alias(f"b{i}")]
-    r = encoded_train.agg(*aggs).first()
+    r = rows.agg(*aggs).first()
     bad = [f for i, f in enumerate(features) if r[f"b{i}"]]
     if bad:
         raise ValueError(f"null or non-finite values in features: {', '.join(bad)}")
-    means, scales = [], []
-    for i, f in enumerate(features):
-        if r[f"m{i}"] is None:
-            raise ValueError("no training rows to fit the scaler on")
-        means.append(float(r[f"m{i}"]))
-        scales.append(1.0 if r[f"lo{i}"] == r[f"hi{i}"] else float(r[f"s{i}"]))
-    return ScalingStats(list(features), means, scales)
+    if features and r["m0"] is None:
+        raise ValueError("no training rows to fit the scaler on")
+    n = range(len(features))
+    return ScalingStats(list(features), [float(r[f"m{i}"]) for i in n],
+                        [1.0 if r[f"lo{i}"] == r[f"hi{i}"] else float(r[f"s{i}"]) for i in n])
 
 
 def check_finite(df: DataFrame, columns: list[str]) -> None:
@@ -278,27 +256,58 @@ def split_quotas(strata: dict[str, int], val_share: float = S.VAL_SHARE) -> dict
     return base
 
 
+@dataclass
+class SplitCutoffs:
+    """The last training row of each stratum in the order of a seeded hash of the keys.
+
+    Rows are labelled by comparing them with it, so a split never moves them. Bounded by the strata.
+    """
+
+    last: list[tuple]  # stratum, hash, *key
+    schema: T.StructType
+    seed: int
+    key: tuple[str, ...]
+
+    @classmethod
+    def fit(cls, train: DataFrame, quotas: dict[str, int], stratum: str, seed: int, key: tuple[str, ...]) -> "SplitCutoffs":
+        """Count the hashes of each stratum by their leading bits, then rank only the keys in the
+        bucket where its quota is reached. ``train`` must hold each key once."""
+        bits = max(MIN_SPLIT_BITS, bucket_bits(max(quotas.values(), default=0)))
+        keys = train.select(category_text(stratum).alias("__stratum"), seeded_hash(seed, *key).alias("__h"), *key)
+        bucketed = keys.withColumn("__bucket", F.shiftright("__h", 64 - bits))
+        wanted = train.sparkSession.createDataFrame(list(quotas.items()), "__stratum string, __quota long")
+        ordered = Window.partitionBy("__stratum").orderBy("__bucket")
+        reached = (bucketed.groupBy("__stratum", "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+                   .withColumn("__before", F.sum("__n").over(ordered) - F.col("__n"))
+                   .join(F.broadcast(wanted), "__stratum")
+                   .where((F.col("__before") < F.col("__quota")) & (F.col("__quota") <= F.col("__before") + F.col("__n")))
+                   .select("__stratum", "__bucket", (F.col("__quota") - F.col("__before")).alias("__place")))
+        place = F.row_number().over(Window.partitionBy("__stratum").orderBy("__h", *key))
+        # One row for each stratum, and no more strata than quotas.
+        last = (bucketed.join(F.broadcast(reached), ["__stratum", "__bucket"]).withColumn("__row", place)
+                .where(F.col("__row") == F.col("__place")).select(*keys.columns))
+        return cls([tuple(r) for r in collect_bounded(last, what="strata")], keys.schema, seed, key)
+
+    def label(self, rows: DataFrame, stratum: str) -> DataFrame:
+        """Add ``split``: train up to the stratum's last training row, val after it."""
+        names = ["__last_stratum", "__h", *self.key]
+        last = rows.sparkSession.createDataFrame(self.last, self.schema).toDF(*names) \
+            .select("__last_stratum", F.struct(*names[1:]).alias("__last"))
+        own = F.struct(seeded_hash(self.seed, *self.key).alias("__h"), *self.key)
+        return (rows.join(F.broadcast(last), category_text(stratum) == F.col("__last_stratum"), "left")
+                .withColumn("split", F.when(own <= F.col("__last"), F.lit("train")).otherwise(F.lit("val")))
+                .drop("__last_stratum", "__last"))
+
+
 def stratified_split(train: DataFrame, stratum: str = S.STRATUM, seed: int = S.SPLIT_SEED,
                      val_share: float = S.VAL_SHARE, key=S.KEY) -> DataFrame:
     """Label each training row ``train`` or ``val`` with exact per-stratum quotas.
 
-    Within a stratum, rows are taken in the order of a seeded hash of their key.
+    Within a stratum, rows are taken in the order of a seeded hash of their key, which must be unique.
     """
-    stratum_col = "__stratum"
-    with_s = train.withColumn(stratum_col, category_text(stratum)) \
-        .withColumn("__h", seeded_hash(seed, *key))
     counts = {r[0]: r[1] for r in collect_bounded(
-        with_s.groupBy(stratum_col).count(), what="strata")}
-    quotas = split_quotas(counts, val_share)
-    quota_df = with_s.sparkSession.createDataFrame(
-        list(quotas.items()), f"{stratum_col} string, __quota long")
-    from flowguard.operators.ordering import bucket_bits
-    ranked = global_rank(with_s, [stratum_col], "__h", list(key),
-                         bits=bucket_bits(max(counts.values()) if counts else 0))
-    return (ranked.join(F.broadcast(quota_df), stratum_col)
-            .withColumn("split", F.when(F.col("rank") <= F.col("__quota"), F.lit("train"))
-                        .otherwise(F.lit("val")))
-            .drop("__quota", "__h", "rank", stratum_col))
+        train.groupBy(category_text(stratum).alias("stratum")).count(), what="strata")}
+    return SplitCutoffs.fit(train, split_quotas(counts, val_share), stratum, seed, tuple(key)).label(train, stratum)
 
 
 # ---------------------------------------------------------------------------------------
@@ -318,64 +327,33 @@ class FittedPreparation:
 
     vocabulary: Vocabulary
     statistics: ScalingStats
-    quotas: dict[str, int]
-    bits: int
-    seed: int
+    cutoffs: SplitCutoffs
 
 
 def fit_preparation(flows: DataFrame, seed: int = S.SPLIT_SEED) -> FittedPreparation:
-    """Fit vocabulary, scaling statistics and split quotas in two passes over distinct flows.
+    """Fit vocabulary, scaling statistics and the split on distinct flows.
 
-    Pass 1 counts (column, value) pairs on training rows: the vocabulary, and with the stratum
-    column also the strata sizes. Pass 2 is one wide aggregation: statistics over training
-    rows and the null / non-finite check over all rows.
+    The counts of the vocabulary are also the sizes of the strata. Statistics are those of training
+    rows; null and non-finite values fail in all rows.
     """
-    vocab = Vocabulary.collect(fit_vocabulary(train_rows(flows)))
-    inputs = feature_inputs()
-    encoded = flows.select(S.SOURCE, *[vocab.lookup(c).alias(c + "_code") for c in S.CATEGORICAL],
-                           *[F.col(f) for f in S.FEATURES if f not in S.CATEGORICAL])
-    is_train = F.col(S.SOURCE) == S.TRAIN_SRC
-    aggs = []
-    for i, f in enumerate(S.FEATURES):
-        x = inputs[f].cast("double")
-        xt = F.when(is_train, x)
-        aggs += [F.avg(xt).alias(f"m{i}"), F.stddev_pop(xt).alias(f"s{i}"),
-                 F.min(xt).alias(f"lo{i}"), F.max(xt).alias(f"hi{i}"),
-                 F.count_if(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))).alias(f"b{i}")]
-    r = encoded.agg(*aggs).first()
-    bad = [f for i, f in enumerate(S.FEATURES) if r[f"b{i}"]]
-    if bad:
-        raise ValueError(f"null or non-finite values in features: {', '.join(bad)}")
-    if r["m0"] is None:
-        raise ValueError("no training rows to fit on")
-    stats = ScalingStats(list(S.FEATURES), [float(r[f"m{i}"]) for i in range(len(S.FEATURES))],
-                         [1.0 if r[f"lo{i}"] == r[f"hi{i}"] else float(r[f"s{i}"])
-                          for i in range(len(S.FEATURES))])
-    strata = vocab.counts.get(S.STRATUM, {})
-    quotas = split_quotas(strata)
-    from flowguard.operators.ordering import bucket_bits
-    return FittedPreparation(vocab, stats, quotas, bucket_bits(max(strata.values()) if strata else 0), seed)
+    train = train_rows(flows)
+    vocab = Vocabulary.collect(fit_vocabulary(train))
+    encoded = flows.select(S.SOURCE, *vocab.lookups(S.CATEGORICAL), *[F.col(f) for f in S.FEATURES if f not in S.CATEGORICAL])
+    stats = fit_scaler(encoded, feature_inputs(), fit_on=F.col(S.SOURCE) == S.TRAIN_SRC)
+    quotas = split_quotas(vocab.counts.get(S.STRATUM, {}))
+    return FittedPreparation(vocab, stats, SplitCutoffs.fit(train, quotas, S.STRATUM, seed, S.KEY))
 
 
 def apply_preparation(flows: DataFrame, fitted: FittedPreparation) -> DataFrame:
-    """Prepared rows (src, id, split, label, attack_cat, features) as one lazy plan."""
-    spark = flows.sparkSession
+    """Prepared rows (src, id, split, label, attack_cat, features): a projection of the flows."""
     encoded = flows.select(*S.KEY, S.LABEL, S.STRATUM,
                            *fitted.vocabulary.lookups(S.CATEGORICAL),
                            *[F.col(f) for f in S.FEATURES if f not in S.CATEGORICAL])
     standardized = encoded.select(*S.KEY, S.LABEL, S.STRATUM,
                                   fitted.statistics.standardized(feature_inputs()).alias("features"))
-    train = standardized.where(F.col(S.SOURCE) == S.TRAIN_SRC) \
-        .withColumn("__stratum", category_text(S.STRATUM)) \
-        .withColumn("__h", seeded_hash(fitted.seed, *S.KEY))
-    quota_df = F.broadcast(spark.createDataFrame(list(fitted.quotas.items()), "__stratum string, __quota long"))
-    ranked = global_rank(train, ["__stratum"], "__h", list(S.KEY), bits=fitted.bits)
-    train_split = (ranked.join(quota_df, "__stratum")
-                   .withColumn("split", F.when(F.col("rank") <= F.col("__quota"), F.lit("train"))
-                               .otherwise(F.lit("val"))))
-    cols = [*S.KEY, "split", S.LABEL, S.STRATUM, "features"]
-    test = standardized.where(F.col(S.SOURCE) != S.TRAIN_SRC).withColumn("split", F.lit("test"))
-    return train_split.select(*cols).unionByName(test.select(*cols))
+    split = F.when(F.col(S.SOURCE) == S.TRAIN_SRC, F.col("split")).otherwise(F.lit("test"))
+    return fitted.cutoffs.label(standardized, S.STRATUM).select(
+        *S.KEY, split.alias("split"), S.LABEL, S.STRATUM, "features")
 
 
 _FIT_CACHE: dict = {}
@@ -403,19 +381,6 @@ def prepare_flows(flows: DataFrame, seed: int = S.SPLIT_SEED, stamp: tuple | Non
                     fitted.statistics.to_frame(spark))
 
 
-def write_prepared(p: Prepared, out_dir: str) -> Prepared:
-    """Write the prepared table, vocabulary and statistics; a rerun replaces all three."""
-    spark = p.prepared.sparkSession
-    base = out_dir.rstrip("/")
-    p.prepared.write.mode("overwrite").partitionBy("split").parquet(f"{base}/prepared")
-    p.vocabulary.coalesce(1).write.mode("overwrite").parquet(f"{base}/vocabulary")
-    p.statistics.coalesce(1).write.mode("overwrite").parquet(f"{base}/statistics")
-    prepared = spark.read.parquet(f"{base}/prepared").select(
-        *S.KEY, "split", S.LABEL, S.STRATUM, "features")
-    return Prepared(prepared, spark.read.parquet(f"{base}/vocabulary"),
-                    spark.read.parquet(f"{base}/statistics"))
-
-
 def select_features(prepared: DataFrame, features=S.FEATURES) -> DataFrame:
     """Label and the prepared features as separate double columns; drops the stratum."""
     return prepared.select(*S.KEY, "split", S.LABEL,

@@ -12,44 +12,57 @@ from pyspark.sql import functions as F
 from flowguard import schema as S
 from flowguard.operators import prepare as P
 from flowguard.sources import catalog as C
-from flowguard.session import file_stamp, output_dir, write_table
-from flowguard.sources.flows import distinct_flows, read_flows
+from flowguard.session import file_stamp, output_dir, path_exists, write_table
+from flowguard.sources.flows import distinct_flows, read_flows, scan_flow_files
 
 
 _CATALOG_CACHE: dict = {}
+# Part of the key of written tables: raise it when the rules that make them change.
+RULES_VERSION = 2
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    """True once a table write to ``path`` has committed (its success marker exists)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def materialized(spark: SparkSession, name: str, stamp: tuple, build, partition_by: list[str]) -> DataFrame:
+def materialized(spark: SparkSession, name: str, stamp: tuple, build, partition_by: list[str] | None = None) -> DataFrame:
     """The table ``build()`` written once per input version under the shared folder.
 
     ``stamp`` identifies the input files (path, size, modification time), so a table written
     for the same input by an earlier job or process is read instead of recomputed. Reading a
     written table also cuts the lineage every later job would otherwise repeat.
     """
-    tag = hashlib.sha1(repr(stamp).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(repr((stamp, RULES_VERSION)).encode()).hexdigest()[:16]
     path = output_dir(spark, "materialized", name, tag)
-    if not _written(spark, path):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         write_table(build(), path, partition_by)
     return spark.read.parquet(path)
 
 
 @dataclass
 class Tables:
+    """The tables of a folder: flows as ``flow_records.parquet``, or as ``train.csv`` and ``test.csv``.
+
+    Saved models are read from ``models_folder``, if given.
+    """
+
     spark: SparkSession
     folder: str
+    models_folder: str | None = None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
+    def read_models(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{(self.models_folder or self.folder).rstrip('/')}/{name}.parquet")
+
     @cached_property
     def raw_flows(self) -> DataFrame:
-        return read_flows(self.spark, f"{self.folder.rstrip('/')}/flow_records.parquet")
+        if len(self.flow_paths) == 2:
+            return scan_flow_files(self.spark, *self.flow_paths)
+        return read_flows(self.spark, *self.flow_paths)
+
+    @cached_property
+    def flow_paths(self) -> list[str]:
+        base = self.folder.rstrip("/")
+        train = f"{base}/train.csv"
+        return [train, f"{base}/test.csv"] if path_exists(self.spark, train) else [f"{base}/flow_records.parquet"]
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -61,7 +74,7 @@ class Tables:
 
     @cached_property
     def flow_stamp(self) -> tuple:
-        return file_stamp(self.spark, f"{self.folder.rstrip('/')}/flow_records.parquet")
+        return tuple(file_stamp(self.spark, path) for path in self.flow_paths)
 
     @cached_property
     def prepared(self) -> P.Prepared:
@@ -80,19 +93,19 @@ class Tables:
 
     @cached_property
     def meta(self) -> DataFrame:
-        return self.read("model_meta")
+        return self.read_models("model_meta")
 
     @cached_property
     def weights(self) -> DataFrame:
-        return self.read("model_weights")
+        return self.read_models("model_weights")
 
     @cached_property
     def model_features(self) -> DataFrame:
-        return self.read("model_features")
+        return self.read_models("model_features")
 
     @cached_property
     def catalog_stamp(self) -> tuple:
-        return tuple(file_stamp(self.spark, f"{self.folder.rstrip('/')}/{n}.parquet")
+        return tuple(file_stamp(self.spark, f"{(self.models_folder or self.folder).rstrip('/')}/{n}.parquet")
                      for n in ("model_meta", "model_weights", "model_features"))
 
     @cached_property

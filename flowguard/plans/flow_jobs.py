@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from flowguard import schema as S
 from flowguard.operators import prepare as P
-from flowguard.plans.common import Tables
-from flowguard.session import output_dir, write_table
-from flowguard.sources.flows import redelivery_counts, scan_flow_table, write_distinct_flows
+from flowguard.plans.common import Tables, materialized
+from flowguard.session import output_dir
+from flowguard.sources.flows import redelivery_counts, write_distinct_flows
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The combined train and test flow table with the declared 46-column schema."""
-    return scan_flow_table(spark.read.parquet(f"{folder.rstrip('/')}/flow_records.parquet"))
+    return Tables(spark, folder).raw_flows
 
 
 def prepare_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared feature vectors with splits; also writes vocabulary and statistics."""
-    t = Tables(spark, folder)
-    return P.write_prepared(t.prepared, output_dir(spark, "prepare_flows")).prepared
+    ordinal_fit(spark, folder)
+    scaler_fit(spark, folder)
+    return Tables(spark, folder).prepared.prepared
 
 
 def flow_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +44,8 @@ def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordinal_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary of the categorical columns and the stratum; written to the shared folder."""
-    vocab = Tables(spark, folder).fitted.vocabulary.to_frame(spark)
-    return write_table(vocab.coalesce(1), output_dir(spark, "vocabulary"))
+    t = Tables(spark, folder)
+    return materialized(spark, "vocabulary", t.flow_stamp, lambda: t.fitted.vocabulary.to_frame(spark).coalesce(1))
 
 
 def ordinal_apply(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +56,8 @@ def ordinal_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and scale per feature; written to the shared folder."""
-    stats = Tables(spark, folder).fitted.statistics.to_frame(spark)
-    return write_table(stats.coalesce(1), output_dir(spark, "statistics"))
+    t = Tables(spark, folder)
+    return materialized(spark, "statistics", t.flow_stamp, lambda: t.fitted.statistics.to_frame(spark).coalesce(1))
 
 
 def scaler_apply(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,18 +37,15 @@ def config_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def _feature_orders(t: Tables) -> dict[int, list[int]]:
     """Table positions of each model's features; models naming an absent feature are reported."""
     idx = {f: i for i, f in enumerate(S.FEATURES)}
-    feats: dict[int, list] = {}
-    for r in collect_bounded(t.model_features.select("model_id", "pos", "feature"), what="model features"):
-        feats.setdefault(r["model_id"], []).append((r["pos"], r["feature"]))
     orders = {}
-    for mid, fs in sorted(feats.items()):
-        missing = [f for _, f in fs if f not in idx]
+    for mid, fs in sorted(C.features_by_model(t.model_features).items()):
+        missing = [f for _, f, _ in fs if f not in idx]
         if missing:
             log.error("model %s needs features absent from the data: %s", mid, missing)
             continue
-        if extra := sorted(set(idx) - {f for _, f in fs}):
+        if extra := sorted(set(idx) - {f for _, f, _ in fs}):
             log.warning("model %s drops features it was not trained on: %s", mid, extra)
-        orders[mid] = [idx[f] for _, f in sorted(fs)]
+        orders[mid] = [idx[f] for _, f, _ in fs]
     return orders
 
 
@@ -73,9 +70,11 @@ def detector_logits(spark: SparkSession, folder: str) -> DataFrame:
     return M.model_stage(t.split("test"), t.detector_models(), "detector_logits")
 
 
-def score_from_saved(spark: SparkSession, folder: str) -> DataFrame:
-    """Score test flows with every valid saved model and merge them into the prediction table; return them."""
-    t = Tables(spark, folder)
+def score_from_saved(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Score test flows with every valid saved model and merge them into the prediction table; return them.
+
+    ``models`` is a folder of saved models, such as one that a training job wrote; else those of ``folder``."""
+    t = Tables(spark, folder, models)
     for r in collect_bounded(t.catalog_check.where(~F.col("valid")), what="model catalog"):
         log.warning("rejecting model %s: %s", r["model_id"], r["reason"])
     C.warn_configs(C.rebuild_configs(t.meta.where(F.col("model_id").isin(t.valid_ids))))

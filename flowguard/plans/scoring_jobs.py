@@ -32,7 +32,7 @@ def flag_rows(spark: SparkSession, folder: str) -> DataFrame:
 def pair_clean_adv(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and perturbed copies side by side; orphans go to a quarantine table."""
     pairs, orphans = Sc.pair_scored(Tables(spark, folder).scored)
-    base = output_dir(spark, "scored_pairs")
+    base = run_dir(spark, "scored_pairs")
     n = Sc.write_pairs(pairs, orphans, base)
     if n:
         logging.getLogger("flowguard").warning("%d scored rows have no partner copy", n)
@@ -146,7 +146,7 @@ def suggest_margins(spark: SparkSession, folder: str) -> DataFrame:
 def epoch_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-epoch training summary; written as the training history table."""
     stats = H.epoch_stats(Tables(spark, folder).read("train_batches"))
-    return write_table(stats, output_dir(spark, "training_history"))
+    return write_table(stats, run_dir(spark, "training_history"))
 
 
 def validation_score(spark: SparkSession, folder: str) -> DataFrame:

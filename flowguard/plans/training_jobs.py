@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowguard import schema as S
+from flowguard.functions.columns import adv_score_mean
+from flowguard.functions.network import parameters
 from flowguard.operators import prepare as P
 from flowguard.operators import train as T
+from flowguard.operators.calibrate import best_from_scores, upsert_thresholds
 from flowguard.operators.history import epoch_stats
+from flowguard.operators.models import model_stage
 from flowguard.plans.common import Tables
-from flowguard.session import collect_bounded, output_dir
+from flowguard.session import collect_bounded, run_dir, write_table
+
+log = logging.getLogger("flowguard")
 
 HISTORY_SCHEMA = (
     "model_id bigint, epoch int, batches bigint, rows bigint, task_loss double, det_loss double, "
@@ -83,7 +92,31 @@ def fit_many(data: T.Batches, val_rows: DataFrame, starts: dict) -> tuple[dict,
     return best, history.select([part.split()[0] for part in HISTORY_SCHEMA.split(", ")])
 
 
-def _fit_family(spark: SparkSession, folder: str, family: str, changes: dict) -> DataFrame:
+def save_models(models: dict, catalog: Tables, val_rows: DataFrame, changes: dict, path: str) -> None:
+    """Write trained models as a folder that scoring jobs read like any other saved models.
+
+    Each keeps the features, mask and settings of the catalog entry it was trained for, with
+    ``changes`` to the settings. A detector's threshold is the best one on the validation rows.
+    """
+    spark, ids = val_rows.sparkSession, list(models)
+    meta = catalog.meta.where(F.col("model_id").isin(ids))
+    if detectors := {mid: m for mid, m in models.items() if m.network.has_detectors}:
+        copies = model_stage(val_rows, detectors, "copies", attack="train")
+        scores = copies.select("model_id", "is_adv", adv_score_mean("det_logits").alias("adv_score"))
+        meta = upsert_thresholds(meta, best_from_scores(scores, "model_id"))
+    kept = {name: value for name, value in changes.items() if name in S.CONFIG_KEYS}
+    configs = spark.createDataFrame([(mid, json.dumps(m.config | kept)) for mid, m in models.items()], "model_id long, config_json string")
+    meta = meta.drop("config_json").join(F.broadcast(configs), "model_id").select(*catalog.meta.columns)
+    tensors = [(mid, *key, p.size // p.shape[0], p.reshape(-1).tolist()) for mid, m in models.items() for key, p in parameters(m.network).items()]
+    weights = (spark.createDataFrame(tensors, "model_id long, head int, layer int, param string, width int, total array<double>")
+               .select("*", F.posexplode("total").alias("place", "value"))
+               .select("model_id", "head", "layer", "param", F.expr("int(place div width)").alias("r"), F.expr("place % width").alias("c"), "value"))
+    write_table(weights, f"{path}/model_weights.parquet")
+    write_table(catalog.model_features.where(F.col("model_id").isin(ids)), f"{path}/model_features.parquet")
+    write_table(meta, f"{path}/model_meta.parquet")
+
+
+def _fit_family(spark: SparkSession, folder: str, family: str, out: str | None, changes: dict) -> DataFrame:
     t = Tables(spark, folder)
     train, val = t.split("train"), t.split("val")
     starts = {}
@@ -95,25 +128,25 @@ def _fit_family(spark: SparkSession, folder: str, family: str, changes: dict) ->
     if not starts:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     best, history = fit_many(T.deal_batches(train), val, starts)
-    weights = [w for mid in sorted(best) for w in T.network_rows(best[mid])]
-    if weights:
-        spark.createDataFrame(weights, "model_id bigint, head int, layer int, param string, r int, c int, value double") \
-            .coalesce(1).write.mode("overwrite").parquet(output_dir(spark, f"fitted_{family}"))
+    out = out or run_dir(spark, f"fitted_{family}")
+    save_models(best, t, val, changes, out)
+    log.info("trained models are in %s", out)
     return history
 
 
-def fit_detector(spark: SparkSession, folder: str, **changes) -> DataFrame:
+def fit_detector(spark: SparkSession, folder: str, out: str | None = None, **changes) -> DataFrame:
     """Train every valid detector-family configuration (with or without repulsion).
 
+    The models are saved in ``out``, a new folder unless given, which ``score_from_saved`` can read.
     ``changes`` replace settings of the models, such as ``epochs``."""
-    return _fit_family(spark, folder, "detector", changes)
+    return _fit_family(spark, folder, "detector", out, changes)
 
 
-def fit_alignment(spark: SparkSession, folder: str, **changes) -> DataFrame:
+def fit_alignment(spark: SparkSession, folder: str, out: str | None = None, **changes) -> DataFrame:
     """Train every valid alignment-family configuration (attraction loss, task on both copies).
 
-    ``changes`` replace settings of the models, such as ``epochs``."""
-    return _fit_family(spark, folder, "alignment", changes)
+    ``out`` and ``changes`` are as for ``fit_detector``."""
+    return _fit_family(spark, folder, "alignment", out, changes)
 
 
 def select_margins(spark: SparkSession, folder: str, factors=(1.0, 2.0, 5.0), search_epochs: int = 3,

@@ -124,6 +124,11 @@ def upsert_table(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     return write_table(merged, f"{path}/version-{number:08d}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple:
     """(path, total size, latest modification time) of a file or folder; a cache key that
     changes whenever the data at ``path`` is rewritten."""

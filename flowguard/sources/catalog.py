@@ -2,7 +2,7 @@
 
 A saved model is three tables: ``model_meta`` (one row per model), ``model_weights`` (one row
 per parameter entry) and ``model_features`` (feature order and perturbation mask). Catalogs
-are bounded by model size, not data size; loading collects them only after a size check and
+are bounded by model size, not data size; loading collects one array for each tensor and
 broadcasts the result to executors.
 """
 
@@ -13,7 +13,7 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard import schema as S
@@ -22,9 +22,6 @@ from flowguard.session import collect_bounded
 
 log = logging.getLogger("flowguard")
 
-# Largest number of parameter entries loaded onto the driver for broadcast (~160 MB).
-MAX_WEIGHT_ROWS = 20_000_000
-
 
 def backbone_layout(family: str, n_features: int, hidden: int, last_width: int, n_classes: int = 2):
     """[(kind, in, out)] of the backbone and the tap layer indices.
@@ -66,13 +63,6 @@ def expected_tensors(family: str, n_features: int, hidden: int, det_hidden, last
     return out
 
 
-def read_catalog(spark: SparkSession, folder: str):
-    """(model_meta, model_weights, model_features) DataFrames from a folder of Parquet tables."""
-    base = folder.rstrip("/")
-    return tuple(spark.read.parquet(f"{base}/{t}.parquet")
-                 for t in ("model_meta", "model_weights", "model_features"))
-
-
 def check_catalog(meta: DataFrame, weights: DataFrame, features: DataFrame,
                   flow_columns: list[str]) -> DataFrame:
     """One row per model: valid, or the first failing reason among unknown_family,
@@ -211,34 +201,32 @@ def network_from_tensors(family: str, n_features: int, hidden: int, det_hidden,
     return Network(family, _build(layout, tensors, 0), taps, heads)
 
 
+def features_by_model(features: DataFrame) -> dict[int, list]:
+    """(pos, feature, mask) of every model, in order."""
+    entries = features.groupBy("model_id").agg(F.array_sort(F.collect_list(F.struct("pos", "feature", "mask"))).alias("entries"))
+    return {r["model_id"]: [tuple(e) for e in r["entries"]] for r in collect_bounded(entries, what="model catalog")}
+
+
 def load_models(meta: DataFrame, weights: DataFrame, features: DataFrame,
                 model_ids: list[int]) -> dict[int, SavedModel]:
-    """Collect the given (validated) models onto the driver after a size check."""
+    """Load the given (validated) models onto the driver, one array for each tensor."""
     if not model_ids:
         return {}
-    w = weights.where(F.col("model_id").isin(model_ids))
-    rows = collect_bounded(w, limit=MAX_WEIGHT_ROWS, what="model weights")
+    entries = F.array_sort(F.collect_list(F.struct("r", "c", "value")))
+    rows = (weights.where(F.col("model_id").isin(model_ids)).groupBy("model_id", "head", "layer", "param")
+            .agg((F.max("r") + 1).alias("height"), entries.alias("e"))
+            .select("model_id", "head", "layer", "param", "height", F.col("e.value").alias("values")))
     tensors: dict[int, dict] = {}
-    for r in rows:
-        key = (r["head"], r["layer"], r["param"])
-        tensors.setdefault(r["model_id"], {}).setdefault(key, {})[(r["r"], r["c"])] = r["value"]
-    feats: dict[int, list] = {}
-    for r in collect_bounded(features.where(F.col("model_id").isin(model_ids)), what="model features"):
-        feats.setdefault(r["model_id"], []).append((r["pos"], r["feature"], r["mask"]))
+    for r in rows.toLocalIterator():
+        array = np.array(r["values"], dtype=float).reshape(r["height"], -1)
+        tensors.setdefault(r["model_id"], {})[r["head"], r["layer"], r["param"]] = array
+    feats = features_by_model(features.where(F.col("model_id").isin(model_ids)))
     out = {}
     for m in collect_bounded(meta.where(F.col("model_id").isin(model_ids)), what="model catalog"):
         mid = m["model_id"]
-        order = sorted(feats[mid])
-        arrays = {}
-        for key, entries in tensors[mid].items():
-            nr = max(r for r, _ in entries) + 1
-            nc = max(c for _, c in entries) + 1
-            a = np.zeros((nr, nc))
-            for (r, c), v in entries.items():
-                a[r, c] = v
-            arrays[key] = a
+        order = feats[mid]
         net = network_from_tensors(m["family"], len(order), m["hidden"], m["detector_hidden"],
-                                   m["last_width"], arrays)
+                                   m["last_width"], tensors[mid])
         try:
             config = json.loads(m["config_json"] or "{}")
         except ValueError:

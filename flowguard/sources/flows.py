@@ -15,6 +15,11 @@ def _strict_cast(column: str, dtype: T.DataType, actual: T.DataType) -> F.Column
     if actual == dtype:
         return c.alias(column)
     cast = c.cast(dtype)
+    if isinstance(actual, T.StringType):
+        # Refused under any session setting, not only in ANSI mode.
+        cast = c.try_cast(dtype)
+        bad = c.isNotNull() & cast.isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit(f"{column}: unreadable value: "), c))).otherwise(cast).alias(column)
     if isinstance(dtype, (T.LongType, T.IntegerType)) and isinstance(
         actual, (T.DoubleType, T.FloatType, T.DecimalType)
     ):
@@ -28,7 +33,7 @@ def _strict_cast(column: str, dtype: T.DataType, actual: T.DataType) -> F.Column
 def enforce_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Select the declared columns by exact, case-sensitive name and cast them strictly.
 
-    A missing column fails; under ANSI mode an unreadable value fails the job.
+    A missing column fails, and so does a value that cannot be read as its declared type.
     """
     actual = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in declared.fields if f.name not in actual]
@@ -37,20 +42,15 @@ def enforce_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
     return df.select(*[_strict_cast(f.name, f.dataType, actual[f.name]) for f in declared.fields])
 
 
-def scan_flow_files(spark: SparkSession, train_path: str, test_path: str,
-                    fmt: str = "csv") -> DataFrame:
-    """Read the train and test flow files with the declared schema into one tagged table.
+def scan_flow_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Read the train and test CSV files into one tagged table with the declared schema.
 
-    CSV files are read with a header, matched by column name (case-sensitive) and parsed in
-    FAILFAST mode, so an unreadable value fails the job instead of becoming null.
+    Columns are matched by the exact names in the header, in any order; other columns are left out.
+    An empty field is null, and an unreadable one fails the job.
     """
     parts = []
     for path, src in ((train_path, S.TRAIN_SRC), (test_path, S.TEST_SRC)):
-        if fmt == "csv":
-            raw = (spark.read.option("header", True).option("mode", "FAILFAST")
-                   .option("enforceSchema", False).schema(S.FLOW_FILE_SCHEMA).csv(path))
-        else:
-            raw = spark.read.format(fmt).load(path)
+        raw = spark.read.option("header", True).csv(path)
         parts.append(enforce_schema(raw, S.FLOW_FILE_SCHEMA).withColumn(S.SOURCE, F.lit(src)))
     return parts[0].unionByName(parts[1])
 

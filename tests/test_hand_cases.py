@@ -35,7 +35,7 @@ def test_vocabulary_and_codes(spark):
     assert got == {"-": 0, "nan": 1, "tcp": 2, "udp": 3}
     test = spark.createDataFrame([("test", 1, "tcp"), ("test", 2, "irc"), ("test", 3, None)],
                                  "src string, id long, proto string")
-    codes = P.encode_categories(test, vocab, ["proto"]).orderBy("id").select("proto_code").collect()
+    codes = test.select("id", *P.Vocabulary.collect(vocab).lookups(["proto"])).orderBy("id").select("proto_code").collect()
     assert [r[0] for r in codes] == [2, -1, 1]
 
 
