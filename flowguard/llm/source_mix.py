@@ -1,16 +1,20 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-The rows of each source are cut into blocks, and time into slots of one block. The k-th block of a
-source with weight w may start at slot k/w, rounded down, and must be done by (k+1)/w, rounded up. In
-each slot, the released block with the earliest deadline goes next. Every prefix of the mix then has
-each source within one block of its target.
-
-Weights are fractions of a period, so the order repeats and is worked out for one period; a block's
-slot follows from its number by arithmetic. When a source runs out, the others share its weight.
+The rows of each source are cut into blocks, and time into slots of one block. In an ideal mix all
+sources flow at once, each at its weight, and when one runs out the others share its weight. A block may
+start in the slot in which it starts to flow there, and must be done by the end of the slot in which it
+has flowed. In each slot, the released block with the earliest deadline goes next. Every prefix of the
+mix then has each source within one block of its target, however long the mix is.
+
+Sources with equal numbers of rows and equal weights have the same releases and deadlines. They are
+scheduled as one class, so the schedule needs the sizes that occur, not a list of all sources.
 """
 
 import heapq
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,53 +25,54 @@ BLOCK_ROWS = 64
 MOST_SOURCES = 256
 #: Without targets, weights follow the sources' row counts to this power, which lifts small sources.
 TEMPER = 0.7
+#: Sources or blocks up to which their table is sent to every task instead of shuffling the rows.
+BROADCAST_ROWS = 1_000_000
+_ROUNDING = 1e-6
+
 
+def windows(sources, blocks, weights):
+    """(release, deadline, first item, items) of the k-th blocks of each class, by release.
 
-def whole_weights(weights: dict, period: int) -> dict:
-    """Slots of each source in a period, one at least, nearest to the weights."""
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    while (short := period - sum(slots.values())) != 0:
-        step = 1 if short > 0 else -1
-        movable = [s for s in slots if slots[s] + step >= 1]
-        slots[max(movable, key=lambda s: (step * (exact[s] - slots[s]), str(s)))] += step
-    return slots
-
-
-def schedule(slots: dict, period: int) -> dict:
-    """Slot of every block of one period, by source: earliest deadline first among those released."""
-    waiting = sorted((k * period // a, -(-(k + 1) * period // a), str(s), k, s) for s, a in slots.items() for k in range(a))
-    placed, ready, i = {s: [0] * a for s, a in slots.items()}, [], 0
-    for slot in range(period):
-        while i < len(waiting) and waiting[i][0] <= slot:
-            heapq.heappush(ready, waiting[i][1:])
-            i += 1
-        deadline, _, k, source = heapq.heappop(ready)
-        assert slot < deadline, "the weights fill the period exactly, so no deadline is missed"
-        placed[source][k] = slot
-    return placed
-
-
-def plan_mix(blocks: dict, weights: dict) -> list[tuple]:
-    """(source, first block, end block, blocks in a period, period, first slot, slots) for each phase.
-
-    A phase ends when the first of its sources has no block left.
+    A class has so many ``sources`` of so many ``blocks`` and such a weight each. Its items are numbered
+    after those of the classes before it, the first blocks of all its sources first.
     """
-    left, done, start, plan = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left:
-        period = max(1000, 16 * len(left))
-        slots = whole_weights({s: weights[s] for s in left}, period)
-        placed = schedule(slots, period)
-        length = min((left[s] - 1) // a * period + placed[s][(left[s] - 1) % a] + 1 for s, a in slots.items())
-        for s, a in slots.items():
-            used = length // period * a + sum(slot < length % period for slot in placed[s])
-            plan.append((s, done[s], done[s] + used, a, period, start, placed[s]))
-            done[s] += used
-            left[s] -= used
-        left = {s: n for s, n in left.items() if n}
-        start += length
-    return plan
+    ends = blocks / weights
+    order = np.argsort(ends)
+    flowing = np.append(np.cumsum((sources * weights)[order][::-1])[::-1][1:], 0)
+    times = np.append(0, np.cumsum((sources * blocks)[order]) + ends[order] * flowing)
+    ends = np.append(0, ends[order])
+    owner = np.repeat(np.arange(len(blocks)), blocks)
+    k = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    release = np.floor(np.interp(k / weights[owner], ends, times) + _ROUNDING).astype(np.int64)
+    deadline = np.ceil(np.interp((k + 1) / weights[owner], ends, times) - _ROUNDING).astype(np.int64)
+    items = sources[owner]
+    first = np.cumsum(items) - items
+    order = np.lexsort((deadline, release))
+    for at in range(0, len(order), 1 << 16):
+        part = order[at : at + (1 << 16)]
+        yield from zip(release[part].tolist(), deadline[part].tolist(), first[part].tolist(), items[part].tolist())
+
+
+def schedule(sources, blocks, weights) -> pa.Table:
+    """Runs of items that go in consecutive slots: (item, slot, length). Classes and items as in ``windows``."""
+    waiting = windows(*map(np.asarray, (sources, blocks, weights)))
+    runs, ready, slot, coming = (array("q"), array("q"), array("q")), [], 0, next(waiting, None)
+    while ready or coming:
+        while coming and (coming[0] <= slot or not ready):
+            heapq.heappush(ready, coming[1:])
+            coming = next(waiting, None)
+        deadline, item, left = heapq.heappop(ready)
+        length = min(left, coming[0] - slot) if coming else left
+        for column, value in zip(runs, (item, slot, length)):
+            column.append(value)
+        slot += length
+        if length < left:
+            heapq.heappush(ready, (deadline, item + length, left - length))
+    return pa.table([pa.array(np.array(column, np.int64)) for column in runs], ["item", "slot", "length"])
+
+
+def _sent(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
 def mix_sources(rows: DataFrame, source: str = "source", key: str = "doc_id", weights: dict | None = None,
@@ -79,29 +84,37 @@ def mix_sources(rows: DataFrame, source: str = "source", key: str = "doc_id", we
     Repeated rows all stay; a source's last block may have fewer rows.
     """
     spark = rows.sparkSession
-    number = free_name(rows, "source_number")
-    counts = dict(map(tuple, rows.groupBy(source).count().limit(MOST_SOURCES + 1).collect()))
-    if len(counts) > MOST_SOURCES:
-        raise ValueError(f"{source} has more than {MOST_SOURCES} values; group them into sources first")
-    weights = weights or {s: n**TEMPER for s, n in counts.items()}
-    if any(weights.get(s, 0) <= 0 for s in counts):
-        raise ValueError("every source needs a positive weight")
-    firsts, total = {}, 0
-    for s in sorted(counts, key=lambda s: (s is not None, s)):
-        firsts[s], total = total, total + counts[s]
-    phases = plan_mix({s: -(-n // block_rows) for s, n in counts.items()}, weights)
-    names = [free_name(rows, c) for c in ("of", "first_row", "first", "end", "share", "period", "start", "slots")]
-    kind = rows.schema[source].dataType.simpleString()
-    kinds = [kind, *["long"] * 6, "array<long>"]
-    # At most MOST_SOURCES phases of as many sources, each with its slots of one period.
-    plan = spark.createDataFrame([(s, firsts[s], *rest) for s, *rest in phases], ", ".join(map(" ".join, zip(names, kinds))))
-    of, first_row, first, end, share, period, start, slots = map(F.col, names)
-    block = F.floor((F.col(number) - first_row) / block_rows)
+    number, of, first_row, n_rows, weight, place, step, item, slot = (
+        free_name(rows, c) for c in ("source_number", "of", "first_row", "n_rows", "weight", "place", "step", "item", "slot"))
     numbered = number_rows(rows, [source, F.xxhash64(key)], number)
-    placed = numbered.join(F.broadcast(plan), numbered[source].eqNullSafe(of) & (block >= first) & (block < end))
-    turn = block - first
-    slot = start + F.floor(turn / share) * period + F.get(slots, (turn % share).cast("int"))
-    return placed.select(*rows.columns, slot.alias(into))
+    found = numbered.groupBy(F.col(source).alias(of)).agg(F.min(number).alias(first_row), F.count("*").alias(n_rows))
+    if weights:
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], f"given {rows.schema[source].dataType.simpleString()}, {weight} double")
+        found = found.join(given, F.col(of).eqNullSafe(F.col("given")), "left").drop("given")
+    else:
+        found = found.withColumn(weight, F.pow(n_rows, F.lit(TEMPER)))
+    found = number_rows(found, [n_rows, weight, of], place)
+    classes = found.groupBy(n_rows, weight).agg(F.count("*"), F.min(place)).orderBy(F.min(place)).collect()
+    if any(w is None or not w > 0 for _, w, _, _ in classes):
+        raise ValueError("every source needs a positive weight")
+    sizes, shares, members, firsts = np.array(classes, float).reshape(-1, 4).T
+    members, blocks = members.astype(np.int64), -(-sizes.astype(np.int64) // block_rows)
+    if members.sum() > MOST_SOURCES:
+        raise ValueError(f"{source} has more than {MOST_SOURCES} values; group them into sources first")
+    # A source's first item is its place in its class after the items of the classes before.
+    shifts = np.cumsum(members * blocks) - members * blocks - firsts.astype(np.int64)
+    steps = spark.createDataFrame(list(zip(sizes.astype(int).tolist(), shares.tolist(), members.tolist(), shifts.tolist())),
+                                  "size long, share double, members long, shift long")
+    placed = found.join(F.broadcast(steps), (F.col(n_rows) == F.col("size")) & (F.col(weight) == F.col("share"))) \
+        .select(of, first_row, (F.col(place) + F.col("shift")).alias(item), F.col("members").alias(step))
+    runs = spark.createDataFrame(schedule(members, blocks, shares))
+    slots = runs.select("item", "slot", F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("k")) \
+        .select((F.col("item") + F.col("k")).alias(place), (F.col("slot") + F.col("k")).alias(slot))
+    block = F.floor((F.col(number) - F.col(first_row)) / block_rows)
+    return numbered.join(_sent(placed, members.sum()), F.col(source).eqNullSafe(F.col(of))) \
+        .withColumn(item, F.col(item) + block * F.col(step)) \
+        .join(_sent(slots, (members * blocks).sum()), F.col(item) == F.col(place)) \
+        .select(*rows.columns, F.col(slot).alias(into))
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

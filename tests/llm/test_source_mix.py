@@ -1,30 +1,43 @@
 from collections import Counter, defaultdict
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowguard.llm.source_mix import in_mixed_order, mix_report, mix_sources, plan_mix, schedule, whole_weights
+from flowguard.llm.source_mix import in_mixed_order, mix_report, mix_sources, schedule
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(1, 1000), min_size=1, max_size=12))
-def test_every_prefix_is_within_one_block(weights):
-    period = 300
-    slots = whole_weights(dict(enumerate(weights)), period)
-    order = sorted((slot, s) for s, placed in schedule(slots, period).items() for slot in placed)
-    assert [slot for slot, _ in order] == list(range(period))
-    seen = Counter()
-    for slot, source in order:
-        seen[source] += 1
-        assert all(abs(seen[s] - (slot + 1) * a / period) < 1 for s, a in slots.items())
+def order_of(sources, blocks, weights):
+    """The source of every slot; sources are numbered class by class."""
+    items = [(c, r) for c, (m, n) in enumerate(zip(sources, blocks)) for _ in range(n) for r in range(m)]
+    runs = schedule(sources, blocks, weights).to_pylist()
+    placed = {run["slot"] + k: items[run["item"] + k] for run in runs for k in range(run["length"])}
+    assert sorted(placed) == list(range(len(items))) and Counter(placed.values()) == Counter(items)
+    return [placed[slot] for slot in range(len(items))]
 
 
-def test_phases_place_every_block_once():
-    blocks = {"a": 5000, "b": 17, "c": 1, "d": 900}
-    slots = []
-    for _, first, end, share, period, start, placed in plan_mix(blocks, {"a": 1, "b": 1, "c": 5, "d": 2}):
-        slots += [start + k // share * period + placed[k % share] for k in range(end - first)]
-    assert sorted(slots) == list(range(sum(blocks.values())))
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(1, 60), st.integers(1, 1000)), min_size=1, max_size=12))
+def test_every_prefix_is_within_one_block(classes):
+    size = {(c, r): n for c, (m, n, _) in enumerate(classes) for r in range(m)}
+    target, seen = dict.fromkeys(size, 0.0), Counter()
+    for source in order_of(*zip(*classes)):
+        seen[source] += 1
+        time = 1.0
+        while time > 1e-9 and (open_ := [s for s in size if target[s] < size[s] - 1e-9]):
+            total = sum(classes[c][2] for c, _ in open_)
+            step = min(time, *((size[s] - target[s]) * total / classes[s[0]][2] for s in open_))
+            for s in open_:
+                target[s] += step * classes[s[0]][2] / total
+            time -= step
+        assert all(abs(seen[s] - target[s]) < 1 + 1e-5 for s in size)
+
+
+def test_long_mixes_stay_on_target():
+    weights = np.array([1 / 3] + [2 / 57] * 18 + [2 / 57 - 1e-5, 1e-5])
+    order = np.array([c for c, _ in order_of([1] * 21, np.ceil(weights * 200_000).astype(int), weights)])[:199_000]
+    for source, weight in enumerate(weights / weights.sum()):
+        assert np.abs(np.cumsum(order == source) - weight * np.arange(1, len(order) + 1)).max() < 1.001
 
 
 def test_all_rows_are_mixed(spark, data_dir):
