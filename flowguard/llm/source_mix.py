@@ -22,7 +22,6 @@ from flowguard.llm.mapping import free_name
 from flowguard.llm.ordering import number_rows
 
 BLOCK_ROWS = 64
-MOST_SOURCES = 256
 #: Without targets, weights follow the sources' row counts to this power, which lifts small sources.
 TEMPER = 0.7
 #: Sources or blocks up to which their table is sent to every task instead of shuffling the rows.
@@ -99,8 +98,6 @@ def mix_sources(rows: DataFrame, source: str = "source", key: str = "doc_id", we
         raise ValueError("every source needs a positive weight")
     sizes, shares, members, firsts = np.array(classes, float).reshape(-1, 4).T
     members, blocks = members.astype(np.int64), -(-sizes.astype(np.int64) // block_rows)
-    if members.sum() > MOST_SOURCES:
-        raise ValueError(f"{source} has more than {MOST_SOURCES} values; group them into sources first")
     # A source's first item is its place in its class after the items of the classes before.
     shifts = np.cumsum(members * blocks) - members * blocks - firsts.astype(np.int64)
     steps = spark.createDataFrame(list(zip(sizes.astype(int).tolist(), shares.tolist(), members.tolist(), shifts.tolist())),

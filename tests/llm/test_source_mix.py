@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flowguard.llm import source_mix
 from flowguard.llm.source_mix import in_mixed_order, mix_report, mix_sources, schedule
 
 
@@ -61,3 +63,13 @@ def test_odd_rows_and_weights(spark):
     ordered = in_mixed_order(frame).collect()
     assert Counter(map(tuple, ordered)) == Counter(rows)
     assert mix_sources(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 10])
+def test_thousands_of_sources(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(source_mix, "BROADCAST_ROWS", broadcast_rows)
+    rows = [(i, f"site{i % 3000}") for i in range(7000)] + [(i, "large") for i in range(7000, 12000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), block_rows=4).collect()
+    assert Counter((r.doc_id, r.source) for r in mixed) == Counter(rows)
+    slots = {(r.mix_slot, r.source) for r in mixed}
+    assert sorted(slot for slot, _ in slots) == list(range(3000 + 1250))
