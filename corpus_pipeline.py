@@ -37,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text."""
-    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Add the SentencePiece ids of each text, and its slot in the mix: files are not read back in order."""
+    return encode_pieces(in_mixed_order(docs, into="mix_slot"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 STAGES = [

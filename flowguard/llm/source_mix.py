@@ -120,8 +120,13 @@ def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(documents)
 
 
-def in_mixed_order(documents: DataFrame, source: str = "source", key: str = "doc_id") -> DataFrame:
-    """All documents, sorted into the mix: files written from it hold consecutive parts, each on target."""
-    slot = free_name(documents, "mix_slot")
+def in_mixed_order(documents: DataFrame, source: str = "source", key: str = "doc_id", into: str | None = None) -> DataFrame:
+    """All documents, sorted into the mix: files written from it hold consecutive parts, each on target.
+
+    Spark may read those files in another order. ``into`` names a column to keep the slots in, by which
+    the mix can be sorted again.
+    """
+    slot = into or free_name(documents, "mix_slot")
     mixed = mix_sources(documents, source, key, into=slot)
-    return mixed.repartitionByRange(slot, F.xxhash64(key)).sortWithinPartitions(slot, F.xxhash64(key)).select(*documents.columns)
+    kept = [*documents.columns, slot] if into else documents.columns
+    return mixed.repartitionByRange(slot, F.xxhash64(key)).sortWithinPartitions(slot, F.xxhash64(key)).select(*kept)
