@@ -1,20 +1,22 @@
 """Language-model scores from a hierarchical Pitman-Yor model, sampled by Gibbs over the corpus.
 
-Every word is drawn in the restaurant of its context, the word before it, hashed into one of CONTEXTS.
+Every word is drawn in the restaurant of its context, the word before it; each has one of its own.
 A context's tables are customers of the restaurant that all contexts share, whose own base is uniform
 over the words of the training texts and one for all others. How a restaurant seats the customers of a
 word is told by the number of tables; a sweep draws it anew for every word and context given the rest.
 The predictive probabilities of several sweeps are averaged.
 
 Texts are turned into blocks that list their distinct words once, each with its contexts. The pairs go
-to buckets of words, where a word's tables in all contexts meet, so one sweep is one pass over the
-buckets; they share nothing but the tables of each context. Last, probabilities go back to the blocks.
+to buckets of words, where a word's tables in all contexts meet. Before each sweep, the tables of every
+context are added up over the buckets, in homes of contexts, and sent back to the buckets that have it.
+Last, what makes up the probabilities goes back to the blocks.
 """
 
 import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,12 @@ from flowguard.llm import spans
 from flowguard.llm.ordering import remove_run
 from flowguard.session import run_dir, write_table
 
-CONTEXTS = 256
 #: Discount and strength of the shared restaurant, and of those of the contexts.
 SHARED, CONTEXT = (0.5, 10.0), (0.8, 50.0)
 WARM_SWEEPS, KEPT_SWEEPS = 2, 3
 PAIRS_PER_BUCKET = 500_000
 _END = np.uint64(0x5851F42D4C957F2D)
-_U8, _U1, _I8, _I4, _F4 = "<u8", "u1", "<i8", "<i4", "<f4"
+_U8, _I8, _I4, _F4 = "<u8", "<i8", "<i4", "<f4"
 
 
 def _packed(values, kind: str) -> bytes:
@@ -108,20 +109,18 @@ def _block_rows(batch, key, text):
         # Every text ends in a token of its own, which is also the context of the first word.
         words = np.insert(spans.span_hashes(data, starts, ends), bounds[1:], _END)
         token_ends = bounds[1:] + np.arange(1, len(bounds))
-        before = np.append(_END, words[:-1])
-        contexts = spans.mix(before) % np.uint64(CONTEXTS)
-        pairs = words + spans.mix(contexts + np.uint64(1))
-        _, first, inverse = spans.distinct(pairs)
-        order = np.argsort(words[first], kind="stable")
+        _, first, inverse = spans.distinct(words)
+        order = np.argsort(words[first])
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
+        vocabulary, word = words[first][order], place[inverse]
+        before = np.append(np.searchsorted(vocabulary, _END), word[:-1])
+        pairs, tokens = np.unique(word * len(vocabulary) + before, return_inverse=True)
         trained = np.repeat(~held[rows], np.diff(np.append(0, token_ends)))
-        counts = np.bincount(place[inverse][trained], minlength=len(order))
-        first = first[order]
-        begins = _firsts(words[first])
+        counts = np.bincount(tokens[trained], minlength=len(pairs))
         yield {"block": uuid.uuid4().hex, "ids": batch[key][rows.start : rows.stop].to_pylist(), "held": held[rows].tolist(), "ends": token_ends.tolist(),
-               "tokens": _packed(place[inverse], _I4), "words": _packed(words[first][begins], _U8), "runs": _packed(np.diff(np.append(begins, len(first))), _I4),
-               "contexts": _packed(contexts[first], _U1), "counts": _packed(counts, _I4), "n_pairs": len(first)}
+               "tokens": _packed(tokens, _I4), "words": _packed(vocabulary, _U8), "runs": _packed(np.bincount(pairs // len(vocabulary)), _I4),
+               "contexts": _packed(pairs % len(vocabulary), _I4), "counts": _packed(counts, _I4), "n_pairs": len(pairs)}
 
 
 def _blocks(documents, key, text):
@@ -139,59 +138,65 @@ def _blocks(documents, key, text):
     return rows.mapInArrow(built, schema)
 
 
-def _requests(blocks, bits, columns):
-    """The words of each block with their contexts, cut into the buckets of the words.
+def _parts(hashes, bits):
+    """(number, start, end) of each stretch of sorted hashes that share their first bits."""
+    numbers = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+    edges = np.append(_firsts(numbers), len(hashes)).astype(np.int64)
+    return [(int(numbers[a]), a, b) for a, b in zip(edges[:-1], edges[1:])]
+
+
+def _requests(blocks, bits, counts=False):
+    """The words of each block with their contexts, and counts if wanted, cut into the buckets of the words."""
+    binary = ["words", "runs", "contexts", *["counts"] * counts]
+    batch_schema = pa.schema([("bucket", pa.int64()), ("block", pa.string()), *((name, pa.binary()) for name in binary)])
 
-    ``columns`` names what is sent for each pair, with its kind.
-    """
     def cut(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 words, runs = _unpacked(row["words"], _U8), _unpacked(row["runs"], _I4)
-                buckets = (words >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(words), np.int64)
-                edges = np.append(_firsts(buckets), len(words))
-                pair_edges = np.append(0, np.cumsum(runs))[edges]
-                values = {name: _unpacked(row[name], kind) for name, kind in columns.items()}
-                parts = [{"bucket": int(buckets[a]), "block": row["block"], "words": _packed(words[a:b], _U8), "runs": _packed(runs[a:b], _I4)}
-                         | {name: _packed(values[name][c:d], kind) for name, kind in columns.items()}
-                         for a, b, c, d in zip(edges[:-1], edges[1:], pair_edges[:-1], pair_edges[1:])]
+                begins = np.append(0, np.cumsum(runs))
+                values = {"contexts": (words[_unpacked(row["contexts"], _I4)], _U8)}
+                if counts:
+                    values["counts"] = _unpacked(row["counts"], _I4), _I4
+                parts = [{"bucket": bucket, "block": row["block"], "words": _packed(words[a:b], _U8), "runs": _packed(runs[a:b], _I4)}
+                         | {name: _packed(array[begins[a] : begins[b]], kind) for name, (array, kind) in values.items()}
+                         for bucket, a, b in _parts(words, bits)]
                 yield pa.RecordBatch.from_pylist(parts, schema=batch_schema)
 
-    binary = ["words", "runs", *columns]
-    batch_schema = pa.schema([("bucket", pa.int64()), ("block", pa.string()), *((name, pa.binary()) for name in binary)])
     return blocks.select("block", *binary).mapInArrow(cut, "bucket long, block string, " + ", ".join(f"{name} binary" for name in binary))
 
 
-STATE = "bucket long, words binary, runs binary, contexts binary, counts binary, tables binary, shared binary, context_tables binary, sums array<double>"
+STATE = "bucket long, words binary, runs binary, heads binary, contexts binary, counts binary, tables binary, shared binary, sums array<double>"
 
 
-def _state_row(bucket, vocabulary, word, contexts, counts, tables, shared):
-    """A bucket's seating, and what others need of it: each context's tables and counts, and totals.
+def _state_row(bucket, vocabulary, word, heads, contexts, counts, tables, shared):
+    """A bucket's seating, and its totals.
 
-    Every pair names its word by the place in the vocabulary, in ascending order.
+    Every pair names its word by the place in the vocabulary, in ascending order, and its context by
+    the place in the sorted ``heads``.
     """
-    by_context = np.bincount(contexts, tables[:, -1], CONTEXTS), np.bincount(contexts, counts, CONTEXTS)
     sums = [counts.sum(), len(shared), tables[:, -1].sum(), shared[:, -1].sum()]
-    return pa.RecordBatch.from_pydict({
+    return pa.Table.from_pydict({
         "bucket": [bucket], "words": [_packed(vocabulary, _U8)], "runs": [_packed(np.bincount(word, minlength=len(vocabulary)), _I4)],
-        "contexts": [_packed(contexts, _U1)], "counts": [_packed(counts, _I8)], "tables": [_packed(tables, _I8)], "shared": [_packed(shared, _I8)],
-        "context_tables": [np.array(by_context).tobytes()], "sums": [[float(x) for x in sums]]})
+        "heads": [_packed(heads, _U8)], "contexts": [_packed(contexts, _I4)], "counts": [_packed(counts, _I8)],
+        "tables": [_packed(tables, _I8)], "shared": [_packed(shared, _I8)], "sums": [[float(x) for x in sums]]})
 
 
 def _seated(requests):
     """The first state of every bucket: its trained pairs, each at one table."""
     def seat(table):
         words = np.repeat(_joined(table["words"], _U8), _joined(table["runs"], _I4))
-        contexts, counts = _joined(table["contexts"], _U1), _joined(table["counts"], _I4)
-        _, first, inverse = spans.distinct(words + spans.mix(contexts.astype(np.uint64) + np.uint64(1)))
+        contexts, counts = _joined(table["contexts"], _U8), _joined(table["counts"], _I4)
+        words, contexts, counts = words[counts > 0], contexts[counts > 0], counts[counts > 0]
+        _, first, inverse = spans.distinct(words + spans.mix(contexts + np.uint64(1)))
         totals = np.bincount(inverse, counts, len(first)).astype(np.int64)
-        first, totals = first[totals > 0], totals[totals > 0]
         order = np.argsort(words[first], kind="stable")
         words, contexts, totals = words[first][order], contexts[first][order], totals[order]
         begins = _firsts(words)
         word = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(words))))
+        heads, contexts = np.unique(contexts, return_inverse=True)
         ones = lambda n: np.ones((n, 1), np.int64)
-        return pa.Table.from_batches([_state_row(table["bucket"][0].as_py(), words[begins], word, contexts, totals, ones(len(words)), ones(len(begins)))])
+        return _state_row(table["bucket"][0].as_py(), words[begins], word, heads, contexts, totals, ones(len(words)), ones(len(begins)))
 
     return requests.groupBy("bucket").applyInArrow(seat, STATE)
 
@@ -201,24 +206,47 @@ def _read_state(row):
     word = np.repeat(np.arange(len(runs)), runs)
     tables = _unpacked(row["tables"], _I8).reshape(len(word), -1) if len(word) else np.zeros((0, 1), np.int64)
     shared = _unpacked(row["shared"], _I8).reshape(len(runs), -1) if len(runs) else np.zeros((0, 1), np.int64)
-    return vocabulary, word, _unpacked(row["contexts"], _U1), _unpacked(row["counts"], _I8), tables, shared
+    return vocabulary, word, _unpacked(row["heads"], _U8), _unpacked(row["contexts"], _I4), _unpacked(row["counts"], _I8), tables, shared
 
 
-def _totals(state):
-    """Tables and customers of every context, and of all: a few numbers for each context."""
-    def added(batches):
-        total, sums = np.zeros(2 * CONTEXTS), np.zeros(4)
+def _by_home(state, bits):
+    """Customers and tables of each context in each bucket, cut into the homes of the contexts."""
+    schema = pa.schema([("home", pa.int64()), ("bucket", pa.int64()), *((name, pa.binary()) for name in ("heads", "counts", "tables"))])
+
+    def cut(batches):
         for batch in batches:
-            for context, own in zip(batch["context_tables"].to_pylist(), batch["sums"].to_pylist()):
-                total += np.frombuffer(context)
-                sums += own
-        yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(total) + 4)), "value": np.append(total, sums)})
+            for row in batch.to_pylist():
+                _, _, heads, contexts, counts, tables, _ = _read_state(row)
+                customers = np.bincount(contexts, counts, len(heads))
+                seatings = np.column_stack([np.bincount(contexts, seating, len(heads)) for seating in tables.T])
+                parts = [{"home": home, "bucket": row["bucket"], "heads": _packed(heads[a:b], _U8), "counts": _packed(customers[a:b], _I8),
+                          "tables": _packed(seatings[a:b], _I8)} for home, a, b in _parts(heads, bits)]
+                yield pa.RecordBatch.from_pylist(parts, schema=schema)
 
-    rows = state.select("context_tables", "sums").mapInArrow(added, "place long, value double").groupBy("place").sum("value").collect()
-    values = np.zeros(2 * CONTEXTS + 4)
-    for place, value in rows:
-        values[place] = value
-    return values[:CONTEXTS], values[CONTEXTS : 2 * CONTEXTS], values[2 * CONTEXTS :]
+    return state.mapInArrow(cut, "home long, bucket long, heads binary, counts binary, tables binary")
+
+
+def _added(table, seatings):
+    """The contexts of a home in order, with their customers and their tables in each seating."""
+    heads, inverse = np.unique(_joined(table["heads"], _U8), return_inverse=True)
+    tables = _joined(table["tables"], _I8).reshape(-1, seatings)
+    return heads, np.bincount(inverse, _joined(table["counts"], _I8), len(heads)), \
+        np.column_stack([np.bincount(inverse, seating, len(heads)) for seating in tables.T])
+
+
+def _context_tables(state, bits, seatings):
+    """For each bucket, the tables that its contexts have in all buckets, in the order of its contexts."""
+    def reply(table):
+        heads, _, tables = _added(table, seatings)
+        totals = [_packed(tables[np.searchsorted(heads, _unpacked(own, _U8)), -1], _I8) for own in table["heads"].to_pylist()]
+        return pa.table({"bucket": table["bucket"], "home": table["home"], "totals": pa.array(totals, pa.binary())})
+
+    return _by_home(state, bits).groupBy("home").applyInArrow(reply, "bucket long, home long, totals binary")
+
+
+def _totals(state):
+    """Customers, distinct words, tables and shared tables of all buckets."""
+    return [value or 0.0 for value in state.select([F.sum(F.get("sums", F.lit(i))) for i in range(4)]).first()]
 
 
 def _shared_chance(customers, tables, sums):
@@ -228,79 +256,111 @@ def _shared_chance(customers, tables, sums):
     return (customers - discount * tables + (strength + discount * all_tables) / (vocabulary + 1)) / (strength + all_customers)
 
 
-def _sweep(state, totals, seed, keep):
+def _sweep(state, context_tables, sums, seed, keep):
     """Draw all tables anew; keep the last seating beside the new one if it is to be averaged."""
-    context_tables, _, sums = totals
-
-    def swept(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                vocabulary, word, contexts, counts, tables, shared = _read_state(row)
-                draw = np.random.default_rng([seed, row["bucket"]])
-                customers = np.bincount(word, tables[:, -1], len(vocabulary))
-                chance = _shared_chance(customers, shared[:, -1], sums)
-                now = resample_tables(draw, tables[:, -1].astype(float), counts, context_tables[contexts] - tables[:, -1], chance[word], CONTEXT)
-                customers = np.bincount(word, now, len(vocabulary))
-                base = np.full(len(vocabulary), 1 / (sums[1] + 1))
-                start = np.minimum(shared[:, -1], customers).astype(float)
-                seats = resample_tables(draw, start, customers, sums[3] - start, base, SHARED)
-                before = slice(None) if keep else slice(0, 0)
-                yield _state_row(row["bucket"], vocabulary, word, contexts, counts, np.column_stack([tables[:, before], now.astype(np.int64)]),
-                                 np.column_stack([shared[:, before], seats.astype(np.int64)]))
-
-    return state.mapInArrow(swept, STATE)
-
-
-def _replies(requests, state, totals):
-    """The averaged chance of each requested pair, and the training count of each requested word."""
-    discount, strength = CONTEXT
-    schema = pa.schema([("block", pa.string()), ("bucket", pa.int64()), ("chances", pa.binary()), ("known", pa.binary())])
-
-    def found(ranked, values):
-        """Where each value is in a sorted array, and whether it is there."""
-        if not len(ranked):
-            return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-        at = np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)
-        return at, ranked[at] == values
-
-    def looked_up(places, there, values):
-        return np.where(there, values[places], 0) if len(values) else np.zeros(len(places))
+    def swept(known, totals):
+        row = known.to_pylist()[0]
+        vocabulary, word, heads, contexts, counts, tables, shared = _read_state(row)
+        seated = _joined(totals.combine_chunks().sort_by("home")["totals"], _I8)
+        draw = np.random.default_rng([seed, row["bucket"]])
+        customers = np.bincount(word, tables[:, -1], len(vocabulary))
+        chance = _shared_chance(customers, shared[:, -1], sums)
+        now = resample_tables(draw, tables[:, -1].astype(float), counts, seated[contexts] - tables[:, -1], chance[word], CONTEXT)
+        customers = np.bincount(word, now, len(vocabulary))
+        base = np.full(len(vocabulary), 1 / (sums[1] + 1))
+        start = np.minimum(shared[:, -1], customers).astype(float)
+        seats = resample_tables(draw, start, customers, sums[3] - start, base, SHARED)
+        before = slice(None) if keep else slice(0, 0)
+        return _state_row(row["bucket"], vocabulary, word, heads, contexts, counts, np.column_stack([tables[:, before], now.astype(np.int64)]),
+                          np.column_stack([shared[:, before], seats.astype(np.int64)]))
+
+    return state.groupBy("bucket").cogroup(context_tables.groupBy("bucket")).applyInArrow(swept, STATE)
+
+
+def _found(ranked, values):
+    """Where each value is in a sorted array, and whether it is there."""
+    if not len(ranked):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)
+    return at, ranked[at] == values
+
+
+def _looked_up(places, there, values):
+    return np.where(there, values[places], 0) if len(values) else np.zeros(len(places))
+
+
+def _word_replies(requests, state, totals):
+    """For each requested pair, its customers less the discount of its tables, averaged over the seatings;
+    for each requested word, its chance in the shared restaurant in each seating and its training count."""
+    discount = CONTEXT[0]
+    schema = pa.schema([("block", pa.string()), ("place", pa.int64()), ("own", pa.binary()), ("chances", pa.binary()), ("known", pa.binary())])
 
     def answer(asked, known):
         if not asked.num_rows:
             return schema.empty_table()
-        vocabulary, word, contexts, counts, tables, shared = _read_state(known.to_pylist()[0])
+        vocabulary, word, heads, contexts, counts, tables, shared = _read_state(known.to_pylist()[0])
         trained = np.bincount(word, counts, len(vocabulary)).astype(np.int64)
         customers = [np.bincount(word, seating, len(vocabulary)) for seating in tables.T]
-        keys = word * CONTEXTS + contexts
+        keys = word * len(heads) + contexts
         order = np.argsort(keys)
-        ranked = keys[order]
+        ranked, own = keys[order], (counts - discount * tables.mean(axis=1))[order]
+        out = []
+        for row in asked.to_pylist():
+            runs = _unpacked(row["runs"], _I4)
+            at, met = _found(vocabulary, _unpacked(row["words"], _U8))
+            head, led = _found(heads, _unpacked(row["contexts"], _U8))
+            place, seen = _found(ranked, np.repeat(at, runs) * len(heads) + head)
+            seen &= np.repeat(met, runs) & led
+            chances = [_shared_chance(_looked_up(at, met, customers[s]), _looked_up(at, met, shared[:, s]), sums) if len(vocabulary)
+                       else _shared_chance(np.zeros(len(at)), np.zeros(len(at)), sums) for s, sums in enumerate(totals)]
+            out.append({"block": row["block"], "place": row["bucket"], "own": _packed(_looked_up(place, seen, own), _F4),
+                        "chances": _packed(np.column_stack(chances), _F4), "known": _packed(_looked_up(at, met, trained), _I8)})
+        return pa.Table.from_pylist(out, schema=schema)
+
+    return requests.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInArrow(answer, "block string, place long, own binary, chances binary, known binary")
+
+
+def _context_replies(blocks, state, bits, seatings):
+    """For each word of a block, the customers and tables of the restaurant it is the context of."""
+    asked_schema = pa.schema([("home", pa.int64()), ("block", pa.string()), ("heads", pa.binary())])
+    schema = pa.schema([("block", pa.string()), ("place", pa.int64()), ("customers", pa.binary()), ("tables", pa.binary())])
+
+    def cut(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = _unpacked(row["words"], _U8)
+                yield pa.RecordBatch.from_pylist([{"home": home, "block": row["block"], "heads": _packed(words[a:b], _U8)} for home, a, b in _parts(words, bits)],
+                                                 schema=asked_schema)
+
+    def answer(asked, known):
+        heads, customers, tables = _added(known, seatings)
         out = []
         for row in asked.to_pylist():
-            runs, u = _unpacked(row["runs"], _I4), _unpacked(row["contexts"], _U1)
-            at, met = found(vocabulary, _unpacked(row["words"], _U8))
-            place, seen = found(ranked, np.repeat(at, runs) * CONTEXTS + u)
-            seen &= np.repeat(met, runs)
-            chance = np.zeros(len(u))
-            for s, (context_tables, context_counts, sums) in enumerate(totals):
-                shared_part = _shared_chance(looked_up(at, met, customers[s]), looked_up(at, met, shared[:, s]), sums)
-                own = looked_up(place, seen, (counts - discount * tables[:, s])[order])
-                chance += (own + (strength + discount * context_tables[u]) * np.repeat(shared_part, runs)) / (strength + context_counts[u])
-            out.append({"block": row["block"], "bucket": row["bucket"], "chances": _packed(chance / len(totals), _F4),
-                        "known": _packed(looked_up(at, met, trained), _I8)})
+            at, met = _found(heads, _unpacked(row["heads"], _U8))
+            seated = np.column_stack([_looked_up(at, met, seating) for seating in tables.T])
+            out.append({"block": row["block"], "place": row["home"], "customers": _packed(_looked_up(at, met, customers), _I8), "tables": _packed(seated, _I8)})
         return pa.Table.from_pylist(out, schema=schema)
 
-    return requests.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInArrow(answer, "block string, bucket long, chances binary, known binary")
+    asked = blocks.select("block", "words").mapInArrow(cut, "home long, block string, heads binary")
+    return asked.groupBy("home").cogroup(_by_home(state, bits).groupBy("home")).applyInArrow(answer, "block string, place long, customers binary, tables binary")
 
 
 def _scores(blocks, replies, kind, totals):
-    trained, vocabulary = totals[0], totals[1]
+    trained, vocabulary = totals[-1][:2]
+    discount, strength = CONTEXT
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def score(block, answers):
-        row, answers = block.to_pylist()[0], answers.combine_chunks().sort_by("bucket")
+        row, answers = block.to_pylist()[0], answers.combine_chunks().sort_by("place")
+        of_words, of_contexts = answers.filter(pc.is_valid(answers["own"])), answers.filter(pc.is_valid(answers["customers"]))
         tokens, bounds = _unpacked(row["tokens"], _I4), np.append(0, row["ends"]).astype(np.int64)
-        known, chance = np.repeat(_joined(answers["known"], _I8), _unpacked(row["runs"], _I4)), _joined(answers["chances"], _F4).astype(float)
+        runs, contexts = _unpacked(row["runs"], _I4), _unpacked(row["contexts"], _I4)
+        known, chance = np.repeat(_joined(of_words["known"], _I8), runs), _joined(of_words["own"], _F4).astype(float)
+        chances = _joined(of_words["chances"], _F4).reshape(len(runs), -1)
+        tables = _joined(of_contexts["tables"], _I8).reshape(len(runs), -1)
+        for s in range(len(totals)):
+            chance += (strength + discount * tables[contexts, s]) * np.repeat(chances[:, s], runs) / len(totals)
+        chance /= strength + _joined(of_contexts["customers"], _I8)[contexts]
         plain = np.log10((known + 0.1) / (trained + 0.1 * (vocabulary + 1)))
         summed = lambda values: np.add.reduceat(values[tokens], bounds[:-1])
         return pa.table({"doc_id": block["ids"].combine_chunks().flatten(), "held_out": row["held"], "n_tokens": np.diff(bounds), "n_known": summed((known > 0).astype(np.int64)),
@@ -321,17 +381,21 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     blocks = write_table(_blocks(documents, key, text), run_dir(spark, "blocks"))
     pairs = blocks.agg(F.sum("n_pairs")).first()[0] or 0
     bits = max(0, int(pairs // PAIRS_PER_BUCKET)).bit_length()
+    # A home hears of each context from many buckets.
+    home_bits = max(0, bits - 2)
     folder = run_dir(spark, "seating")
-    state = write_table(_seated(_requests(blocks, bits, {"contexts": _U1, "counts": _I4})), folder)
+    state = write_table(_seated(_requests(blocks, bits, counts=True)), folder)
     totals = [_totals(state)]
     for sweep in range(WARM_SWEEPS + KEPT_SWEEPS):
         keep = sweep > WARM_SWEEPS
         last, folder = folder, run_dir(spark, "seating")
-        state = write_table(_sweep(state, totals[-1], seed + sweep, keep), folder)
+        seatings = max(1, sweep - WARM_SWEEPS)
+        state = write_table(_sweep(state, _context_tables(state, home_bits, seatings), totals[-1], seed + sweep, keep), folder)
         totals = [*(totals if keep else []), _totals(state)]
         remove_run(spark, last)
-    replies = _replies(_requests(blocks, bits, {"contexts": _U1}), state, totals)
-    return _scores(blocks.select("block", "ids", "held", "ends", "tokens", "runs"), replies, documents.schema[key].dataType.simpleString(), totals[-1][2])
+    replies = _word_replies(_requests(blocks, bits), state, totals) \
+        .unionByName(_context_replies(blocks, state, home_bits, len(totals)), allowMissingColumns=True)
+    return _scores(blocks.select("block", "ids", "held", "ends", "tokens", "runs", "contexts"), replies, documents.schema[key].dataType.simpleString(), totals)
 
 
 def score_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,3 +61,10 @@ def test_odd_rows(spark):
     frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, held_out int")
     check(score_texts(frame).collect(), rows)
     assert score_texts(frame.limit(0)).count() == 0
+
+
+def test_every_context_has_its_own_restaurant(spark):
+    # Each word has one follower, which it predicts however many other words there are.
+    rows = [(i, f"k{i} v{i} " * 30) for i in range(2000)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("not held_out").collect()
+    assert sum(r.score for r in found) / sum(r.n_tokens for r in found) > -0.6
