@@ -41,7 +41,8 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----"),
+    # Headers of encrypted keys have single hyphens; five begin another line of BEGIN or END.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----", version=2),
     Rule("hosting_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}", "gh[pousr]_"),
     Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", "xox[abprs]-"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", "eyJ"),

@@ -59,3 +59,13 @@ def test_report_and_mask(spark, data_dir, tmp_path):
     assert masked[:4] == TEXTS[:4] and masked[4] == "é <assign>' x SECRET:short <assign>é"
     assert masked[7] == "🙂 <assign>\"" and masked[8] == "<assign> passwd=1234567"
     assert mask_secrets(frame.limit(0), str(tmp_path / "empty")).count() == 0
+
+
+def test_encrypted_keys_are_masked(spark, tmp_path):
+    # Keys made up for the test.
+    key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
+    begin = "-----BEGIN PRIVATE KEY-----"
+    texts = [f"a {key} b {key}", f"{begin} opens a key. {key}", begin + " well-known" * 50_000]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in mask_secrets(frame, str(tmp_path / "ledger")).orderBy("doc_id").collect()]
+    assert masked == ["a <private_key> b <private_key>", f"{begin} opens a key. <private_key>", texts[2]]
