@@ -39,9 +39,12 @@ def text_runs(column, run_bytes: int = RUN_BYTES):
         first = last
 
 
-def words(data, offsets):
-    """Starts and ends of the words of each text, and where each text's words begin in them."""
-    solid = ~IS_GAP[data]
+def words(data, offsets, is_gap=IS_GAP):
+    """Starts and ends of the words of each text, and where each text's words begin in them.
+
+    ``is_gap`` tells for each byte whether it separates words.
+    """
+    solid = ~is_gap[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     inner = solid[1:] & solid[:-1] & ~cut[1:-1]
