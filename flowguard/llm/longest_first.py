@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowguard.functions.shipping import ship_package
 from flowguard.llm.ordering import number_rows
 from flowguard.session import run_dir, write_table
 
@@ -100,6 +101,7 @@ def search_longest_first(vectors: DataFrame, queries: DataFrame, k: int) -> Data
     ties go to the smaller id. Vectors of unequal sizes are compared as if the shorter ended in zeros.
     """
     spark = vectors.sparkSession
+    ship_package(spark)
     width = max(1, vectors.agg(F.max(F.size("v"))).first()[0] or 0, queries.agg(F.max(F.size("v"))).first()[0] or 0)
     turn = rotation(vectors, width)
     by_length = number_rows(vectors, [-F.col("length"), "id"], "place").withColumn("chunk", F.floor(F.col("place") / CHUNK_ROWS))

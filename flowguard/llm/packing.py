@@ -16,12 +16,26 @@ U8, I8, I4, F4 = "<u8", "<i8", "<i4", "<f4"
 
 
 def packed(values, kind: str) -> bytes:
-    """An array as compressed bytes; most arrays here hold small numbers."""
-    return zstandard.ZstdCompressor(level=1).compress(np.asarray(values).astype(kind).tobytes())
+    """An array as compressed bytes: the first byte of all values, then the second, and so on.
+
+    Most arrays here hold small numbers, whose upper bytes then take next to no room.
+    """
+    planes = np.ascontiguousarray(np.asarray(values).astype(kind)).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def packed_rising(values: np.ndarray) -> bytes:
+    """An ascending array of unsigned 64-bit integers, by the steps between them."""
+    return packed(np.diff(np.asarray(values, np.uint64), prepend=np.uint64(0)), U8)
+
+
+def unpacked_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, U8), dtype=np.uint64)
 
 
 def joined(column, kind: str) -> np.ndarray:
@@ -44,7 +58,7 @@ def parts(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
 def corpus_totals(asked: DataFrame) -> DataFrame:
     """For each block's keys, their counts in all blocks: ``block, bucket, totals``.
 
-    ``asked`` has ``block``, its distinct ``keys`` in ascending order (packed U8), their ``counts``
+    ``asked`` has ``block``, its distinct ``keys`` (packed, rising), their ``counts``
     (packed I4) and their number ``n_keys``. Joined by ascending bucket, a block's totals (packed I8)
     are in the order of its keys.
     """
@@ -54,12 +68,12 @@ def corpus_totals(asked: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                keys, counts = unpacked(row["keys"], U8), unpacked(row["counts"], I4)
-                yield pa.RecordBatch.from_pylist([{"bucket": bucket, "block": row["block"], "keys": packed(keys[a:b], U8), "counts": packed(counts[a:b], I4)}
+                keys, counts = unpacked_rising(row["keys"]), unpacked(row["counts"], I4)
+                yield pa.RecordBatch.from_pylist([{"bucket": bucket, "block": row["block"], "keys": packed_rising(keys[a:b]), "counts": packed(counts[a:b], I4)}
                                                   for bucket, a, b in parts(keys, bits)], schema=cell)
 
     def add_up(table):
-        keys = [unpacked(k, U8) for k in table["keys"].to_pylist()]
+        keys = [unpacked_rising(k) for k in table["keys"].to_pylist()]
         _, inverse = np.unique(np.concatenate([np.zeros(0, U8), *keys]), return_inverse=True)
         totals = np.bincount(inverse, joined(table["counts"], I4)).astype(np.int64)[inverse] if len(inverse) else inverse
         ends = np.cumsum([0, *map(len, keys)])

@@ -100,7 +100,7 @@ def _blocks(documents, key, text, length):
             for rows, data, offsets in spans.text_runs(batch["text"]):
                 keys, counts = Parse(data, offsets, length).phrase_keys()
                 row = {"block": uuid.uuid4().hex, "ids": batch["id"][rows.start : rows.stop].to_pylist(), "ends": offsets[1:].tolist(),
-                       "text": zstandard.ZstdCompressor(level=3).compress(data.tobytes()), "keys": packing.packed(keys, packing.U8),
+                       "text": zstandard.ZstdCompressor(level=3).compress(data.tobytes()), "keys": packing.packed_rising(keys),
                        "counts": packing.packed(counts, packing.I4), "n_keys": len(keys)}
                 yield pa.RecordBatch.from_pylist([row], schema=arrow)
 
@@ -136,7 +136,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     def ask(block, replies):
         _, _, parse = _read(block, length)
         keys, counts = np.unique(parse.string_hashes(parse.open_starts(_totals(replies))), return_counts=True)
-        return pa.table({"block": block["block"], "keys": [packing.packed(keys, packing.U8)],
+        return pa.table({"block": block["block"], "keys": [packing.packed_rising(keys)],
                          "counts": [packing.packed(counts, packing.I4)], "n_keys": [len(keys)]})
 
     asked = write_table(texts.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(ask, asked_schema), run_dir(spark, "strings"))

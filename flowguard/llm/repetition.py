@@ -134,4 +134,5 @@ def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     measured = measure_repetition(documents, keep=["doc_id"])
     failed, kept = verdict()
-    return measured.select("doc_id", "repetition.*", failed.alias("base_failed"), kept.alias("kept"))
+    shares = ["repetition.window_shares", "repetition.line_share"]
+    return measured.select("doc_id", *[f"repetition.{c}" for c in COUNTS], failed.alias("base_failed"), kept.alias("kept"), *shares)

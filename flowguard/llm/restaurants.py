@@ -6,10 +6,10 @@ over the words of the training texts and one for all others. How a restaurant se
 word is told by the number of tables; a sweep draws it anew for every word and context given the rest.
 The predictive probabilities of several sweeps are averaged.
 
-Texts are turned into blocks that list their distinct words once, each with its contexts. The pairs go
-to buckets of words, where a word's tables in all contexts meet. Before each sweep, the tables of every
-context are added up over the buckets, in homes of contexts, and sent back to the buckets that have it.
-Last, what makes up the probabilities goes back to the blocks.
+Texts are turned into blocks of words. Pairs of a word and its context are dealt to buckets by both, so
+that a common word is spread over all of them. A pair that occurs once always has one table: only the
+others are seated again in each sweep. What a word has in total, as a word and as a context, is kept in
+homes of words, where the buckets' sums for it meet and from where the buckets hear of it.
 """
 
 import uuid
@@ -17,39 +17,25 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flowguard.functions.shipping import ship_package
 from flowguard.llm import spans
 from flowguard.llm.ordering import remove_run
+from flowguard.llm.packing import F4, I4, I8, firsts, packed, packed_rising, parts, unpacked, unpacked_rising
 from flowguard.session import run_dir, write_table
 
 #: Discount and strength of the shared restaurant, and of those of the contexts.
 SHARED, CONTEXT = (0.5, 10.0), (0.8, 50.0)
 WARM_SWEEPS, KEPT_SWEEPS = 2, 3
-PAIRS_PER_BUCKET = 500_000
+FEW_CUSTOMERS = 5
+PAIRS_PER_BUCKET, WORDS_PER_HOME = 1_000_000, 500_000
 _END = np.uint64(0x5851F42D4C957F2D)
-_U8, _I8, _I4, _F4 = "<u8", "<i8", "<i4", "<f4"
-
-
-def _packed(values, kind: str) -> bytes:
-    """An array as compressed bytes; most arrays here hold small numbers."""
-    return zstandard.ZstdCompressor(level=1).compress(np.asarray(values).astype(kind).tobytes())
-
-
-def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
-
-
-def _joined(column, kind: str) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(_unpacked(data, kind) for data in column.to_pylist())])
-
-
-def _firsts(ranked: np.ndarray) -> np.ndarray:
-    """Where each distinct value of a sorted array begins."""
-    return np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(ranked) else np.zeros(0, np.int64)
+#: What a home holds of each word: its customers and those of its restaurant as a context, the pairs among
+#: each that occur once, and its tables in the shared restaurant; then three columns for each kept sweep.
+_KNOWN, _CUSTOMERS, _ONCE, _ONCE_AFTER, _SHARED, _FIXED = range(6)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -80,14 +66,31 @@ def draw_tables(draw, customers, strength, discount):
     return tables
 
 
+def _drawn_exactly(draw, customers, others, base, restaurant):
+    """Tables of words with so few ``customers`` that the chances of all numbers can be listed."""
+    discount, strength = restaurant
+    ways = [1.0]  # of seating the customers at one table, at two and so on
+    for n in range(1, customers):
+        ways = [stay * (n - discount * (t + 1)) + more for t, (stay, more) in enumerate(zip([*ways, 0.0], [0.0, *ways]))]
+    chances = np.empty((customers, len(base)))
+    chances[0] = ways[0]
+    for t in range(1, customers):
+        chances[t] = chances[t - 1] * (ways[t] / ways[t - 1]) * (strength + discount * (others + t)) * base
+    chances = np.cumsum(chances, axis=0)
+    return 1.0 + (draw.random(len(base)) * chances[-1] > chances[:-1]).sum(0)
+
+
 def resample_tables(draw, tables, customers, others, base, restaurant):
     """One Gibbs step: new numbers of tables, given the restaurant's other tables and the base chance.
 
-    A draw from a plain restaurant of matching strength is accepted by the ratio of the posterior to
-    it, which depends on the numbers of tables alone.
+    With many customers, a draw from a plain restaurant of matching strength is accepted by the ratio of
+    the posterior to it, which depends on the numbers of tables alone.
     """
     discount, strength = restaurant
-    new, many = tables.copy(), np.flatnonzero(customers > 1)
+    new, many = tables.copy(), np.flatnonzero(customers > FEW_CUSTOMERS)
+    for few in range(2, FEW_CUSTOMERS + 1):
+        at = np.flatnonzero(customers == few)
+        new[at] = _drawn_exactly(draw, few, others[at], base[at], restaurant)
     c, h, old = customers[many].astype(float), base[many], tables[many]
     rest = strength + discount * others[many]
     a = np.maximum(rest * h, 1e-3)
@@ -101,268 +104,325 @@ def resample_tables(draw, tables, customers, others, base, restaurant):
     return new
 
 
-def _block_rows(batch, key, text):
+def _block_rows(batch):
     held = batch["held_out"].to_numpy(zero_copy_only=False)
-    for rows, data, offsets in spans.text_runs(batch[text]):
+    for rows, data, offsets in spans.text_runs(batch["text"]):
         data = spans.LOWER[data]
         starts, ends, bounds = spans.words(data, offsets)
         # Every text ends in a token of its own, which is also the context of the first word.
         words = np.insert(spans.span_hashes(data, starts, ends), bounds[1:], _END)
-        token_ends = bounds[1:] + np.arange(1, len(bounds))
-        _, first, inverse = spans.distinct(words)
-        order = np.argsort(words[first])
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        vocabulary, word = words[first][order], place[inverse]
-        before = np.append(np.searchsorted(vocabulary, _END), word[:-1])
-        pairs, tokens = np.unique(word * len(vocabulary) + before, return_inverse=True)
-        trained = np.repeat(~held[rows], np.diff(np.append(0, token_ends)))
-        counts = np.bincount(tokens[trained], minlength=len(pairs))
-        yield {"block": uuid.uuid4().hex, "ids": batch[key][rows.start : rows.stop].to_pylist(), "held": held[rows].tolist(), "ends": token_ends.tolist(),
-               "tokens": _packed(tokens, _I4), "words": _packed(vocabulary, _U8), "runs": _packed(np.bincount(pairs // len(vocabulary)), _I4),
-               "contexts": _packed(pairs % len(vocabulary), _I4), "counts": _packed(counts, _I4), "n_pairs": len(pairs)}
+        vocabulary, tokens, counts = np.unique(words, return_inverse=True, return_counts=True)
+        ranks = np.empty(len(counts), np.int64)
+        ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+        yield {"block": uuid.uuid4().hex, "ids": batch["id"][rows.start : rows.stop].to_pylist(), "held": held[rows].tolist(),
+               "ends": (bounds[1:] + np.arange(1, len(bounds))).tolist(), "tokens": packed(ranks[tokens], I4), "words": packed_rising(vocabulary),
+               "ranks": packed(ranks, I4), "word_counts": packed(counts, I4), "end_word": int(ranks[np.searchsorted(vocabulary, _END)]),
+               "n_tokens": len(tokens), "n_words": len(vocabulary)}
 
 
 def _blocks(documents, key, text):
     kind = documents.schema[key].dataType.simpleString()
-    schema = f"block string, ids array<{kind}>, held array<boolean>, ends array<long>, tokens binary, words binary, runs binary, contexts binary, counts binary, n_pairs long"
+    schema = f"block string, ids array<{kind}>, held array<boolean>, ends array<long>, tokens binary, words binary, ranks binary, word_counts binary, end_word long, n_tokens long, n_words long"
     chosen = F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 10 == 0, F.lit(True))
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"), chosen.alias("held_out"))
+    arrow = to_arrow_schema(documents.sparkSession.createDataFrame([], schema).schema)
 
     def built(batches):
         for batch in batches:
-            for row in _block_rows(batch, "id", "text"):
+            for row in _block_rows(batch):
                 yield pa.RecordBatch.from_pylist([row], schema=arrow)
 
-    arrow = to_arrow_schema(documents.sparkSession.createDataFrame([], schema).schema)
     return rows.mapInArrow(built, schema)
 
 
-def _parts(hashes, bits):
-    """(number, start, end) of each stretch of sorted hashes that share their first bits."""
-    numbers = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
-    edges = np.append(_firsts(numbers), len(hashes)).astype(np.int64)
-    return [(int(numbers[a]), a, b) for a, b in zip(edges[:-1], edges[1:])]
-
+def _numbers(blocks, bits):
+    """The number of each of a block's words, the same in all blocks: its home and its rank there by frequency.
 
-def _requests(blocks, bits, counts=False):
-    """The words of each block with their contexts, and counts if wanted, cut into the buckets of the words."""
-    binary = ["words", "runs", "contexts", *["counts"] * counts]
-    batch_schema = pa.schema([("bucket", pa.int64()), ("block", pa.string()), *((name, pa.binary()) for name in binary)])
+    Words are told from their hashes; common ones have small numbers, which take less room.
+    """
+    schema = pa.schema([("home", pa.int64()), ("block", pa.string()), ("words", pa.binary()), ("counts", pa.binary())])
 
     def cut(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                words, runs = _unpacked(row["words"], _U8), _unpacked(row["runs"], _I4)
-                begins = np.append(0, np.cumsum(runs))
-                values = {"contexts": (words[_unpacked(row["contexts"], _I4)], _U8)}
-                if counts:
-                    values["counts"] = _unpacked(row["counts"], _I4), _I4
-                parts = [{"bucket": bucket, "block": row["block"], "words": _packed(words[a:b], _U8), "runs": _packed(runs[a:b], _I4)}
-                         | {name: _packed(array[begins[a] : begins[b]], kind) for name, (array, kind) in values.items()}
-                         for bucket, a, b in _parts(words, bits)]
-                yield pa.RecordBatch.from_pylist(parts, schema=batch_schema)
+                words, counts = unpacked_rising(row["words"]), unpacked(row["word_counts"], I4)
+                yield pa.RecordBatch.from_pylist([{"home": home, "block": row["block"], "words": packed_rising(words[a:b]), "counts": packed(counts[a:b], I4)}
+                                                  for home, a, b in parts(words, bits)], schema=schema)
 
-    return blocks.select("block", *binary).mapInArrow(cut, "bucket long, block string, " + ", ".join(f"{name} binary" for name in binary))
+    def number(table):
+        words = [unpacked_rising(w) for w in table["words"].to_pylist()]
+        _, places = np.unique(np.concatenate(words), return_inverse=True)
+        order = np.argsort(-np.bincount(places, np.concatenate([unpacked(c, I4) for c in table["counts"].to_pylist()])), kind="stable")
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = np.arange(len(order)) + (table["home"][0].as_py() << 32)
+        split = np.split(numbers[places], np.cumsum([len(w) for w in words])[:-1])
+        return pa.table({"home": table["home"], "block": table["block"], "numbers": pa.array([packed(n, I8) for n in split], pa.binary())})
 
+    cells = blocks.select("block", "words", "word_counts").mapInArrow(cut, "home long, block string, words binary, counts binary")
+    return cells.groupBy("home").applyInArrow(number, "home long, block string, numbers binary")
 
-STATE = "bucket long, words binary, runs binary, heads binary, contexts binary, counts binary, tables binary, shared binary, sums array<double>"
 
+def _in_order(table, by, column):
+    """The binary values of a column, ordered by another."""
+    return table.select([by, column]).combine_chunks().sort_by(by)[column].to_pylist()
 
-def _state_row(bucket, vocabulary, word, heads, contexts, counts, tables, shared):
-    """A bucket's seating, and its totals.
 
-    Every pair names its word by the place in the vocabulary, in ascending order, and its context by
-    the place in the sorted ``heads``.
-    """
-    sums = [counts.sum(), len(shared), tables[:, -1].sum(), shared[:, -1].sum()]
-    return pa.Table.from_pydict({
-        "bucket": [bucket], "words": [_packed(vocabulary, _U8)], "runs": [_packed(np.bincount(word, minlength=len(vocabulary)), _I4)],
-        "heads": [_packed(heads, _U8)], "contexts": [_packed(contexts, _I4)], "counts": [_packed(counts, _I8)],
-        "tables": [_packed(tables, _I8)], "shared": [_packed(shared, _I8)], "sums": [[float(x) for x in sums]]})
+def _pairs(row, numbers, bits):
+    """The distinct pairs of a block: word, context, training count, bucket, and the pair of each token."""
+    ranks = np.empty(len(numbers), np.int64)
+    ranks[unpacked(row["ranks"], I4)] = np.argsort(np.argsort(numbers))
+    tokens, numbers = ranks[unpacked(row["tokens"], I4)], np.sort(numbers)
+    before = np.append(ranks[row["end_word"]], tokens[:-1])
+    keys, pair = np.unique(tokens * len(numbers) + before, return_inverse=True)
+    word, context = (numbers[place] for place in np.divmod(keys, len(numbers)))
+    trained = np.repeat(~np.array(row["held"]), np.diff([0, *row["ends"]]))
+    return word, context, np.bincount(pair[trained], minlength=len(keys)), (_pair_hash(word, context) >> np.uint64(40)).astype(np.int64) >> (24 - bits), pair
 
 
-def _seated(requests):
-    """The first state of every bucket: its trained pairs, each at one table."""
-    def seat(table):
-        words = np.repeat(_joined(table["words"], _U8), _joined(table["runs"], _I4))
-        contexts, counts = _joined(table["contexts"], _U8), _joined(table["counts"], _I4)
-        words, contexts, counts = words[counts > 0], contexts[counts > 0], counts[counts > 0]
-        _, first, inverse = spans.distinct(words + spans.mix(contexts + np.uint64(1)))
-        totals = np.bincount(inverse, counts, len(first)).astype(np.int64)
-        order = np.argsort(words[first], kind="stable")
-        words, contexts, totals = words[first][order], contexts[first][order], totals[order]
-        begins = _firsts(words)
-        word = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(words))))
-        heads, contexts = np.unique(contexts, return_inverse=True)
-        ones = lambda n: np.ones((n, 1), np.int64)
-        return _state_row(table["bucket"][0].as_py(), words[begins], word, heads, contexts, totals, ones(len(words)), ones(len(begins)))
-
-    return requests.groupBy("bucket").applyInArrow(seat, STATE)
-
-
-def _read_state(row):
-    vocabulary, runs = _unpacked(row["words"], _U8), _unpacked(row["runs"], _I4)
-    word = np.repeat(np.arange(len(runs)), runs)
-    tables = _unpacked(row["tables"], _I8).reshape(len(word), -1) if len(word) else np.zeros((0, 1), np.int64)
-    shared = _unpacked(row["shared"], _I8).reshape(len(runs), -1) if len(runs) else np.zeros((0, 1), np.int64)
-    return vocabulary, word, _unpacked(row["heads"], _U8), _unpacked(row["contexts"], _I4), _unpacked(row["counts"], _I8), tables, shared
-
-
-def _by_home(state, bits):
-    """Customers and tables of each context in each bucket, cut into the homes of the contexts."""
-    schema = pa.schema([("home", pa.int64()), ("bucket", pa.int64()), *((name, pa.binary()) for name in ("heads", "counts", "tables"))])
+def _pair_hash(word, context):
+    return spans.mix(word.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + spans.mix(context.astype(np.uint64)))
 
-    def cut(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, _, heads, contexts, counts, tables, _ = _read_state(row)
-                customers = np.bincount(contexts, counts, len(heads))
-                seatings = np.column_stack([np.bincount(contexts, seating, len(heads)) for seating in tables.T])
-                parts = [{"home": home, "bucket": row["bucket"], "heads": _packed(heads[a:b], _U8), "counts": _packed(customers[a:b], _I8),
-                          "tables": _packed(seatings[a:b], _I8)} for home, a, b in _parts(heads, bits)]
-                yield pa.RecordBatch.from_pylist(parts, schema=schema)
 
-    return state.mapInArrow(cut, "home long, bucket long, heads binary, counts binary, tables binary")
+def _numbers_of(replies):
+    """The numbers of a block's words, in the order of their hashes."""
+    return np.concatenate([unpacked(n, I8) for n in _in_order(replies, "home", "numbers")])
 
 
-def _added(table, seatings):
-    """The contexts of a home in order, with their customers and their tables in each seating."""
-    heads, inverse = np.unique(_joined(table["heads"], _U8), return_inverse=True)
-    tables = _joined(table["tables"], _I8).reshape(-1, seatings)
-    return heads, np.bincount(inverse, _joined(table["counts"], _I8), len(heads)), \
-        np.column_stack([np.bincount(inverse, seating, len(heads)) for seating in tables.T])
+def _dealt(bucket, chosen):
+    """The places of the chosen pairs in each bucket."""
+    order = np.flatnonzero(chosen)[np.argsort(bucket[chosen], kind="stable")]
+    edges = np.append(firsts(bucket[order]), len(order))
+    return [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
 
 
-def _context_tables(state, bits, seatings):
-    """For each bucket, the tables that its contexts have in all buckets, in the order of its contexts."""
-    def reply(table):
-        heads, _, tables = _added(table, seatings)
-        totals = [_packed(tables[np.searchsorted(heads, _unpacked(own, _U8)), -1], _I8) for own in table["heads"].to_pylist()]
-        return pa.table({"bucket": table["bucket"], "home": table["home"], "totals": pa.array(totals, pa.binary())})
+_WORD_COLUMNS = ["block", "held", "ends", "tokens", "ranks", "end_word"]
 
-    return _by_home(state, bits).groupBy("home").applyInArrow(reply, "bucket long, home long, totals binary")
 
+def _cells(blocks, replies, bits, again=False):
+    """Each block's pairs and their counts, dealt to the buckets; ``again``, those alone that occur more than once."""
+    schema = pa.schema([("bucket", pa.int64()), ("block", pa.string()), *((name, pa.binary()) for name in ("words", "contexts", "counts"))])
 
-def _totals(state):
-    """Customers, distinct words, tables and shared tables of all buckets."""
-    return [value or 0.0 for value in state.select([F.sum(F.get("sums", F.lit(i))) for i in range(4)]).first()]
+    def deal(block, replies):
+        row = block.to_pylist()[0]
+        word, context, counts, bucket, _ = _pairs(row, _numbers_of(replies.filter(pc.is_valid(replies["numbers"]))), bits)
+        chosen = _all_counts(replies, bucket) > 1 if again else np.ones(len(word), bool)
+        return pa.Table.from_pylist([{"bucket": int(bucket[at[0]]), "block": row["block"], "words": packed_rising(word[at]), "contexts": packed(context[at], I8),
+                                      "counts": None if again else packed(counts[at], I4)} for at in _dealt(bucket, chosen)], schema=schema)
 
+    return blocks.select(*_WORD_COLUMNS).groupBy("block").cogroup(replies.groupBy("block")) \
+        .applyInArrow(deal, "bucket long, block string, words binary, contexts binary, counts binary")
 
-def _shared_chance(customers, tables, sums):
-    """Chance of a word in the shared restaurant, from its customers and tables there."""
-    discount, strength = SHARED
-    _, vocabulary, all_customers, all_tables = sums
-    return (customers - discount * tables + (strength + discount * all_tables) / (vocabulary + 1)) / (strength + all_customers)
 
+def _all_counts(replies, bucket):
+    """The training counts of a block's pairs in all blocks."""
+    replies = replies.filter(pc.is_valid(replies["totals"]))
+    counts = np.empty(len(bucket), np.int64)
+    counts[np.argsort(bucket, kind="stable")] = np.concatenate([unpacked(t, I4) for t in _in_order(replies, "bucket", "totals")])
+    return counts
 
-def _sweep(state, context_tables, sums, seed, keep):
-    """Draw all tables anew; keep the last seating beside the new one if it is to be averaged."""
-    def swept(known, totals):
-        row = known.to_pylist()[0]
-        vocabulary, word, heads, contexts, counts, tables, shared = _read_state(row)
-        seated = _joined(totals.combine_chunks().sort_by("home")["totals"], _I8)
-        draw = np.random.default_rng([seed, row["bucket"]])
-        customers = np.bincount(word, tables[:, -1], len(vocabulary))
-        chance = _shared_chance(customers, shared[:, -1], sums)
-        now = resample_tables(draw, tables[:, -1].astype(float), counts, seated[contexts] - tables[:, -1], chance[word], CONTEXT)
-        customers = np.bincount(word, now, len(vocabulary))
-        base = np.full(len(vocabulary), 1 / (sums[1] + 1))
-        start = np.minimum(shared[:, -1], customers).astype(float)
-        seats = resample_tables(draw, start, customers, sums[3] - start, base, SHARED)
-        before = slice(None) if keep else slice(0, 0)
-        return _state_row(row["bucket"], vocabulary, word, heads, contexts, counts, np.column_stack([tables[:, before], now.astype(np.int64)]),
-                          np.column_stack([shared[:, before], seats.astype(np.int64)]))
 
-    return state.groupBy("bucket").cogroup(context_tables.groupBy("bucket")).applyInArrow(swept, STATE)
+def _cell_pairs(cells):
+    return np.concatenate([unpacked_rising(c["words"]).astype(np.int64) for c in cells]), np.concatenate([unpacked(c["contexts"], I8) for c in cells])
 
 
-def _found(ranked, values):
-    """Where each value is in a sorted array, and whether it is there."""
-    if not len(ranked):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)
-    return at, ranked[at] == values
+STATE = "bucket long, home long, heads binary, sums binary, words binary, contexts binary, counts binary, tables binary, kept binary, block string, totals binary"
+_STATE = pa.schema([("bucket", pa.int64()), ("home", pa.int64()), *((name, pa.binary()) for name in ("heads", "sums", "words", "contexts", "counts", "tables", "kept")), ("block", pa.string()), ("totals", pa.binary())])
 
 
-def _looked_up(places, there, values):
-    return np.where(there, values[places], 0) if len(values) else np.zeros(len(places))
+def _by_word(heads, pairs, *values):
+    """Sums of values over pairs, for each of the words or contexts ``heads``."""
+    at = np.searchsorted(heads, pairs)
+    return [np.bincount(at, v, len(heads)).astype(np.int64) for v in values]
 
 
-def _word_replies(requests, state, totals):
-    """For each requested pair, its customers less the discount of its tables, averaged over the seatings;
-    for each requested word, its chance in the shared restaurant in each seating and its training count."""
-    discount = CONTEXT[0]
-    schema = pa.schema([("block", pa.string()), ("place", pa.int64()), ("own", pa.binary()), ("chances", pa.binary()), ("known", pa.binary())])
+def _to_homes(heads, columns):
+    """Rows for the homes of ascending numbers, with a matrix of sums."""
+    homes = heads >> 32
+    edges = np.append(firsts(homes), len(heads))
+    return [{"home": int(homes[a]), "heads": packed_rising(heads[a:b]), "sums": packed(np.stack([c[a:b] for c in columns]), I8)} for a, b in zip(edges[:-1], edges[1:])]
 
-    def answer(asked, known):
-        if not asked.num_rows:
-            return schema.empty_table()
-        vocabulary, word, heads, contexts, counts, tables, shared = _read_state(known.to_pylist()[0])
-        trained = np.bincount(word, counts, len(vocabulary)).astype(np.int64)
-        customers = [np.bincount(word, seating, len(vocabulary)) for seating in tables.T]
-        keys = word * len(heads) + contexts
-        order = np.argsort(keys)
-        ranked, own = keys[order], (counts - discount * tables.mean(axis=1))[order]
-        out = []
-        for row in asked.to_pylist():
-            runs = _unpacked(row["runs"], _I4)
-            at, met = _found(vocabulary, _unpacked(row["words"], _U8))
-            head, led = _found(heads, _unpacked(row["contexts"], _U8))
-            place, seen = _found(ranked, np.repeat(at, runs) * len(heads) + head)
-            seen &= np.repeat(met, runs) & led
-            chances = [_shared_chance(_looked_up(at, met, customers[s]), _looked_up(at, met, shared[:, s]), sums) if len(vocabulary)
-                       else _shared_chance(np.zeros(len(at)), np.zeros(len(at)), sums) for s, sums in enumerate(totals)]
-            out.append({"block": row["block"], "place": row["bucket"], "own": _packed(_looked_up(place, seen, own), _F4),
-                        "chances": _packed(np.column_stack(chances), _F4), "known": _packed(_looked_up(at, met, trained), _I8)})
-        return pa.Table.from_pylist(out, schema=schema)
-
-    return requests.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInArrow(answer, "block string, place long, own binary, chances binary, known binary")
-
-
-def _context_replies(blocks, state, bits, seatings):
-    """For each word of a block, the customers and tables of the restaurant it is the context of."""
-    asked_schema = pa.schema([("home", pa.int64()), ("block", pa.string()), ("heads", pa.binary())])
-    schema = pa.schema([("block", pa.string()), ("place", pa.int64()), ("customers", pa.binary()), ("tables", pa.binary())])
 
+def _seated(cells):
+    """For each bucket, its pairs that occur more than once, each at one table, and what it adds to the homes;
+    and for each block the counts of its pairs in all blocks."""
+    def seat(table):
+        bucket, cells = table["bucket"][0].as_py(), table.to_pylist()
+        words, contexts = _cell_pairs(cells)
+        _, first, pair = spans.distinct(_pair_hash(words, contexts))
+        own = [unpacked(c["counts"], I4) for c in cells]
+        counts = np.bincount(pair, np.concatenate(own)).astype(np.int64)
+        replies = np.split(counts[pair], np.cumsum([len(c) for c in own])[:-1])
+        words, contexts, counts = (x[counts > 0] for x in (words[first], contexts[first], counts))
+        heads, once = np.union1d(words, contexts), counts == 1
+        known, alone = _by_word(heads, words, counts, once)
+        customers, alone_after = _by_word(heads, contexts, counts, once)
+        many = np.flatnonzero(~once)
+        many = many[np.lexsort((contexts[many], words[many]))]
+        state = {"bucket": bucket, "words": packed_rising(words[many]), "contexts": packed(contexts[many], I8), "counts": packed(counts[many], I8),
+                 "tables": packed(np.ones(len(many)), I8), "kept": packed(np.zeros(len(many)), I8)}
+        return pa.Table.from_pylist([state, *_to_homes(heads, [known, customers, alone, alone_after]),
+                                     *({"bucket": bucket, "block": c["block"], "totals": packed(t, I4)} for c, t in zip(cells, replies))], schema=_STATE)
+
+    return cells.groupBy("bucket").applyInArrow(seat, STATE)
+
+
+def _read_pairs(row):
+    return unpacked_rising(row["words"]).astype(np.int64), *(unpacked(row[name], I8) for name in ("contexts", "counts", "tables", "kept"))
+
+
+def _matrix(row, name="sums"):
+    heads = unpacked_rising(row["heads"]).astype(np.int64)
+    return heads, unpacked(row[name], I8).reshape(-1, len(heads)) if len(heads) else np.zeros((_FIXED, 0), np.int64)
+
+
+HOME = "bucket long, home long, heads binary, sums binary, totals array<double>"
+_HOME = pa.schema([("bucket", pa.int64()), ("home", pa.int64()), ("heads", pa.binary()), ("sums", pa.binary()), ("totals", pa.list_(pa.float64()))])
+
+
+def _first_homes(seated):
+    """Every home's words with their fixed sums; a word that was trained on has one table in the shared restaurant."""
+    def add_up(table):
+        rows = [_matrix(row) for row in table.to_pylist()]
+        heads, at = np.unique(np.concatenate([h for h, _ in rows]), return_inverse=True)
+        sums = [np.bincount(at, np.concatenate([m[c] for _, m in rows]), len(heads)).astype(np.int64) for c in range(4)]
+        shared = np.minimum(sums[_KNOWN], 1)
+        totals = [float(x) for x in (sums[_KNOWN].sum(), shared.sum(), 0, shared.sum())]
+        return pa.Table.from_pylist([{"home": table["home"][0].as_py(), "heads": packed_rising(heads), "sums": packed(np.stack([*sums, shared]), I8), "totals": totals}], schema=_HOME)
+
+    return seated.select("home", "heads", "sums").groupBy("home").applyInArrow(add_up, HOME)
+
+
+def _totals(homes):
+    """Training tokens, distinct words, tables and shared tables of all homes."""
+    return [value or 0.0 for value in homes.select([F.sum(F.get("totals", F.lit(i))) for i in range(4)]).first()]
+
+
+def _visited(homes, state, totals, seed, keep):
+    """The homes after a sweep of the shared restaurant, and for each bucket the sums of its words.
+
+    A home learns from the buckets how many tables its words have in all contexts, and how many its own
+    restaurants have.
+    """
     def cut(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                words = _unpacked(row["words"], _U8)
-                yield pa.RecordBatch.from_pylist([{"home": home, "block": row["block"], "heads": _packed(words[a:b], _U8)} for home, a, b in _parts(words, bits)],
-                                                 schema=asked_schema)
+                words, contexts, _, tables, _ = _read_pairs(row)
+                heads = np.union1d(words, contexts)
+                sums = [*_by_word(heads, words, tables), *_by_word(heads, contexts, tables)]
+                yield pa.RecordBatch.from_pylist([{"bucket": row["bucket"], **part} for part in _to_homes(heads, sums)], schema=asked_schema)
+
+    asked_schema = pa.schema([f for f in _HOME if f.name != "totals"])
+
+    def visit(home, asked):
+        row, asked = home.to_pylist()[0], asked.to_pylist()
+        heads, sums = _matrix(row)
+        tables, after = sums[_ONCE].copy(), sums[_ONCE_AFTER].copy()
+        places = []
+        for part in asked:
+            numbers, (own, own_after) = _matrix(part)
+            places.append(np.searchsorted(heads, numbers))
+            tables[places[-1]] += own
+            after[places[-1]] += own_after
+        start = np.minimum(sums[_SHARED], tables).astype(float)
+        base = np.full(len(heads), 1 / (totals[1] + 1))
+        shared = resample_tables(np.random.default_rng([seed, row["home"]]), start, tables, totals[3] - start, base, SHARED).astype(np.int64)
+        shared = np.where(tables > 0, shared, 0)
+        now = np.stack([after, tables, shared])
+        sums = np.concatenate([sums[:_SHARED], [shared], sums[_FIXED:], *[now] * keep])
+        found = [float(x) for x in (sums[_KNOWN].sum(), (sums[_KNOWN] > 0).sum(), tables.sum(), shared.sum())]
+        return pa.Table.from_pylist([{"home": row["home"], "heads": row["heads"], "sums": packed(sums, I8), "totals": found},
+                                     *({"bucket": part["bucket"], "home": row["home"], "sums": packed(now[:, at], I8)} for part, at in zip(asked, places))], schema=_HOME)
+
+    asked = state.mapInArrow(cut, "bucket long, home long, heads binary, sums binary")
+    return homes.groupBy("home").cogroup(asked.groupBy("home")).applyInArrow(visit, HOME)
+
+
+def _shared_chance(tables, shared, totals):
+    """Chance of a word in the shared restaurant, from its customers and tables there."""
+    discount, strength = SHARED
+    _, vocabulary, all_tables, all_shared = totals
+    return (tables - discount * shared + (strength + discount * all_shared) / (vocabulary + 1)) / (strength + all_tables)
+
+
+def _swept(state, replies, totals, seed, keep):
+    """Draw the tables of all pairs anew; add up the last ones if they are to be averaged."""
+    def sweep(known, sums):
+        if not known.num_rows:
+            return _STATE.empty_table()
+        row = known.to_pylist()[0]
+        words, contexts, counts, tables, kept = _read_pairs(row)
+        heads = np.union1d(words, contexts)
+        answers = [unpacked(s, I8).reshape(3, -1) for s in _in_order(sums, "home", "sums")]
+        after, seated, shared = np.concatenate([np.zeros((3, 0), np.int64), *answers], axis=1)
+        word = np.searchsorted(heads, words)
+        now = resample_tables(np.random.default_rng([seed, row["bucket"]]), tables.astype(float), counts, after[np.searchsorted(heads, contexts)] - tables,
+                              _shared_chance(seated[word], shared[word], totals), CONTEXT)
+        return pa.Table.from_pylist([row | {"tables": packed(now, I8), "kept": packed(kept + keep * tables, I8)}], schema=_STATE)
+
+    return state.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(sweep, STATE)
+
 
+def _pair_replies(cells, state):
+    """For each block's pairs that occur more than once, their mean number of tables in the kept sweeps."""
+    def answer(asked, known):
+        if not asked.num_rows:
+            return pa.table({"block": asked["block"], "bucket": asked["bucket"], "tables": pa.array([], pa.binary())})
+        words, contexts, _, tables, kept = _read_pairs(known.to_pylist()[0])
+        hashes, first, _ = spans.distinct(_pair_hash(words, contexts))
+        means, cells = ((tables + kept) / KEPT_SWEEPS)[first], asked.to_pylist()
+        found = [packed(means[np.searchsorted(hashes, _pair_hash(*_cell_pairs([c])))], F4) for c in cells]
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "tables": pa.array(found, pa.binary())})
+
+    return cells.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInArrow(answer, "block string, bucket long, tables binary")
+
+
+def _word_replies(numbers, homes):
+    """For each block's words, what their home holds of them; zeros for words not trained on.
+
+    There are rows for the customers as a word and as a context, then for the context's tables, the
+    word's, and those it has in the shared restaurant, in each kept sweep: the first in full and the
+    others as changes.
+    """
     def answer(asked, known):
-        heads, customers, tables = _added(known, seatings)
-        out = []
-        for row in asked.to_pylist():
-            at, met = _found(heads, _unpacked(row["heads"], _U8))
-            seated = np.column_stack([_looked_up(at, met, seating) for seating in tables.T])
-            out.append({"block": row["block"], "place": row["home"], "customers": _packed(_looked_up(at, met, customers), _I8), "tables": _packed(seated, _I8)})
-        return pa.Table.from_pylist(out, schema=schema)
+        heads, sums = _matrix(known.to_pylist()[0]) if known.num_rows else (np.zeros(0, np.int64), np.zeros((_FIXED + 3 * KEPT_SWEEPS, 0), np.int64))
+        sweeps = np.diff(sums[_FIXED:].reshape(KEPT_SWEEPS, -1), axis=0, prepend=0).reshape(3 * KEPT_SWEEPS, -1)
+        sums, out = np.concatenate([sums[: _CUSTOMERS + 1], sweeps]), []
+        sums = np.column_stack([sums, np.zeros(len(sums), np.int64)])
+        for words in asked["numbers"].to_pylist():
+            words = unpacked(words, I8)
+            at = np.searchsorted(heads, words)
+            at[np.append(heads, -1)[at] != words] = len(heads)
+            out.append(packed(sums[:, at], I8))
+        return pa.table({"block": asked["block"], "home": asked["home"], "numbers": asked["numbers"], "sums": pa.array(out, pa.binary())})
 
-    asked = blocks.select("block", "words").mapInArrow(cut, "home long, block string, heads binary")
-    return asked.groupBy("home").cogroup(_by_home(state, bits).groupBy("home")).applyInArrow(answer, "block string, place long, customers binary, tables binary")
+    return numbers.groupBy("home").cogroup(homes.groupBy("home")).applyInArrow(answer, "block string, home long, numbers binary, sums binary")
 
 
-def _scores(blocks, replies, kind, totals):
+def _scores(blocks, replies, bits, kind, totals):
     trained, vocabulary = totals[-1][:2]
     discount, strength = CONTEXT
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def score(block, answers):
-        row, answers = block.to_pylist()[0], answers.combine_chunks().sort_by("place")
-        of_words, of_contexts = answers.filter(pc.is_valid(answers["own"])), answers.filter(pc.is_valid(answers["customers"]))
-        tokens, bounds = _unpacked(row["tokens"], _I4), np.append(0, row["ends"]).astype(np.int64)
-        runs, contexts = _unpacked(row["runs"], _I4), _unpacked(row["contexts"], _I4)
-        known, chance = np.repeat(_joined(of_words["known"], _I8), runs), _joined(of_words["own"], _F4).astype(float)
-        chances = _joined(of_words["chances"], _F4).reshape(len(runs), -1)
-        tables = _joined(of_contexts["tables"], _I8).reshape(len(runs), -1)
-        for s in range(len(totals)):
-            chance += (strength + discount * tables[contexts, s]) * np.repeat(chances[:, s], runs) / len(totals)
-        chance /= strength + _joined(of_contexts["customers"], _I8)[contexts]
+        row = block.select(_WORD_COLUMNS).to_pylist()[0]
+        of_words = answers.filter(pc.is_valid(answers["numbers"]))
+        numbers = _numbers_of(of_words)
+        sums = np.concatenate([unpacked(s, I8).reshape(2 + 3 * KEPT_SWEEPS, -1) for s in _in_order(of_words, "home", "sums")], axis=1)[:, np.argsort(numbers)]
+        word, context, _, bucket, pair = _pairs(row, numbers, bits)
+        counts = _all_counts(answers, bucket)
+        chance = np.where(counts > 0, counts - discount, 0)
+        if places := _dealt(bucket, counts > 1):
+            tables = np.concatenate([unpacked(t, F4) for t in _in_order(answers.filter(pc.is_valid(answers["tables"])), "bucket", "tables")])
+            chance[np.concatenate(places)] -= discount * (tables - 1)
+        numbers = np.sort(numbers)
+        word, context = np.searchsorted(numbers, word), np.searchsorted(numbers, context)
+        sweeps = np.cumsum(sums[2:].reshape(KEPT_SWEEPS, 3, -1), axis=0)
+        for (after, tables, shared), seen in zip(sweeps, totals):
+            chance += (strength + discount * after[context]) * _shared_chance(tables, shared, seen)[word] / len(totals)
+        chance /= strength + sums[_CUSTOMERS][context]
+        known, bounds = sums[_KNOWN][word], np.append(0, row["ends"]).astype(np.int64)
         plain = np.log10((known + 0.1) / (trained + 0.1 * (vocabulary + 1)))
-        summed = lambda values: np.add.reduceat(values[tokens], bounds[:-1])
+        summed = lambda values: np.add.reduceat(values[pair], bounds[:-1])
         return pa.table({"doc_id": block["ids"].combine_chunks().flatten(), "held_out": row["held"], "n_tokens": np.diff(bounds), "n_known": summed((known > 0).astype(np.int64)),
                          "train_tokens": np.full(len(bounds) - 1, int(trained)), "base_score": summed(plain), "score": summed(np.log10(chance))})
 
@@ -378,24 +438,31 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     scored each and count each. With no training text at all, every word is as likely as any other.
     """
     spark = documents.sparkSession
+    ship_package(spark)
     blocks = write_table(_blocks(documents, key, text), run_dir(spark, "blocks"))
-    pairs = blocks.agg(F.sum("n_pairs")).first()[0] or 0
-    bits = max(0, int(pairs // PAIRS_PER_BUCKET)).bit_length()
-    # A home hears of each context from many buckets.
-    home_bits = max(0, bits - 2)
+    tokens, words = (n or 0 for n in blocks.agg(F.sum("n_tokens"), F.sum("n_words")).first())
+    bits, home_bits = min(24, int(tokens // PAIRS_PER_BUCKET).bit_length()), int(words // WORDS_PER_HOME).bit_length()
+    numbers = write_table(_numbers(blocks, home_bits), run_dir(spark, "word_numbers"))
     folder = run_dir(spark, "seating")
-    state = write_table(_seated(_requests(blocks, bits, counts=True)), folder)
-    totals = [_totals(state)]
+    seated = write_table(_seated(_cells(blocks, numbers, bits)), run_dir(spark, "first_seating"))
+    homes_folder = run_dir(spark, "homes")
+    state, homes = seated.where("words is not null"), write_table(_first_homes(seated.where("home is not null")), homes_folder)
+    counts = seated.where("block is not null").select("block", "bucket", "totals")
+    totals = [_totals(homes)]
     for sweep in range(WARM_SWEEPS + KEPT_SWEEPS):
-        keep = sweep > WARM_SWEEPS
-        last, folder = folder, run_dir(spark, "seating")
-        seatings = max(1, sweep - WARM_SWEEPS)
-        state = write_table(_sweep(state, _context_tables(state, home_bits, seatings), totals[-1], seed + sweep, keep), folder)
-        totals = [*(totals if keep else []), _totals(state)]
+        keep = sweep >= WARM_SWEEPS
+        last, homes_folder = homes_folder, run_dir(spark, "homes")
+        visited = write_table(_visited(homes, state, totals[-1], seed + sweep, keep), homes_folder)
         remove_run(spark, last)
-    replies = _word_replies(_requests(blocks, bits), state, totals) \
-        .unionByName(_context_replies(blocks, state, home_bits, len(totals)), allowMissingColumns=True)
-    return _scores(blocks.select("block", "ids", "held", "ends", "tokens", "runs", "contexts"), replies, documents.schema[key].dataType.simpleString(), totals)
+        homes = visited.where("bucket is null")
+        totals = [*(totals if sweep > WARM_SWEEPS else []), _totals(homes)]
+        if sweep < WARM_SWEEPS + KEPT_SWEEPS - 1:
+            last, folder = folder, run_dir(spark, "seating")
+            state = write_table(_swept(state, visited.where("bucket is not null"), totals[-1], seed + sweep, keep), folder)
+            remove_run(spark, last)
+    again = _cells(blocks, numbers.unionByName(counts, allowMissingColumns=True), bits, again=True)
+    replies = _pair_replies(again, state).unionByName(_word_replies(numbers, homes), allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
+    return _scores(blocks.select("ids", *_WORD_COLUMNS), replies, bits, documents.schema[key].dataType.simpleString(), totals)
 
 
 def score_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,8 +120,10 @@ def scan_secrets(versions: DataFrame, ledger: str, text: str = "text", into: str
     """Every row with the secrets of its text in ``into``: an array of (start, kind_order, kind, end).
 
     Positions count code points; ends are exclusive. A null or empty text has an empty array, and
-    repeated rows all stay. ``ledger`` is a folder that later scans may share.
+    repeated rows all stay. ``ledger`` is a folder that later scans may share. An existing column of that
+    name is replaced.
     """
+    versions = versions.drop(into)
     found = scan_new_blobs(versions, ledger, text, rules)
     blob = free_name(versions, "blob")
     findings = found.select(F.col("blob").alias(blob), F.col("found").alias(into))

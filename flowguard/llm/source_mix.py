@@ -80,9 +80,9 @@ def mix_sources(rows: DataFrame, source: str = "source", key: str = "doc_id", we
 
     Rows stand in a source in the order of a hash of ``key``. A null source is a source of its own.
     ``weights`` needs a positive number for each source; without it, weights follow from row counts.
-    Repeated rows all stay; a source's last block may have fewer rows.
+    Repeated rows all stay; a source's last block may have fewer rows. An existing column ``into`` is replaced.
     """
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.drop(into)
     number, of, first_row, n_rows, weight, place, step, item, slot = (
         free_name(rows, c) for c in ("source_number", "of", "first_row", "n_rows", "weight", "place", "step", "item", "slot"))
     numbered = number_rows(rows, [source, F.xxhash64(key)], number)
@@ -128,5 +128,5 @@ def in_mixed_order(documents: DataFrame, source: str = "source", key: str = "doc
     """
     slot = into or free_name(documents, "mix_slot")
     mixed = mix_sources(documents, source, key, into=slot)
-    kept = [*documents.columns, slot] if into else documents.columns
+    kept = [*documents.drop(slot).columns, slot] if into else documents.columns
     return mixed.repartitionByRange(slot, F.xxhash64(key)).sortWithinPartitions(slot, F.xxhash64(key)).select(*kept)

@@ -47,7 +47,6 @@ class CountTransducer:
             if all(c in letters for c in word):
                 self._add(bytes(letters[c] for c in word), token)
         self.bytes = {text[0]: token for token, text in self.texts.items() if len(text) == 1}
-        self.neighbours: dict[tuple[int, int], bool] = {}
         self._forget()
 
     def _add(self, text, token):
@@ -62,7 +61,7 @@ class CountTransducer:
 
     def _forget(self):
         # A state lists its open tokens: the token before, the node reached, the count relative to now.
-        self.moves, self.numbers, self.states = {}, {}, []
+        self.moves, self.numbers, self.states, self.neighbours = {}, {}, [], {}
         self._number(((-1, 0, 0),))
 
     def _number(self, state):

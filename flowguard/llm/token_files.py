@@ -22,10 +22,12 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from flowguard.functions.shipping import ship_package
 from flowguard.llm import spans
 from flowguard.llm.pieces import split_pieces
 from flowguard.llm.token_counts import read_tokenizer
@@ -137,11 +139,13 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     rules = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     item = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     end = np.array([end_id], item).tobytes()
+    ship_package(documents.sparkSession)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
 
-    def write(keys, contents):
-        name = f"{uuid.uuid4().hex}.ids.zst"
+    def write(place, keys, contents):
+        # Names rise with the order of the documents, also where files begin with equal keys.
+        name = f"{TaskContext.get().partitionId():08d}-{place:08d}-{uuid.uuid4().hex}.ids.zst"
         store, root = fs.FileSystem.from_uri(folder)
         with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             writer, sink = FrameWriter(out), io.BytesIO()
@@ -156,7 +160,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
                                           names=["file", "first_key", "n_documents", "n_ids"])
 
     def written(batches):
-        encoder, keys, contents, size = _encoder(rules.value, item), [], [], 0
+        encoder, keys, contents, size, place = _encoder(rules.value, item), [], [], 0, 0
         for batch in batches:
             column = batch.column(key)
             for i, content in enumerate(_encoded_texts(batch.column(text), encoder)):
@@ -164,10 +168,10 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
                 contents.append(content + end)
                 size += len(contents[-1])
                 if len(keys) == DOCUMENTS_PER_FILE or size >= BYTES_PER_FILE:
-                    yield write(pa.array([k.as_py() for k in keys], column.type), contents)
-                    keys, contents, size = [], [], 0
+                    yield write(place, pa.array([k.as_py() for k in keys], column.type), contents)
+                    keys, contents, size, place = [], [], 0, place + 1
         if keys:
-            yield write(pa.array([k.as_py() for k in keys], column.type), contents)
+            yield write(place, pa.array([k.as_py() for k in keys], column.type), contents)
 
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(key, text)

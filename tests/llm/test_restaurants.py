@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -50,6 +51,7 @@ def check(found, rows):
 
 def test_counts_match_and_held_out_texts_score_better(spark, data_dir, monkeypatch):
     monkeypatch.setattr(restaurants, "PAIRS_PER_BUCKET", 20_000)
+    monkeypatch.setattr(restaurants, "WORDS_PER_HOME", 5_000)
     folder = f"{data_dir}/sf0.01"
     found = score_report(spark, folder).collect()
     check(found, [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()])
@@ -68,3 +70,70 @@ def test_every_context_has_its_own_restaurant(spark):
     rows = [(i, f"k{i} v{i} " * 30) for i in range(2000)]
     found = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("not held_out").collect()
     assert sum(r.score for r in found) / sum(r.n_tokens for r in found) > -0.6
+
+
+def seated_one_by_one(texts, asked, sweeps=250, warm=50):
+    """Mean probability of each (context, word) of ``asked``, from a sampler that moves one customer at a time."""
+    draw, (shared_d, shared_s), (d, strength) = random.Random(5), restaurants.SHARED, restaurants.CONTEXT
+    tokens = [(c, w) for t in texts for c, w in zip([None, *t.split()], [*t.split(), None])]
+    size = len({w for _, w in tokens}) + 1
+    rooms = {c: {} for c, _ in tokens}
+    rooms["shared"] = {}
+
+    def chance(room, w):
+        if room == "none":
+            return 1 / size
+        (a, b), above = ((shared_d, shared_s), "none") if room == "shared" else ((d, strength), "shared")
+        tables, everyone = rooms.get(room, {}), sum(map(sum, rooms.get(room, {}).values()))
+        own, n = tables.get(w, []), sum(map(len, tables.values()))
+        return (sum(own) - a * len(own) + (b + a * n) * chance(above, w)) / (b + everyone)
+
+    def sit(room, w):
+        if room == "none":
+            return
+        (a, b), above = ((shared_d, shared_s), "none") if room == "shared" else ((d, strength), "shared")
+        own, n = rooms[room].setdefault(w, []), sum(map(len, rooms[room].values()))
+        at = draw.choices(range(len(own) + 1), [*(size - a for size in own), (b + a * n) * chance(above, w)])[0]
+        if at == len(own):
+            own.append(0)
+            sit(above, w)
+        own[at] += 1
+
+    def leave(room, w):
+        if room == "none":
+            return
+        own = rooms[room][w]
+        at = draw.choices(range(len(own)), own)[0]
+        own[at] -= 1
+        if not own[at]:
+            own.pop(at)
+            leave("none" if room == "shared" else "shared", w)
+
+    for c, w in tokens:
+        sit(c, w)
+    total = dict.fromkeys(asked, 0.0)
+    for sweep in range(sweeps):
+        for c, w in tokens:
+            leave(c, w)
+            sit(c, w)
+        for c, w in asked if sweep >= warm else ():
+            total[c, w] += chance(c, w) / (sweeps - warm)
+    vocabulary = {w for _, w in tokens}
+    assert math.isclose(sum(chance("a", w) for w in vocabulary) + chance("a", "unseen"), 1)
+    return total
+
+
+def test_scores_match_a_sampler_of_single_customers(spark, monkeypatch):
+    monkeypatch.setattr(restaurants, "WARM_SWEEPS", 10)
+    monkeypatch.setattr(restaurants, "KEPT_SWEEPS", 5)
+    draw = random.Random(2)
+    texts = [" ".join(draw.choices("abcdefgh", [40, 20, 10, 5, 3, 2, 1, 1], k=30)) for _ in range(60)]
+    rows = [(i, t) for i, t in zip((i for i in range(1000) if zlib.crc32(str(i).encode()) % 10), texts)]
+    tests = ["a b c", "h h", "unseen a", "b a a d"]
+    frame = spark.createDataFrame(rows + [(None, t) for t in tests], "doc_id long, text string").coalesce(1)
+    found = [{r.n_tokens: r.score for r in score_texts(frame, seed=seed).where("doc_id is null").collect() if r.n_known == r.n_tokens} for seed in (1, 50)]
+    pairs = {t: list(zip([None, *t.split()], [*t.split(), None])) for t in tests if "unseen" not in t}
+    chances = seated_one_by_one(texts, {p for ps in pairs.values() for p in ps})
+    for ps in pairs.values():
+        expected = sum(math.log10(chances[p]) for p in ps)
+        assert abs(sum(f[len(ps)] for f in found) / len(found) - expected) < 0.04 * len(ps)

@@ -69,3 +69,8 @@ def test_encrypted_keys_are_masked(spark, tmp_path):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     masked = [r.text for r in mask_secrets(frame, str(tmp_path / "ledger")).orderBy("doc_id").collect()]
     assert masked == ["a <private_key> b <private_key>", f"{begin} opens a key. <private_key>", texts[2]]
+
+
+def test_a_column_of_the_same_name_is_replaced(spark, tmp_path):
+    frame = spark.createDataFrame([(1, "no secret here", "old")], "doc_id long, text string, secrets string")
+    assert [(r.doc_id, r.secrets) for r in scan_secrets(frame, str(tmp_path / "ledger")).collect()] == [(1, [])]

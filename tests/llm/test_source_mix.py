@@ -73,3 +73,8 @@ def test_thousands_of_sources(spark, monkeypatch, broadcast_rows):
     assert Counter((r.doc_id, r.source) for r in mixed) == Counter(rows)
     slots = {(r.mix_slot, r.source) for r in mixed}
     assert sorted(slot for slot, _ in slots) == list(range(3000 + 1250))
+
+
+def test_an_earlier_slot_is_replaced(spark):
+    frame = spark.createDataFrame([(i, "a", -1) for i in range(10)], "doc_id long, source string, mix_slot long")
+    assert {r.mix_slot for r in in_mixed_order(frame, into="mix_slot").collect()} == {0}

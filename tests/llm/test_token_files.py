@@ -60,3 +60,11 @@ def test_damage_is_noticed_and_one_document_is_read_alone(spark, tmp_path):
     assert damaged.ids(7).tolist() == whole.ids(7).tolist()
     with pytest.raises((ValueError, zstandard.ZstdError)):
         damaged.ids(2)
+
+
+def test_files_that_begin_with_equal_keys_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "DOCUMENTS_PER_FILE", 2)
+    frame = spark.createDataFrame([(5, f"text {i}") for i in range(9)] + [(7, "last")], "doc_id long, text string").coalesce(1)
+    folder = str(tmp_path / "out")
+    read = read_token_files(folder, write_token_files(frame, PATH, folder, 2), lambda ids: (len(ids),), "n long").collect()
+    assert [r.key for r in sorted(read, key=lambda r: r.start)] == [5] * 9 + [7]
