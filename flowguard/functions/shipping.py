@@ -8,7 +8,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: dict[int, str] = {}
+_SHIPPED: dict[str, str] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -17,7 +17,7 @@ def ship_package(spark: SparkSession) -> None:
     from flowguard.session import run_dir
 
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
