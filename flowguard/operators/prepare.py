@@ -156,7 +156,7 @@ def unseen_categories(flows: DataFrame, columns=S.CATEGORICAL) -> DataFrame:
 
 def stratum_variants(flows: DataFrame, column: str = S.STRATUM) -> DataFrame:
     """Spellings of a text column that differ only by case or surrounding white space."""
-    canonical = F.lower(F.regexp_replace(F.col(column), r"^[\s\p{Z}\x{0085}\x{FEFF}]+|[\s\p{Z}\x{0085}\x{FEFF}]+$", ""))
+    canonical = F.lower(F.regexp_replace(F.col(column), r"^[\s\p{Z}\x{0085}]+|[\s\p{Z}\x{0085}]+$", ""))
     spellings = (flows.where(F.col(column).isNotNull())
                  .groupBy(canonical.alias("canonical"), F.col(column).alias("spelling"))
                  .agg(F.count(F.lit(1)).cast("long").alias("rows")))

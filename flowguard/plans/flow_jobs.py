@@ -166,7 +166,7 @@ HAVING count(*) FILTER (WHERE src = 'test') > 0 AND count(*) FILTER (WHERE src =
 
 STRATUM_VARIANTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM flow_records WHERE attack_cat IS NOT NULL),
-s AS (SELECT lower(regexp_replace(attack_cat, '^[\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}\\x{FEFF}]+|[\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}\\x{FEFF}]+$', '', 'g')) AS canonical,
+s AS (SELECT lower(regexp_replace(attack_cat, '^[\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}]+|[\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}]+$', '', 'g')) AS canonical,
    attack_cat AS spelling, count(*) AS rows FROM d GROUP BY 1, 2)
 SELECT canonical, spelling, rows FROM s
 WHERE canonical IN (SELECT canonical FROM s GROUP BY canonical HAVING count(*) >= 2)

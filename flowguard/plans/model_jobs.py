@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard import schema as S
+from flowguard.operators import attack_audit as A
 from flowguard.operators import models as M
 from flowguard.operators import robustness as R
 from flowguard.operators.scored import _rates, _detector_select, _run_counts, with_flags
@@ -22,7 +23,7 @@ def model_catalog_check(spark: SparkSession, folder: str) -> DataFrame:
     """Validity of every saved model; invalid ones are written to a quarantine table."""
     t = Tables(spark, folder)
     flow_cols = t.raw_flows.columns
-    check = C.check_catalog(t.meta, t.weights, t.model_features, [c for c in flow_cols if c in S.FEATURES])
+    check = C.check_catalog(t.meta, t.weights, t.model_features, flow_cols)
     C.quarantine_invalid(check, output_dir(spark, "model_quarantine"))
     return check
 
@@ -180,6 +181,19 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return R.feature_drift(Tables(spark, folder).split("test"))
 
 
+def attack_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """How well one-step copies of test flows made against each valid model fool every other one."""
+    t = Tables(spark, folder)
+    return A.attack_transfer(t.split("test"), t.models)
+
+
+def attack_feasibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Features that one-step copies of test flows push out of the range of the training flows."""
+    t = Tables(spark, folder)
+    ranges = A.feature_ranges(t.prepared.prepared.where(F.col("split") != "test"))
+    return A.attack_feasibility(t.split("test"), t.models, ranges, t.fitted.statistics)
+
+
 # DuckDB SQL of the settings rebuild.
 CONFIG_REBUILD_SQL = """
 WITH m AS (SELECT model_id, config_json::JSON AS j, json_keys(config_json::JSON) AS k FROM model_meta

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowguard.operators import activations as A
 from flowguard.operators import calibrate as Cal
+from flowguard.operators import distributions as D
 from flowguard.operators import history as H
 from flowguard.operators import scored as Sc
 from flowguard.operators.scored import task_loss as _task_loss
@@ -454,6 +455,17 @@ FROM runs r LEFT JOIN task t USING (run_id) LEFT JOIN det d USING (run_id) LEFT
 """
 
 
+def ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each run's scores rank intrusions and perturbed copies, independently of thresholds."""
+    return D.ranking_quality(Tables(spark, folder).scored)
+
+
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each detector model's scores have moved from its first week, day by day."""
+    t = Tables(spark, folder)
+    return D.score_drift(t.scored, t.meta)
+
+
 def head_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Whether both detector heads pull their weight: agreement and per-head rates per run."""
     t = Tables(spark, folder)
@@ -470,3 +482,34 @@ SELECT run_id, count(*) AS rows, avg(CASE WHEN f1 = f2 THEN 1.0 ELSE 0.0 END) AS
   avg(CASE WHEN f2 THEN 1.0 ELSE 0.0 END) FILTER (WHERE is_adv = 0) AS head2_fpr
 FROM h GROUP BY run_id
 """
+
+_DISTINCT_SCORES = """
+WITH d AS (SELECT DISTINCT ON (run_id, row_id, is_adv) run_id, model_id, is_adv, label, logits[2] - logits[1] AS margin, scored_at,
+  CASE WHEN det_logits IS NOT NULL THEN list_avg(list_transform(det_logits, lambda q: 1.0 / (1.0 + exp(-q)))) END AS score
+  FROM scored_rows)"""
+
+# The area under the curve from the mean rank of the positive rows.
+RANKING_QUALITY_SQL = _DISTINCT_SCORES + """,
+m AS (SELECT run_id, CASE is_adv WHEN 0 THEN 'clean' ELSE 'adv' END AS measure, margin AS s, label = 1 AS up FROM d
+  UNION ALL SELECT run_id, 'detector', score, is_adv = 1 FROM d WHERE score IS NOT NULL),
+r AS (SELECT run_id, measure, up, rank() OVER w + (count(*) OVER (PARTITION BY run_id, measure, s) - 1) / 2.0 AS mid
+  FROM m WINDOW w AS (PARTITION BY run_id, measure ORDER BY s)),
+c AS (SELECT run_id, measure, count(*) FILTER (up) AS p, count(*) FILTER (NOT up) AS n, sum(mid) FILTER (up) AS ranks FROM r GROUP BY ALL),
+a AS (SELECT run_id, measure, CASE WHEN p > 0 AND n > 0 THEN (ranks - p * (p + 1) / 2.0) / (p::DOUBLE * n) END AS auc FROM c)
+SELECT run_id, max(auc) FILTER (measure = 'clean') AS task_auc_clean, max(auc) FILTER (measure = 'adv') AS task_auc_adv,
+  max(auc) FILTER (measure = 'detector') AS detector_auc FROM a GROUP BY run_id
+"""
+
+# Both shares at every score that occurs on the day or in the first week.
+SCORE_DRIFT_SQL = _DISTINCT_SCORES + """,
+s AS (SELECT model_id, scored_at::DATE AS day, score FROM d WHERE is_adv = 0 AND score IS NOT NULL),
+ref AS (SELECT model_id, score FROM s JOIN (SELECT model_id, min(day) AS first FROM s GROUP BY model_id) USING (model_id) WHERE day < first + 7),
+days AS (SELECT DISTINCT model_id, day FROM s),
+u AS (SELECT model_id, day, score, 1 AS own, 0 AS early FROM s
+  UNION ALL SELECT model_id, day, score, 0, 1 FROM ref JOIN days USING (model_id)),
+t AS (SELECT model_id, day, sum(own) OVER up AS own, sum(early) OVER up AS early, sum(own) OVER everything AS owns, sum(early) OVER everything AS earlies FROM u
+  WINDOW up AS (PARTITION BY model_id, day ORDER BY score), everything AS (PARTITION BY model_id, day)),
+g AS (SELECT model_id, day, max(abs(own / owns - early / earlies)) AS shift FROM t GROUP BY ALL)
+SELECT s.model_id, s.day, count(*) AS rows, avg((score > coalesce(threshold, 0.5))::INTEGER) AS flagged_share, any_value(g.shift) AS shift
+FROM s JOIN g USING (model_id, day) JOIN model_meta m ON m.model_id = s.model_id GROUP BY s.model_id, s.day
+"""

@@ -29,8 +29,10 @@ def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     src = _source(folder)
     table, ckpt = _dirs(spark, "alert_stream", src)
     Mon.start_alerts(Mon.read_scored_stream(spark, src), _meta(spark, folder), table, ckpt).awaitTermination()
-    # Stored as written (no time zone); returned as a session timestamp like the hourly windows.
-    return spark.read.parquet(table).withColumn("scored_at", F.col("scored_at").cast("timestamp"))
+    # Stored without a time zone, in UTC; the parts give that instant in a session of any zone.
+    at = F.col("scored_at")
+    instant = F.make_timestamp(F.year(at), F.month(at), F.day(at), F.hour(at), F.minute(at), F.expr("extract(second from scored_at)"), F.lit("UTC"))
+    return spark.read.parquet(table).withColumn("scored_at", instant)
 
 
 def run_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowguard import schema as S
+from flowguard.session import path_exists, run_dir, write_table
 
 
 def _strict_cast(column: str, dtype: T.DataType, actual: T.DataType) -> F.Column:
@@ -42,19 +46,108 @@ def enforce_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
     return df.select(*[_strict_cast(f.name, f.dataType, actual[f.name]) for f in declared.fields])
 
 
+# A number as text: what a cast accepts beyond this, such as "1.5f" or blanks, would change the value.
+_WHOLE, _DECIMAL = r"^[+-]?\d+$", r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at these paths (files or folders), by their columns; only first lines are read here."""
+    jvm, found = spark._jvm, {}
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            file = status.getPath()
+            if file.getName().startswith(("_", ".")) or not status.getLen():
+                continue
+            codec, stream = codecs.getCodec(file), fs.open(file)
+            try:
+                line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")).readLine()
+            finally:
+                stream.close()
+            header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
+            missing = [f.name for f in S.FLOW_FILE_SCHEMA.fields if f.name not in header]
+            if missing or len(set(header)) < len(header):
+                raise ValueError(f"{file}: " + (f"missing columns: {', '.join(missing)}" if missing else "a column name occurs twice"))
+            found.setdefault(header, []).append(file.toString())
+    return found
+
+
+def read_flow_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of CSV flow files with their declared columns, by each file's own header.
+
+    ``file`` is the line's file and ``unreadable`` lists the columns whose value is not exactly of the
+    declared type; these are null. A line with too many or too few fields is unreadable as a whole, under
+    the name ``line``. ``record`` has its fields as text. An empty field is null. Fields may hold quotes,
+    written twice, and line breaks; so a file is read by one task: deliver large data in several files.
+    """
+    parts = []
+    for header, files in _files_by_header(spark, paths).items():
+        # Positions as names, so that columns that differ by case only stay apart.
+        names = {name: f"_{i}" for i, name in enumerate(header)}
+        schema = ", ".join(f"{c} string" for c in [*names.values(), "_bad"])
+        raw = spark.read.schema(schema).options(header=True, multiLine=True, quote='"', escape='"', columnNameOfCorruptRecord="_bad").csv(files)
+        text = {f.name: F.nullif(F.col(names[f.name]), F.lit("")) for f in S.FLOW_FILE_SCHEMA.fields}
+        columns, unreadable = [], [F.when(F.col("_bad").isNotNull(), F.lit("line"))]
+        for field in S.FLOW_FILE_SCHEMA.fields:
+            value, kind = text[field.name], field.dataType
+            if not isinstance(kind, T.StringType):
+                form = _DECIMAL if isinstance(kind, T.DoubleType) else _WHOLE
+                value = F.when(value.rlike(form), value.try_cast(kind))
+                if isinstance(kind, T.DoubleType):
+                    value = F.when(F.abs(value) < float("inf"), value)
+                unreadable.append(F.when(text[field.name].isNotNull() & value.isNull(), F.lit(field.name)))
+            columns.append(value.alias(field.name))
+        record = F.coalesce("_bad", F.to_json(F.struct(*[F.col(c).alias(name) for name, c in names.items() if name in text])))
+        parts.append(raw.select(*columns, F.col("_metadata.file_path").alias("file"), F.array_compact(F.array(*unreadable)).alias("unreadable"), record.alias("record")))
+    if not parts:
+        raise ValueError(f"no CSV files with a header at {', '.join(paths)}")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def scan_flow_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
     """Read the train and test CSV files into one tagged table with the declared schema.
 
-    Columns are matched by the exact names in the header, in any order; other columns are left out.
-    An empty field is null, and an unreadable one fails the job.
+    Columns are matched by the exact names in each file's header, in any order; other columns are left
+    out. An unreadable value or line fails the job.
     """
     parts = []
     for path, src in ((train_path, S.TRAIN_SRC), (test_path, S.TEST_SRC)):
-        raw = spark.read.option("header", True).csv(path)
-        parts.append(enforce_schema(raw, S.FLOW_FILE_SCHEMA).withColumn(S.SOURCE, F.lit(src)))
+        lines = read_flow_lines(spark, [path])
+        problem = F.concat(F.col("file"), F.lit(": unreadable value: "), F.array_join("unreadable", ", "), F.lit(" in "), F.col("record"))
+        # The check is part of a column that every use of the table needs.
+        tag = F.when(F.size("unreadable") > 0, F.raise_error(problem).cast("string")).otherwise(F.lit(src))
+        parts.append(lines.select(*[f.name for f in S.FLOW_FILE_SCHEMA.fields], tag.alias(S.SOURCE)))
     return parts[0].unionByName(parts[1])
 
 
+def ingest_flow_files(spark: SparkSession, deliveries: dict[str, list[str]], table: str, quarantine: str) -> DataFrame:
+    """Load CSV deliveries into the flow table at ``table`` and return it.
+
+    ``deliveries`` maps a source (train or test) to its files or folders. Lines that cannot be read go to
+    the table ``quarantine`` with their source, file, columns and fields. A flow is known by source and id:
+    the first one loaded stays, so loading files again, or after a run that broke off, adds only what is
+    missing. Nothing is ever rewritten.
+    """
+    lines = [read_flow_lines(spark, paths).withColumn(S.SOURCE, F.lit(src)) for src, paths in deliveries.items()]
+    lines = write_table(reduce(DataFrame.unionByName, lines), run_dir(spark, "delivered_lines"))
+    readable = F.size("unreadable") == 0
+    _append_new(lines.where(readable).select(*[f.name for f in S.FLOW_SCHEMA.fields]), table, list(S.KEY))
+    _append_new(lines.where(~readable).select(S.SOURCE, "file", "unreadable", "record"), quarantine, [S.SOURCE, "file", "record"])
+    return spark.read.schema(S.FLOW_SCHEMA).parquet(table)
+
+
+def _append_new(rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows, one for each key, whose key the table at ``path`` lacks."""
+    rows = rows.dropDuplicates(key)
+    if path_exists(rows.sparkSession, path):
+        rows = rows.join(rows.sparkSession.read.schema(rows.schema).parquet(path).select(*key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def scan_flow_table(df: DataFrame) -> DataFrame:
     """Enforce the declared 46-column schema on an already tagged flow table."""
     return enforce_schema(df, S.FLOW_SCHEMA)

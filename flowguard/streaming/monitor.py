@@ -92,7 +92,9 @@ def start_run_metrics(stream: DataFrame, table: str, checkpoint: str, available_
 def hourly_counts(stream: DataFrame, meta: DataFrame) -> DataFrame:
     """Distinct scored rows and flagged rows per hour of scoring time."""
     rows = flagged_rows(deduplicated(stream), meta)
-    return rows.groupBy(F.date_trunc("hour", F.col("scored_at")).alias("window_start")).agg(
+    # Truncated without going through an instant, as some zones skip or repeat an hour.
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("scored_at"), F.expr("extract(second from scored_at)"))
+    return rows.groupBy((F.col("scored_at") - past).alias("window_start")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_if(F.coalesce(F.col("flagged"), F.lit(False))).cast("long").alias("flagged_rows"))
 

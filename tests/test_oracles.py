@@ -41,6 +41,8 @@ CASES = [
     (SJ.model_comparison, SJ.MODEL_COMPARISON_SQL, 1),
     (SJ.scored_quality, SJ.SCORED_QUALITY_SQL, 1),
     (SJ.activation_quality, SJ.ACTIVATION_QUALITY_SQL, 2),
+    (SJ.ranking_quality, SJ.RANKING_QUALITY_SQL, 1),
+    (SJ.score_drift, SJ.SCORE_DRIFT_SQL, 2),
     (SJ.pair_distance, SJ.PAIR_DISTANCE_SQL, 3),
     (SJ.repulsion_loss, SJ.REPULSION_LOSS_SQL, 1),
     (SJ.attraction_loss, SJ.ATTRACTION_LOSS_SQL, 1),
