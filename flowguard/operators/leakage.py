@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +22,12 @@ def leaking_flows(train: DataFrame, test: DataFrame, features=S.FEATURES) -> Dat
     marked = [rows.withColumn("__print", F.xxhash64(nulls, *features)) for rows in (train, test)]
     shared = marked[0].select("__print").intersect(marked[1].select("__print"))
     known, asked = (rows.join(shared, "__print", "left_semi") for rows in marked)
-    counts = known.groupBy("__print", *[F.col(f).alias(f"__{f}") for f in features]) \
+    # As one column: nulls inside rows equal each other.
+    whole = F.struct(*features).alias("__row")
+    counts = known.groupBy("__print", whole) \
         .agg(F.count(F.lit(1)).alias("train_flows"), F.count_if(F.col(S.LABEL) == 1).alias("__ones"))
-    same = reduce(and_, [F.col(f).eqNullSafe(F.col(f"__{f}")) for f in features])
     conflicting = F.when(F.col(S.LABEL) == 1, F.col("train_flows") - F.col("__ones")).otherwise(F.col("__ones"))
-    return asked.join(counts.withColumnRenamed("__print", "__known"), (F.col("__print") == F.col("__known")) & same) \
-        .select("id", S.LABEL, "train_flows", conflicting.alias("conflicting"))
+    return asked.select("id", S.LABEL, "__print", whole).join(counts, ["__print", "__row"]).select("id", S.LABEL, "train_flows", conflicting.alias("conflicting"))
 
 
 def write_clean_test(test: DataFrame, leaks: DataFrame, path: str) -> DataFrame:

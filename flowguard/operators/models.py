@@ -124,6 +124,7 @@ def _stage_fn(kind: str, bmodels, attack: str, seed: int, n_table: int, carry: t
                         else:
                             cols["adv_score"] = pa.nulls(n, pa.float64())
                             cols["flagged"] = pa.nulls(n, pa.bool_())
+                        cols.update({c: batch.column(c) for c in carry})
                 elif kind == "detector_logits":
                     if not net.has_detectors:
                         continue
@@ -173,7 +174,7 @@ def model_stage(rows: DataFrame, models: dict[int, SavedModel], kind: str, attac
                 seed: int = SEED, n_table: int = len(S.FEATURES), carry: tuple = ()) -> DataFrame:
     """Apply every model to prepared rows (src, id, [label,] features) in one Arrow stage.
 
-    ``carry`` names input columns copied unchanged to each output row (``outcomes`` only),
+    ``carry`` names input columns copied unchanged to each output row (``outcomes`` and ``score``),
     so per-row attributes travel with the scores instead of being joined back later.
     """
     spark = rows.sparkSession
@@ -185,8 +186,8 @@ def model_stage(rows: DataFrame, models: dict[int, SavedModel], kind: str, attac
     if kind in ("perturb", "copies", "outcomes"):
         for m in models.values():
             resolve_attack(m, attack)
-    if carry and kind != "outcomes":
-        raise ValueError("only the outcomes stage carries input columns")
+    if carry and kind not in ("outcomes", "score"):
+        raise ValueError(f"the {kind} stage carries no input columns")
     cols = ["src", "id", "features"]
     if kind in ("perturb", "copies", "outcomes"):
         cols += ["label"]

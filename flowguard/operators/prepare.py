@@ -344,13 +344,17 @@ def fit_preparation(flows: DataFrame, seed: int = S.SPLIT_SEED) -> FittedPrepara
     return FittedPreparation(vocab, stats, SplitCutoffs.fit(train, quotas, S.STRATUM, seed, S.KEY))
 
 
-def apply_preparation(flows: DataFrame, fitted: FittedPreparation) -> DataFrame:
-    """Prepared rows (src, id, split, label, attack_cat, features): a projection of the flows."""
+def standardized_flows(flows: DataFrame, vocabulary: Vocabulary, statistics: ScalingStats) -> DataFrame:
+    """Flows with their encoded and scaled features (src, id, label, attack_cat, features)."""
     encoded = flows.select(*S.KEY, S.LABEL, S.STRATUM,
-                           *fitted.vocabulary.lookups(S.CATEGORICAL),
+                           *vocabulary.lookups(S.CATEGORICAL),
                            *[F.col(f) for f in S.FEATURES if f not in S.CATEGORICAL])
-    standardized = encoded.select(*S.KEY, S.LABEL, S.STRATUM,
-                                  fitted.statistics.standardized(feature_inputs()).alias("features"))
+    return encoded.select(*S.KEY, S.LABEL, S.STRATUM, statistics.standardized(feature_inputs()).alias("features"))
+
+
+def apply_preparation(flows: DataFrame, fitted: FittedPreparation) -> DataFrame:
+    """Prepared rows (src, id, split, label, attack_cat, features): a projection of the flows."""
+    standardized = standardized_flows(flows, fitted.vocabulary, fitted.statistics)
     split = F.when(F.col(S.SOURCE) == S.TRAIN_SRC, F.col("split")).otherwise(F.lit("test"))
     return fitted.cutoffs.label(standardized, S.STRATUM).select(
         *S.KEY, split.alias("split"), S.LABEL, S.STRATUM, "features")

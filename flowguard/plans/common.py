@@ -54,15 +54,15 @@ class Tables:
 
     @cached_property
     def raw_flows(self) -> DataFrame:
-        if len(self.flow_paths) == 2:
-            return scan_flow_files(self.spark, *self.flow_paths)
+        if self.flow_paths[0].endswith(".csv"):
+            return scan_flow_files(self.spark, {path.rsplit("/", 1)[1].removesuffix(".csv"): path for path in self.flow_paths})
         return read_flows(self.spark, *self.flow_paths)
 
     @cached_property
     def flow_paths(self) -> list[str]:
         base = self.folder.rstrip("/")
-        train = f"{base}/train.csv"
-        return [train, f"{base}/test.csv"] if path_exists(self.spark, train) else [f"{base}/flow_records.parquet"]
+        files = [f"{base}/{src}.csv" for src in (S.TRAIN_SRC, S.TEST_SRC)]
+        return [f for f in files if path_exists(self.spark, f)] or [f"{base}/flow_records.parquet"]
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -88,6 +88,17 @@ class Tables:
     def fitted(self) -> P.FittedPreparation:
         return P.fitted_for(self.flows, self.flow_stamp)
 
+    @cached_property
+    def test_rows(self) -> DataFrame:
+        """Prepared test flows: by the vocabulary and statistics stored with the saved models, where there
+        are any, else by those of the folder's training flows."""
+        stored = f"{(self.models_folder or self.folder).rstrip('/')}/vocabulary.parquet"
+        if not path_exists(self.spark, stored):
+            return self.split("test")
+        vocabulary = P.Vocabulary.collect(self.read_models("vocabulary"))
+        statistics = P.ScalingStats.from_frame(self.read_models("statistics"))
+        return P.standardized_flows(self.flows.where(F.col(S.SOURCE) == S.TEST_SRC), vocabulary, statistics)
+
     def split(self, name: str) -> DataFrame:
         return self.prepared.prepared.where(F.col("split") == name)
 

@@ -74,12 +74,13 @@ def detector_logits(spark: SparkSession, folder: str) -> DataFrame:
 def score_from_saved(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Score test flows with every valid saved model and merge them into the prediction table; return them.
 
-    ``models`` is a folder of saved models, such as one that a training job wrote; else those of ``folder``."""
+    ``models`` is a folder of saved models, such as one that a training job wrote; else those of ``folder``.
+    Models stored with their preparation need no training flows in the folder."""
     t = Tables(spark, folder, models)
     for r in collect_bounded(t.catalog_check.where(~F.col("valid")), what="model catalog"):
         log.warning("rejecting model %s: %s", r["model_id"], r["reason"])
     C.warn_configs(C.rebuild_configs(t.meta.where(F.col("model_id").isin(t.valid_ids))))
-    scored = M.model_stage(t.split("test"), t.models, "score")
+    scored = M.model_stage(t.test_rows, t.models, "score")
     scored = write_table(scored, run_dir(spark, "scored"))
     upsert_table(scored, output_dir(spark, "predictions"), ["model_id", "src", "id"])
     return scored

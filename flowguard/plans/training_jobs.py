@@ -19,6 +19,7 @@ from flowguard.operators.history import epoch_stats
 from flowguard.operators.models import model_stage
 from flowguard.plans.common import Tables
 from flowguard.session import collect_bounded, run_dir, write_table
+from flowguard.sources.catalog import catalog_entries
 
 log = logging.getLogger("flowguard")
 
@@ -55,7 +56,8 @@ def train_epoch(spark: SparkSession, folder: str) -> DataFrame:
     """One epoch of each valid model from its saved weights; epoch statistics."""
     t = Tables(spark, folder)
     runs = {mid: (m, None, T.TrainSettings.for_model(m)) for mid, m in t.models.items()}
-    _, log = T.train_epochs(T.deal_batches(t.split("train")), runs, 0)
+    batch_size = min((settings.batch_size for _, _, settings in runs.values()), default=512)
+    _, log = T.train_epochs(T.deal_batches(t.split("train"), batch_size=batch_size), runs, 0)
     return _epoch_stats(spark, log)
 
 
@@ -92,30 +94,58 @@ def fit_many(data: T.Batches, val_rows: DataFrame, starts: dict) -> tuple[dict,
     return best, history.select([part.split()[0] for part in HISTORY_SCHEMA.split(", ")])
 
 
-def save_models(models: dict, catalog: Tables, val_rows: DataFrame, changes: dict, path: str) -> None:
+def save_models(models: dict, meta: DataFrame, features: DataFrame, fitted: P.FittedPreparation, val_rows: DataFrame, path: str) -> None:
     """Write trained models as a folder that scoring jobs read like any other saved models.
 
-    Each keeps the features, mask and settings of the catalog entry it was trained for, with
-    ``changes`` to the settings. A detector's threshold is the best one on the validation rows.
+    ``meta`` and ``features`` are the models' catalog entries; settings come from the models. A detector's
+    threshold is the best one on the validation rows. The vocabulary and scaling statistics go with the
+    models, so that they can score flows without the training data.
     """
     spark, ids = val_rows.sparkSession, list(models)
-    meta = catalog.meta.where(F.col("model_id").isin(ids))
+    columns, meta = meta.columns, meta.where(F.col("model_id").isin(ids))
     if detectors := {mid: m for mid, m in models.items() if m.network.has_detectors}:
         copies = model_stage(val_rows, detectors, "copies", attack="train")
         scores = copies.select("model_id", "is_adv", adv_score_mean("det_logits").alias("adv_score"))
         meta = upsert_thresholds(meta, best_from_scores(scores, "model_id"))
-    kept = {name: value for name, value in changes.items() if name in S.CONFIG_KEYS}
-    configs = spark.createDataFrame([(mid, json.dumps(m.config | kept)) for mid, m in models.items()], "model_id long, config_json string")
-    meta = meta.drop("config_json").join(F.broadcast(configs), "model_id").select(*catalog.meta.columns)
+    configs = spark.createDataFrame([(mid, json.dumps(m.config)) for mid, m in models.items()], "model_id long, config_json string")
+    meta = meta.drop("config_json").join(F.broadcast(configs), "model_id").select(*columns)
     tensors = [(mid, *key, p.size // p.shape[0], p.reshape(-1).tolist()) for mid, m in models.items() for key, p in parameters(m.network).items()]
     weights = (spark.createDataFrame(tensors, "model_id long, head int, layer int, param string, width int, total array<double>")
                .select("*", F.posexplode("total").alias("place", "value"))
                .select("model_id", "head", "layer", "param", F.expr("int(place div width)").alias("r"), F.expr("place % width").alias("c"), "value"))
     write_table(weights, f"{path}/model_weights.parquet")
-    write_table(catalog.model_features.where(F.col("model_id").isin(ids)), f"{path}/model_features.parquet")
+    write_table(features.where(F.col("model_id").isin(ids)), f"{path}/model_features.parquet")
+    write_table(fitted.vocabulary.to_frame(spark), f"{path}/vocabulary.parquet")
+    write_table(fitted.statistics.to_frame(spark), f"{path}/statistics.parquet")
     write_table(meta, f"{path}/model_meta.parquet")
 
 
+def release_detector(spark: SparkSession, folder: str, out: str | None = None, **settings) -> DataFrame:
+    """Train a detector from settings alone, store it with all it needs, and score the test flows with it.
+
+    ``settings`` replace the defaults of a saved model's configuration, such as ``epochs`` or ``hidden``.
+    The model kept is that of the best validated epoch. It is stored in ``out``, a new folder unless given,
+    with its threshold, preparation and the statistics of its epochs, and read from there for scoring.
+    """
+    t = Tables(spark, folder)
+    model = T.new_detector(1, settings)
+    train, val, run = t.split("train"), t.split("val"), T.TrainSettings.for_model(model)
+    best, history = fit_many(T.deal_batches(train, batch_size=run.batch_size), val, {model.model_id: (model, run)})
+    out = out or run_dir(spark, "released")
+    write_table(history, f"{out}/history.parquet")
+    save_models(best, *catalog_entries(spark, best), t.fitted, val, out)
+    log.info("the released model is in %s", out)
+    return score_release(spark, folder, out)
+
+
+def score_release(spark: SparkSession, folder: str, released: str) -> DataFrame:
+    """Score the test flows of a folder, which need not hold training flows, with a released model."""
+    stored = Tables(spark, folder, released)
+    scored = model_stage(stored.test_rows, stored.models, "score", carry=(S.LABEL,))
+    (model,) = stored.models.values()
+    return scored.select("src", "id", F.col(S.LABEL).cast("int").alias(S.LABEL), "prediction", "adv_score", F.lit(float(model.threshold)).alias("threshold"), "flagged")
+
+
 def _fit_family(spark: SparkSession, folder: str, family: str, out: str | None, changes: dict) -> DataFrame:
     t = Tables(spark, folder)
     train, val = t.split("train"), t.split("val")
@@ -127,9 +157,12 @@ def _fit_family(spark: SparkSession, folder: str, family: str, out: str | None,
         starts[mid] = (T.fresh_model(m, settings.seed), settings)
     if not starts:
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    best, history = fit_many(T.deal_batches(train), val, starts)
+    batch_size = min(settings.batch_size for _, settings in starts.values())
+    best, history = fit_many(T.deal_batches(train, batch_size=batch_size), val, starts)
     out = out or run_dir(spark, f"fitted_{family}")
-    save_models(best, t, val, changes, out)
+    kept = {name: value for name, value in changes.items() if name in S.CONFIG_KEYS}
+    best = {mid: replace(m, config=m.config | kept) for mid, m in best.items()}
+    save_models(best, t.meta, t.model_features, t.fitted, val, out)
     log.info("trained models are in %s", out)
     return history
 
@@ -162,8 +195,9 @@ def select_margins(spark: SparkSession, folder: str, factors=(1.0, 2.0, 5.0), se
     if not chosen:
         return spark.createDataFrame(out, "model_id bigint, cand_pos int, factor double, margins array<double>, "
                                           "base_distances array<double>, score double, is_best boolean")
-    data = T.deal_batches(train)
-    probe = T.deal_batches(P.head_sample(train, k=probe_size), data.class_weights)
+    batch_size = min(bases[mid].batch_size for mid in chosen)
+    data = T.deal_batches(train, batch_size=batch_size)
+    probe = T.deal_batches(P.head_sample(train, k=probe_size), data.class_weights, batch_size)
     # Warm-up of every model on the probe rows without the distance loss, side by side.
     warm_settings = {mid: replace(bases[mid], epochs=warmup_epochs, act=None, lambda_act=0.0) for mid in chosen}
     runs = {mid: (T.fresh_model(m, bases[mid].seed), None, warm_settings[mid]) for mid, m in chosen.items()}

@@ -8,6 +8,7 @@ broadcasts the result to executors.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 from dataclasses import dataclass
@@ -246,6 +247,21 @@ def load_models(meta: DataFrame, weights: DataFrame, features: DataFrame,
     return out
 
 
+def catalog_entries(spark, models: dict[int, SavedModel]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``model_meta`` and ``model_features`` that describe these models."""
+    meta, features, now = [], [], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    for mid, m in models.items():
+        layers, detector = m.network.backbone.layers, m.family == "detector"
+        meta.append((mid, m.family, m.use_act_loss, layers[3 if detector else 0].weight.shape[0], m.network.heads[0].layers[3].weight.shape[0] if detector else None,
+                     layers[m.network.taps[1]].weight.shape[0], float(m.threshold), float(m.eps), m.pgd_steps, float(m.pgd_alpha), float(m.evade_weight),
+                     m.train_attack, m.eval_attack, list(m.act_margin) if m.act_margin else None, json.dumps(m.config), now))
+        features += [(mid, i, f, float(k)) for i, (f, k) in enumerate(zip(m.features, m.mask))]
+    return (spark.createDataFrame(meta, "model_id long, family string, use_act_loss boolean, hidden int, detector_hidden int, last_width int, threshold double, "
+                                        "eps double, pgd_steps int, pgd_alpha double, evade_weight double, train_attack string, eval_attack string, "
+                                        "act_margin array<double>, config_json string, saved_at timestamp_ntz"),
+            spark.createDataFrame(features, "model_id long, pos int, feature string, mask double"))
+
+
 def valid_model_ids(check: DataFrame, families=S.FAMILIES) -> list[int]:
     return sorted(r[0] for r in collect_bounded(check.where(F.col("valid")).select("model_id"),
                                                 what="model catalog"))

@@ -108,20 +108,20 @@ def read_flow_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def scan_flow_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    """Read the train and test CSV files into one tagged table with the declared schema.
+def scan_flow_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Read CSV files, given for each source (train or test), into one tagged table with the declared schema.
 
     Columns are matched by the exact names in each file's header, in any order; other columns are left
     out. An unreadable value or line fails the job.
     """
     parts = []
-    for path, src in ((train_path, S.TRAIN_SRC), (test_path, S.TEST_SRC)):
+    for src, path in paths.items():
         lines = read_flow_lines(spark, [path])
         problem = F.concat(F.col("file"), F.lit(": unreadable value: "), F.array_join("unreadable", ", "), F.lit(" in "), F.col("record"))
         # The check is part of a column that every use of the table needs.
         tag = F.when(F.size("unreadable") > 0, F.raise_error(problem).cast("string")).otherwise(F.lit(src))
         parts.append(lines.select(*[f.name for f in S.FLOW_FILE_SCHEMA.fields], tag.alias(S.SOURCE)))
-    return parts[0].unionByName(parts[1])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ingest_flow_files(spark: SparkSession, deliveries: dict[str, list[str]], table: str, quarantine: str) -> DataFrame:

@@ -24,7 +24,7 @@ def test_each_file_has_its_own_columns_and_quotes(spark, tmp_path):
     other = ["extra", "Proto", *reversed(COLUMNS)]
     write(folder / "b.csv", other, line(other, id=2, sbytes=5, dbytes=7, proto="Tcp ", service='""', dur="1e-3", stcpb="9007199254740993"))
     test = write(tmp_path / "test.csv", COLUMNS, line(COLUMNS, id=1))
-    rows = {(r.src, r.id): r for r in scan_flow_files(spark, str(folder), test).collect()}
+    rows = {(r.src, r.id): r for r in scan_flow_files(spark, {"train": str(folder), "test": test}).collect()}
     assert len(rows) == 3 and all((r.sbytes, r.dbytes) == (5, 7) for r in rows.values() if r.src == "train")
     first, second = rows["train", 1], rows["train", 2]
     assert (first.service, first.attack_cat, first.state) == ('say "hi", twice', " Two\nlines ", None)
@@ -36,7 +36,7 @@ def test_each_file_has_its_own_columns_and_quotes(spark, tmp_path):
 def test_unreadable_lines_fail_a_scan_and_are_set_aside_by_a_load(spark, tmp_path, bad):
     path = write(tmp_path / "flows.csv", COLUMNS, line(COLUMNS, id=1), bad, line(COLUMNS, id=3))
     with pytest.raises(Exception, match="unreadable"):
-        scan_flow_files(spark, path, path).collect()
+        scan_flow_files(spark, {"train": path}).collect()
     table, aside = str(tmp_path / "table"), str(tmp_path / "aside")
     for _ in range(2):
         assert sorted(r.id for r in ingest_flow_files(spark, {"train": [path]}, table, aside).collect()) == [1, 3]

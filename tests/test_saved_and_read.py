@@ -112,3 +112,18 @@ def test_perturbed_copies_and_their_report(spark, folder):
         right.setdefault(r["model_id"], []).append(r["prediction"] == labels[r["src"], r["id"]])
     for r in model_jobs.evaluate(spark, folder).collect():
         assert r["clean_accuracy"] == pytest.approx(np.mean(right[r["model_id"]]))
+
+
+def test_released_detector_needs_no_training_flows(spark, folder, tmp_path):
+    out, alone = str(tmp_path / "released"), tmp_path / "later"
+    scored = training_jobs.release_detector(spark, folder, out, epochs=2, hidden=16, detector_hidden=8, batch_size=64, pgd_steps=3)
+    alone.mkdir()
+    Tables(spark, folder).flows.where("src = 'test'").write.parquet(str(alone / "flow_records.parquet"))
+    again = training_jobs.score_release(spark, str(alone), out)
+    assert scored.count() == Tables(spark, folder).split("test").count()
+    assert scored.exceptAll(again).isEmpty() and scored.where("flagged <> (adv_score > threshold)").isEmpty()
+    assert model_jobs.score_from_saved(spark, str(alone), out).count() == again.count()
+    model = Tables(spark, folder, out).models[1]
+    assert model.config["epochs"] == 2 and len(model.features) == len(S.FEATURES) and spark.read.parquet(f"{out}/history.parquet").count() == 2
+    with pytest.raises(ValueError, match="hiden"):
+        training_jobs.release_detector(spark, folder, hiden=16)

@@ -1,5 +1,7 @@
 """Training: exact gradients whatever the partitioning, and models that learn side by side as alone."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -26,7 +28,7 @@ def assert_same(left, right, **limits):
 
 
 def test_partitions_and_company_do_not_change_the_weights(tables):
-    data = T.deal_batches(tables.split("train"), batches=3)
+    data = T.deal_batches(tables.split("train"), batch_size=math.ceil(tables.split("train").count() / 3))
     whole, log = epoch_of(data, tables.models)
     spread = T.Batches(data.rows.repartition(8), data.counts, data.class_weights)
     for mid, model in tables.models.items():
@@ -40,7 +42,7 @@ def test_partitions_and_company_do_not_change_the_weights(tables):
 
 def test_step_is_adam_on_the_gradient_of_all_rows(tables):
     mid, model = next(iter(tables.models.items()))
-    data = T.deal_batches(tables.split("train"), batches=1)
+    data = T.deal_batches(tables.split("train"), batch_size=10**6)
     after, _ = epoch_of(data, {mid: model})
     settings = T.TrainSettings.for_model(model)
     # The first step of Adam moves every weight by the rate, against the sign of its gradient.
@@ -97,3 +99,12 @@ def test_margin_search_scales_the_natural_distances(spark, data_dir):
         assert run.score[run.is_best].item() == run.score.max()
         for row in run.itertuples():
             np.testing.assert_allclose(row.margins, row.factor * np.array(row.base_distances))
+
+
+def test_updates_follow_the_batch_size_up_to_a_limit(tables, monkeypatch):
+    train = tables.split("train")
+    n = train.count()
+    assert len(T.deal_batches(train, batch_size=n // 4 + 1).counts) == 4
+    monkeypatch.setattr(T, "MOST_BATCHES", 2)
+    larger = T.deal_batches(train, batch_size=math.ceil(n / 8))
+    assert len(larger.counts) == 2 and larger.rate == 2
