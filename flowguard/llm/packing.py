@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 KEYS_PER_BUCKET = 2_000_000
 U8, I8, I4, F4 = "<u8", "<i8", "<i4", "<f4"
@@ -55,14 +54,14 @@ def parts(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
     return [(int(numbers[a]), int(a), int(b)) for a, b in zip(edges[:-1], edges[1:])]
 
 
-def corpus_totals(asked: DataFrame) -> DataFrame:
+def corpus_totals(asked: DataFrame, n_keys: int) -> DataFrame:
     """For each block's keys, their counts in all blocks: ``block, bucket, totals``.
 
-    ``asked`` has ``block``, its distinct ``keys`` (packed, rising), their ``counts``
-    (packed I4) and their number ``n_keys``. Joined by ascending bucket, a block's totals (packed I8)
+    ``asked`` has ``block``, its distinct ``keys`` (packed, rising) and their ``counts`` (packed I4), about
+    ``n_keys`` in all. Joined by ascending bucket, a block's totals (packed I8)
     are in the order of its keys.
     """
-    bits = int((asked.agg(F.sum("n_keys")).first()[0] or 0) // KEYS_PER_BUCKET).bit_length()
+    bits = int(n_keys // KEYS_PER_BUCKET).bit_length()
     cell = pa.schema([("bucket", pa.int64()), ("block", pa.string()), ("keys", pa.binary()), ("counts", pa.binary())])
 
     def cut(batches):

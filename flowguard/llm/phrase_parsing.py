@@ -90,24 +90,23 @@ class Parse:
         return np.cumsum(change[:-1]) > 0
 
 
-def _blocks(documents, key, text, length):
+def _blocks(documents, key, text):
     kind = documents.schema[key].dataType.simpleString()
-    schema = f"block string, ids array<{kind}>, ends array<long>, text binary, keys binary, counts binary, n_keys long"
+    schema = f"block string, ids array<{kind}>, ends array<long>, text binary"
     arrow = to_arrow_schema(documents.sparkSession.createDataFrame([], schema).schema)
 
     def built(batches):
         for batch in batches:
             for rows, data, offsets in spans.text_runs(batch["text"]):
-                keys, counts = Parse(data, offsets, length).phrase_keys()
                 row = {"block": uuid.uuid4().hex, "ids": batch["id"][rows.start : rows.stop].to_pylist(), "ends": offsets[1:].tolist(),
-                       "text": zstandard.ZstdCompressor(level=3).compress(data.tobytes()), "keys": packing.packed_rising(keys),
-                       "counts": packing.packed(counts, packing.I4), "n_keys": len(keys)}
+                       "text": zstandard.ZstdCompressor(level=3).compress(data.tobytes())}
                 yield pa.RecordBatch.from_pylist([row], schema=arrow)
 
     return documents.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(built, schema)
 
 
 def _read(block, length):
+    """A block's bytes, the offsets of its texts in them, and their parse."""
     row = block.select(["ends", "text"]).to_pylist()[0]
     data = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["text"]), np.uint8)
     offsets = np.append(0, row["ends"]).astype(np.int64)
@@ -128,19 +127,29 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     spark = documents.sparkSession
     ship_package(spark)
-    blocks = write_table(_blocks(documents, key, text, length), run_dir(spark, "text_blocks"))
-    texts = blocks.select("block", "ids", "ends", "text")
-    phrases = write_table(packing.corpus_totals(blocks), run_dir(spark, "phrase_totals"))
+    texts = write_table(_blocks(documents, key, text), run_dir(spark, "text_blocks"))
     asked_schema = "block string, keys binary, counts binary, n_keys long"
 
+    def asked_row(block, keys, counts):
+        return pa.table({"block": block, "keys": [packing.packed_rising(keys)], "counts": [packing.packed(counts, packing.I4)], "n_keys": [len(keys)]})
+
+    def ask_phrases(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                yield from asked_row(row["block"], *_read(row, length)[2].phrase_keys()).to_batches()
+
+    phrases = packing.corpus_totals(texts.select("block", "ends", "text").mapInArrow(ask_phrases, asked_schema),
+                                    2 * (texts.select(F.sum(F.element_at("ends", -1))).first()[0] or 0) >> PHRASE_BITS)
+    phrases = write_table(phrases, run_dir(spark, "phrase_totals"))
+
     def ask(block, replies):
         _, _, parse = _read(block, length)
         keys, counts = np.unique(parse.string_hashes(parse.open_starts(_totals(replies))), return_counts=True)
-        return pa.table({"block": block["block"], "keys": [packing.packed_rising(keys)],
-                         "counts": [packing.packed(counts, packing.I4)], "n_keys": [len(keys)]})
+        return asked_row(block["block"], keys, counts)
 
     asked = write_table(texts.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(ask, asked_schema), run_dir(spark, "strings"))
-    strings = packing.corpus_totals(asked)
+    strings = packing.corpus_totals(asked, asked.agg(F.sum("n_keys")).first()[0] or 0)
     replies = phrases.withColumn("level", F.lit(0)).unionByName(strings.withColumn("level", F.lit(1)))
     schema = f"{key} {documents.schema[key].dataType.simpleString()}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
