@@ -28,6 +28,8 @@ from flowguard.session import run_dir, write_table
 REPEAT_BYTES = 400
 #: Bytes that decide a cut, and the mean distance of cuts as a power of two.
 TRIGGER_BYTES, PHRASE_BITS = 12, 5
+#: Texts held together in one block, unless a single one is longer; a task needs about 60 times as much memory.
+BLOCK_BYTES = 2 << 20
 
 
 class Parse:
@@ -97,7 +99,7 @@ def _blocks(documents, key, text):
 
     def built(batches):
         for batch in batches:
-            for rows, data, offsets in spans.text_runs(batch["text"]):
+            for rows, data, offsets in spans.text_runs(batch["text"], BLOCK_BYTES):
                 row = {"block": uuid.uuid4().hex, "ids": batch["id"][rows.start : rows.stop].to_pylist(), "ends": offsets[1:].tolist(),
                        "text": zstandard.ZstdCompressor(level=3).compress(data.tobytes())}
                 yield pa.RecordBatch.from_pylist([row], schema=arrow)

@@ -48,7 +48,7 @@ def test_odd_and_repetitive_texts(spark, monkeypatch, length):
 
 
 def test_equal_strings_meet_across_runs_of_texts(spark, monkeypatch):
-    monkeypatch.setattr(phrase_parsing.spans.text_runs, "__defaults__", (1000,))
+    monkeypatch.setattr(phrase_parsing, "BLOCK_BYTES", 1000)
     texts = ["".join(random.Random(i % 7).choices("abcdefgh ", k=900)) + str(i) for i in range(30)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     found = {r.doc_id: bytes(r.kept) for r in remove_repeats(frame).collect()}
