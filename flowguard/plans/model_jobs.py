@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowguard import schema as S
 from flowguard.operators import attack_audit as A
 from flowguard.operators import models as M
+from flowguard.operators.explain import explain_predictions as explained
 from flowguard.operators import robustness as R
 from flowguard.operators.scored import _rates, _detector_select, _run_counts, with_flags
 from flowguard.plans.common import Tables
@@ -195,6 +196,18 @@ def attack_feasibility(spark: SparkSession, folder: str) -> DataFrame:
     return A.attack_feasibility(t.split("test"), t.models, ranges, t.fitted.statistics)
 
 
+def worst_case_evasion(spark: SparkSession, folder: str) -> DataFrame:
+    """Caught intrusions that slip past each valid model when the attacker keeps whichever attack works."""
+    t = Tables(spark, folder)
+    return A.worst_case_evasion(t.split("test").where(F.col(S.LABEL) == 1), t.models)
+
+
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The three features that speak most for each valid model's prediction of each test flow."""
+    t = Tables(spark, folder)
+    return explained(t.split("test"), t.models)
+
+
 # DuckDB SQL of the settings rebuild.
 CONFIG_REBUILD_SQL = """
 WITH m AS (SELECT model_id, config_json::JSON AS j, json_keys(config_json::JSON) AS k FROM model_meta

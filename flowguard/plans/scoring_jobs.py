@@ -12,6 +12,7 @@ from flowguard.operators import calibrate as Cal
 from flowguard.operators import distributions as D
 from flowguard.operators import history as H
 from flowguard.operators import scored as Sc
+from flowguard.operators.blind_spots import blind_spots as find_blind_spots
 from flowguard.operators.scored import task_loss as _task_loss
 from flowguard.plans.common import Tables
 from flowguard.session import output_dir, run_dir, upsert_table, write_table
@@ -466,6 +467,12 @@ def score_drift(spark: SparkSession, folder: str) -> DataFrame:
     return D.score_drift(t.scored, t.meta)
 
 
+def blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of traffic in which each model misses intrusions or raises false alarms."""
+    t = Tables(spark, folder)
+    return find_blind_spots(t.scored, t.read("scored_flows"), t.flows, t.meta)
+
+
 def head_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Whether both detector heads pull their weight: agreement and per-head rates per run."""
     t = Tables(spark, folder)
@@ -513,3 +520,13 @@ g AS (SELECT model_id, day, max(abs(own / owns - early / earlies)) AS shift FROM
 SELECT s.model_id, s.day, count(*) AS rows, avg((score > coalesce(threshold, 0.5))::INTEGER) AS flagged_share, any_value(g.shift) AS shift
 FROM s JOIN g USING (model_id, day) JOIN model_meta m ON m.model_id = s.model_id GROUP BY s.model_id, s.day
 """
+
+BLIND_SPOTS_SQL = _DISTINCT_SCORES.replace("run_id, model_id,", "run_id, row_id, model_id, logits,") + """,
+f AS (SELECT DISTINCT src, id, coalesce(proto, 'nan') AS proto, coalesce(service, 'nan') AS service, coalesce(state, 'nan') AS state FROM flow_records),
+r AS (SELECT d.model_id, proto, service, state, is_adv, label, logits[2] > logits[1] AS alarm, coalesce(score > coalesce(threshold, 0.5), false) AS flagged
+  FROM d JOIN (SELECT DISTINCT * FROM scored_flows) USING (run_id, row_id) JOIN f USING (src, id) LEFT JOIN model_meta m ON m.model_id = d.model_id)
+SELECT model_id, proto, service, state, count(*) FILTER (is_adv = 0 AND label = 1) AS intrusions, count(*) FILTER (is_adv = 0 AND label = 0) AS benign,
+  avg((NOT alarm)::INTEGER) FILTER (is_adv = 0 AND label = 1) AS missed_share, avg(alarm::INTEGER) FILTER (is_adv = 0 AND label = 0) AS false_alarm_share,
+  avg((NOT alarm AND NOT flagged)::INTEGER) FILTER (is_adv = 1 AND label = 1) AS evaded_share
+FROM r GROUP BY model_id, CUBE (proto, service, state)
+"""

@@ -5,7 +5,7 @@ import math
 import duckdb
 
 TABLES = ("flow_records", "scored_rows", "activations", "train_batches", "val_epochs",
-          "model_meta", "model_weights", "model_features")
+          "model_meta", "model_weights", "model_features", "scored_flows")
 
 
 def duck(folder: str, sql: str):

@@ -11,6 +11,7 @@ from flowguard import schema as S
 from flowguard.functions import network as N
 from flowguard.operators import distributions as D
 from flowguard.operators import prepare as P
+from flowguard.operators.models import perturb_rows
 from flowguard.operators.leakage import leaking_flows, write_clean_test
 from flowguard.plans import model_jobs
 from flowguard.plans.common import Tables
@@ -89,3 +90,37 @@ def test_feasibility_in_original_units(spark, attacked):
         assert math.isclose(r.below_share, (inside & (copy < low)).mean()) and math.isclose(r.above_share, (inside & (copy > high)).mean())
         assert math.isclose(r.raw_step, t.models[mid].eps * s.scale)
     assert any(r.below_share > 0 for r in found.values())
+
+
+def test_worst_case_counts_any_working_attack(spark, attacked):
+    t, x, y, at, _ = attacked
+    rows = t.split("test").where("label = 1").select("features", F.xxhash64("src", "id").alias("k")).collect()
+    x, keys, y = np.array([r.features for r in rows]), np.array([r.k for r in rows]), np.ones(len(rows), int)
+    for r in model_jobs.worst_case_evasion(spark, t.folder).collect():
+        m = t.models[r.model_id]
+
+        def caught(rows):
+            seen = m.network.forward(rows)
+            return (seen.logits.argmax(1) == 1) | (N.sigmoid(seen.det_logits).mean(1) > m.threshold if m.network.has_detectors else False)
+
+        clean = caught(x[:, at[r.model_id]])
+        names = ["fgsm", "pgd", *["pgd_adaptive"] * m.network.has_detectors]
+        evaded = np.array([clean & ~caught(perturb_rows(m, x[:, at[r.model_id]], y, keys, name)) for name in names])
+        shares = [*evaded.sum(1), evaded.any(0).sum()]
+        shares = [s / clean.sum() for s in shares] if clean.any() else [None] * len(shares)
+        expected = [*shares[:-1], *[None] * (3 - len(names)), shares[-1]]
+        found = [r.fgsm_evaded, r.pgd_evaded, r.adaptive_evaded, r.worst_evaded]
+        assert (r.rows, r.caught) == (len(y), clean.sum()) and all(a is b is None or math.isclose(a, b) for a, b in zip(found, expected))
+
+
+def test_reasons_are_the_largest_falls_of_the_margin(spark, attacked):
+    t, x, _, at, _ = attacked
+    order = {(r.src, r.id): i for i, r in enumerate(t.split("test").collect())}
+    for r in model_jobs.explain_predictions(spark, t.folder).where("id % 9 = 0").collect():
+        m, row = t.models[r.model_id], x[order[r.src, r.id]][at[r.model_id]]
+        logits = m.network.forward(row[None]).logits[0]
+        margin = lambda z: z[r.prediction] - z[1 - r.prediction]
+        falls = {f: round(margin(logits) - margin(m.network.forward(np.where(np.arange(len(row)) == i, 0, row)[None]).logits[0]), 6) for i, f in enumerate(m.features)}
+        best = sorted((f for f in falls if falls[f] > 0), key=lambda f: -falls[f])[:3]
+        assert r.prediction == logits.argmax() and math.isclose(r.margin, margin(logits), abs_tol=1e-9)
+        assert np.allclose(r.contributions, [falls[f] for f in best], atol=2e-6) and len(r.reasons) == len(best)

@@ -43,6 +43,7 @@ CASES = [
     (SJ.activation_quality, SJ.ACTIVATION_QUALITY_SQL, 2),
     (SJ.ranking_quality, SJ.RANKING_QUALITY_SQL, 1),
     (SJ.score_drift, SJ.SCORE_DRIFT_SQL, 2),
+    (SJ.blind_spots, SJ.BLIND_SPOTS_SQL, 4),
     (SJ.pair_distance, SJ.PAIR_DISTANCE_SQL, 3),
     (SJ.repulsion_loss, SJ.REPULSION_LOSS_SQL, 1),
     (SJ.attraction_loss, SJ.ATTRACTION_LOSS_SQL, 1),
