@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,18 +40,6 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return output_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``SparkContext.checkpoint`` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "rdd"))
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (survives executor loss)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def collect_bounded(df: DataFrame, limit: int = COLLECT_ROW_LIMIT, what: str = "table") -> list:
     """Collect a lookup table after proving it is small."""
     rows = df.limit(limit + 1).collect()
@@ -89,10 +76,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
 def _versions(spark: SparkSession, path: str) -> list[str]:
     """Complete versions of an upserted table, oldest first; none if nothing was written yet."""
     as_path = spark._jvm.org.apache.hadoop.fs.Path

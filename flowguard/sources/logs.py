@@ -19,10 +19,6 @@ def distinct_scored(scored: DataFrame) -> DataFrame:
     return scored.dropDuplicates(list(SCORED_KEY))
 
 
-def distinct_activations(acts: DataFrame) -> DataFrame:
-    return acts.dropDuplicates(list(ACTIVATION_KEY))
-
-
 def distinct_batches(batches: DataFrame) -> DataFrame:
     return batches.dropDuplicates(list(BATCH_KEY))
 
