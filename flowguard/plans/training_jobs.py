@@ -128,7 +128,7 @@ def release_detector(spark: SparkSession, folder: str, out: str | None = None, *
     with its threshold, preparation and the statistics of its epochs, and read from there for scoring.
     """
     t = Tables(spark, folder)
-    model = T.new_detector(1, settings)
+    model = T.new_model(1, settings)
     train, val, run = t.split("train"), t.split("val"), T.TrainSettings.for_model(model)
     best, history = fit_many(T.deal_batches(train, batch_size=run.batch_size), val, {model.model_id: (model, run)})
     out = out or run_dir(spark, "released")
@@ -146,6 +146,40 @@ def score_release(spark: SparkSession, folder: str, released: str) -> DataFrame:
     return scored.select("src", "id", F.col(S.LABEL).cast("int").alias(S.LABEL), "prediction", "adv_score", F.lit(float(model.threshold)).alias("threshold"), "flagged")
 
 
+DEFENCES = {"detector_repulsion": ("detector", True), "detector": ("detector", False), "alignment": ("alignment", True)}
+
+
+def defence_benchmark(spark: SparkSession, folder: str, out: str | None = None, **settings) -> DataFrame:
+    """Train the three defences side by side on the same flows and compare them on clean and attacked test flows.
+
+    The defences are detectors with repulsion loss, detectors alone, and alignment by attraction loss. Their
+    best epochs are stored in ``out``, a new folder unless given, with thresholds chosen on validation rows and
+    the history of all epochs, and are read from there for the comparison. Test copies are made by PGD against
+    each model itself. ``missed_share`` is the share of attacked intrusions that pass as benign and unflagged.
+    """
+    t = Tables(spark, folder)
+    models = {i: T.new_model(i, settings | {"use_act_loss": apart}, family) for i, (family, apart) in enumerate(DEFENCES.values(), 1)}
+    starts = {i: (m, T.TrainSettings.for_model(m)) for i, m in models.items()}
+    val = t.split("val")
+    best, history = fit_many(T.deal_batches(t.split("train"), batch_size=starts[1][1].batch_size), val, starts)
+    out = out or run_dir(spark, "defences")
+    names = spark.createDataFrame(list(enumerate(DEFENCES, 1)), "model_id long, defence string")
+    write_table(history.join(F.broadcast(names), "model_id"), f"{out}/history.parquet")
+    save_models(best, *catalog_entries(spark, best), t.fitted, val, out)
+    log.info("the trained defences are in %s", out)
+    stored = Tables(spark, folder, out)
+    outcomes = model_stage(stored.test_rows, stored.models, "outcomes", attack="pgd")
+    thresholds = stored.meta.select("model_id", F.when(F.col("family") == "detector", F.col("threshold")).alias("threshold"))
+    share = lambda condition: F.avg(condition.cast("double"))
+    clean_flag, adv_flag = (F.col(score) > F.col("threshold") for score in ("clean_score", "adv_score"))
+    missed = (F.col("adv_prediction") == 0) & ~F.coalesce(adv_flag, F.lit(False))
+    return (outcomes.join(F.broadcast(thresholds.join(names, "model_id")), "model_id").groupBy("defence", "threshold")
+            .agg(F.count(F.lit(1)).alias("rows"), share(F.col("clean_prediction") == F.col("label")).alias("clean_accuracy"),
+                 share(F.col("adv_prediction") == F.col("label")).alias("adv_accuracy"), share(~clean_flag).alias("tnr"),
+                 share(adv_flag).alias("tpr"), share(F.when(F.col("label") == 1, missed)).alias("missed_share"))
+            .select("defence", "rows", "threshold", "clean_accuracy", "adv_accuracy", "tnr", "tpr", "missed_share"))
+
+
 def _fit_family(spark: SparkSession, folder: str, family: str, out: str | None, changes: dict) -> DataFrame:
     t = Tables(spark, folder)
     train, val = t.split("train"), t.split("val")

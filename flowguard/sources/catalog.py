@@ -41,6 +41,16 @@ def backbone_layout(family: str, n_features: int, hidden: int, last_width: int,
     raise ValueError(f"unknown model family {family!r}")
 
 
+def own_layout(n_features: int, widths: list[int], layer_norm: bool = True, n_classes: int = 2):
+    """[(kind, in, out)] of a backbone with hidden layers of the given widths, and the index of each one."""
+    layers, taps, width = [("ln", n_features, n_features)] if layer_norm else [], [], n_features
+    for hidden in widths:
+        taps.append(len(layers))
+        layers += [("linear", width, hidden), ("relu", 0, 0)]
+        width = hidden
+    return [*layers, ("linear", width, n_classes)], tuple(taps)
+
+
 def head_layout(width: int, det_hidden: int):
     """Detector head on a tap of the given width: LN, Linear(w,2g), ReLU, Linear(2g,g), ReLU, Linear(g,1)."""
     g = det_hidden
@@ -193,13 +203,16 @@ def _build(seq_layout, tensors: dict, head: int) -> Sequential:
     return Sequential(layers)
 
 
+def network_of(family: str, layout: list, taps: tuple[int, ...], det_hidden: int | None, tensors: dict) -> Network:
+    """A network from its layers' tensors, with a detector head on each tap unless ``det_hidden`` is None."""
+    heads = [] if det_hidden is None else [_build(head_layout(layout[i][2], det_hidden), tensors, k + 1) for k, i in enumerate(taps)]
+    return Network(family, _build(layout, tensors, 0), taps, heads)
+
+
 def network_from_tensors(family: str, n_features: int, hidden: int, det_hidden, last_width: int,
                          tensors: dict) -> Network:
     layout, taps = backbone_layout(family, n_features, hidden, last_width)
-    heads = []
-    if family == "detector":
-        heads = [_build(head_layout(layout[i][2], det_hidden), tensors, k + 1) for k, i in enumerate(taps)]
-    return Network(family, _build(layout, tensors, 0), taps, heads)
+    return network_of(family, layout, taps, det_hidden if family == "detector" else None, tensors)
 
 
 def features_by_model(features: DataFrame) -> dict[int, list]:
