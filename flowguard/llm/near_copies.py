@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flowguard.llm import spans
 from flowguard.llm.components import connected_components
 from flowguard.llm.mapping import free_name, with_text_column
-from flowguard.session import run_dir, write_table
+from flowguard.session import broadcast_bounded, run_dir, write_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -193,21 +193,58 @@ def _relabel(texts: DataFrame, roots: DataFrame) -> DataFrame:
     return texts.join(roots, "node", "left").withColumn("label", F.coalesce("new_label", "node")).drop("new_label")
 
 
+def _meetings(labelled: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The texts of each band that has several labels, dealt to parts of bounded size in which they meet.
+
+    In a part, texts ``apart`` from the band's commonest label meet a block of all its texts, so any two
+    texts of one band and different labels meet in some part.
+    """
+    spark = labelled.sparkSession
+    members = labelled.select("node", "label").join(sketches, "node").select("node", "label", "brief", F.explode("bands").alias("band"))
+    labels = members.groupBy("band", "label").count().groupBy("band") \
+        .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.sum("count").alias("size"), (F.sum("count") - F.max("count")).alias("strays"))
+    mixed = write_table(labels.where("strays > 0"), run_dir(spark, "mixed_bands"))
+    rows = members.join(broadcast_bounded(mixed), "band").withColumn("apart", F.col("label") != F.col("main"))
+    count = lambda column: F.ceil(F.col(column) * 2 / BLOCK_TEXTS)
+    block = lambda column: F.pmod(F.xxhash64("node", F.lit(-1)), count(column))
+    every = lambda column: F.explode(F.sequence(F.lit(0).cast("long"), count(column) - 1))
+    left = rows.where("apart").withColumn("i", block("strays")).withColumn("j", every("size"))
+    right = rows.withColumn("apart", F.lit(False)).withColumn("j", block("size")).withColumn("i", every("strays"))
+    return left.unionByName(right).select(F.xxhash64("band", "i", "j").alias("part"), "node", "label", "brief", "apart")
+
+
+def _close(meetings: DataFrame) -> DataFrame:
+    """``part``, ``node`` and ``label`` of the texts whose sketch is close to one of another label in their part."""
+    def choose(table):
+        nodes, labels, apart = (table[c].to_numpy() for c in ("node", "label", "apart"))
+        briefs = np.frombuffer(b"".join(table["brief"].to_pylist()), "<u2").reshape(-1, STREAMS)
+        close = np.zeros(len(nodes), bool)
+        for i in np.flatnonzero(apart):
+            alike = (labels != labels[i]) & ((briefs == briefs[i]).mean(1) >= SKETCH_SIMILARITY)
+            close |= alike
+            close[i] |= alike.any()
+        kept = np.flatnonzero(close)
+        return table.select(["part", "node", "label"]).take(pa.array(kept[np.unique(nodes[kept], return_index=True)[1]]))
+
+    return meetings.groupBy("part").applyInArrow(choose, "part long, node long, label long")
+
+
 def similar_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     """``node`` and ``root`` of every text that is linked to a different one: its class of near copies.
 
     Nodes are those of :func:`text_node`. Classes are the components of all links of at least
     SIMILARITY among candidates, however large a set of candidates is: a set of more than BLOCK_TEXTS
     texts is compared in blocks, then one text of each class found is compared with those of other
-    blocks while many join, and last the texts outside the set's main class with all.
+    blocks while many join, and last the texts of different classes that share a band.
     """
     spark = documents.sparkSession
     nodes = documents.select(text_node(text).alias("node"), F.col(text).alias("text"))
     sketches = with_text_column(nodes, "text", "sketch", "struct<bands: array<long>, brief: binary>", _sketch_column, ["node"])
     sketches = write_table(sketches.select("node", "sketch.*").dropDuplicates(["node"]), run_dir(spark, "sketches"))
     sets = _candidate_sets(sketches)
-    sizes = sets.groupBy("root").count()
-    sets = sets.join(sizes, "root").select("node", F.col("root").alias("set"), F.col("count").alias("size"))
+    # Sizes matter for large sets alone, which are few; so a set of any size is joined without being moved.
+    sizes = write_table(sets.groupBy("root").count().where(F.col("count") > BLOCK_TEXTS), run_dir(spark, "large_sets"))
+    sets = sets.join(broadcast_bounded(sizes), "root", "left").select("node", F.col("root").alias("set"), F.coalesce("count", F.lit(1)).alias("size"))
     # A shuffle join at every size: the number of candidates follows the input.
     texts = nodes.join(sets.hint("merge"), "node").groupBy("node", "set", "size").agg(F.first("text").alias("text"))
     texts = write_table(texts.withColumn("label", F.col("node")), run_dir(spark, "candidates"))
@@ -225,24 +262,14 @@ def similar_texts(documents: DataFrame, text: str = "text") -> DataFrame:
     while 4 * joined > left:  # join classes across blocks through the first text of each, while many join
         seed += 1
         heads = heads.join(more.select(F.col("b").alias("node")), "node", "left_anti")
-        counts = heads.groupBy("set").agg(F.count("node").alias("heads")).where("heads > 1")
-        more = write_table(_verified(heads.join(counts, "set").withColumn("part", block(seed, "heads"))), run_dir(spark, "near"))
+        counts = write_table(heads.groupBy("set").agg(F.count("node").alias("heads")).where("heads > 1"), run_dir(spark, "heads"))
+        more = write_table(_verified(heads.join(broadcast_bounded(counts), "set").withColumn("part", block(seed, "heads"))), run_dir(spark, "near"))
         links = links.union(more)
         left, joined = heads.count(), more.count()
     roots = connected_components(links)
     labelled = write_table(_relabel(large, roots), run_dir(spark, "labelled"))
-    main = labelled.groupBy("set", "label").count().groupBy("set").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    apart = labelled.join(main, "set").where("label <> main")
-    strays = apart.groupBy("set").agg(F.count("node").alias("strays"))
-    # Each block of strays meets each block of the set, so a pair of texts meets at least once.
-    stray_blocks, blocks = F.ceil(F.col("strays") * 2 / BLOCK_TEXTS), F.ceil(F.col("size") * 2 / BLOCK_TEXTS)
-    row = lambda count: F.pmod(F.xxhash64("node", F.lit(-1)), count)
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-    left = apart.join(strays, "set").withColumn("i", row(stray_blocks)).withColumn("j", every(blocks))
-    right = labelled.join(strays, "set").withColumn("j", row(blocks)).withColumn("i", every(stray_blocks))
-    columns = ["set", "node", "label", "text", "i", "j"]
-    meeting = left.select(columns).union(right.select(columns)).withColumn("part", F.xxhash64("set", "i", "j"))
-    last = write_table(_verified(meeting), run_dir(spark, "near"))
+    close = _close(_meetings(labelled, sketches)).withColumn("set", F.col("part"))
+    last = write_table(_verified(close.join(labelled.select("node", "text"), "node")), run_dir(spark, "near"))
     return roots if last.isEmpty() else connected_components(links.union(last))
 
 
