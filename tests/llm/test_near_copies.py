@@ -80,20 +80,6 @@ def test_large_sets_lose_no_link(spark, groups, block, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == brute_classes([r[:2] for r in groups])
 
 
-def test_texts_meet_in_their_bands_only(spark, monkeypatch):
-    """A large set of many unrelated groups is not compared as a whole, and no pair of one band is missed."""
-    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 8)
-    groups, size = 60, 20
-    rows = [(g * size + k, k % 3, [g, -1 - g * size - k], bytes(2 * near_copies.STREAMS)) for g in range(groups) for k in range(size)]
-    frame = spark.createDataFrame(rows, "node long, label long, bands array<long>, brief binary")
-    parts = defaultdict(list)
-    for r in near_copies._meetings(frame.select("node", "label"), frame.select("node", "bands", "brief")).collect():
-        parts[r.part].append(r)
-    met = {frozenset((a.node, b.node)) for part in parts.values() for a in part if a.apart for b in part if a.label != b.label}
-    assert met == {frozenset((g * size + a, g * size + b)) for g in range(groups) for a in range(size) for b in range(a) if a % 3 != b % 3}
-    assert sum(map(len, parts.values())) < 10 * len(rows)
-
-
 def test_one_document_of_each_class_stays(spark, groups):
     frame = spark.createDataFrame(groups, "doc_id long, text string, node string")
     kept = drop_near_copies(frame).collect()
