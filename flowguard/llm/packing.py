@@ -20,12 +20,12 @@ def packed(values, kind: str) -> bytes:
     Most arrays here hold small numbers, whose upper bytes then take next to no room.
     """
     planes = np.ascontiguousarray(np.asarray(values).astype(kind)).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes))
 
 
 def unpacked(data: bytes, kind: str) -> np.ndarray:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.stack(planes, axis=1).view(kind).ravel()
 
 
 def packed_rising(values: np.ndarray) -> bytes:

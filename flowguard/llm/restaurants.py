@@ -24,13 +24,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from flowguard.functions.shipping import ship_package
 from flowguard.llm import spans
 from flowguard.llm.ordering import remove_run
-from flowguard.llm.packing import F4, I4, I8, firsts, packed, packed_rising, parts, unpacked, unpacked_rising
+from flowguard.llm.packing import I4, I8, firsts, packed, packed_rising, parts, unpacked, unpacked_rising
 from flowguard.session import run_dir, write_table
 
 #: Discount and strength of the shared restaurant, and of those of the contexts.
 SHARED, CONTEXT = (0.5, 10.0), (0.8, 50.0)
 WARM_SWEEPS, KEPT_SWEEPS = 2, 3
 FEW_CUSTOMERS = 5
+DRAWN_TOGETHER = 1 << 20
 PAIRS_PER_BUCKET, WORDS_PER_HOME = 1_000_000, 500_000
 _END = np.uint64(0x5851F42D4C957F2D)
 #: What a home holds of each word: its customers and those of its restaurant as a context, the pairs among
@@ -50,20 +51,31 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 def draw_tables(draw, customers, strength, discount):
     """Tables that so many customers take in a Chinese restaurant, one draw for each entry.
 
-    Only customers who may open a table are visited: the gap to the next is geometric, and it opens
-    one with the ratio of its true chance to that assumed.
+    Customers come in groups of as many as are seated. Each has drawn how many tables there may be at most
+    before it opens one itself. Who does so follows from the tables before the group, then from those and
+    the ones that the group opens, until nothing changes.
     """
-    tables = np.ones(len(customers))
-    seated, left = np.ones(len(customers)), np.flatnonzero(customers > 1)
+    tables = np.ones(len(customers), np.int64)
+    seated, left = tables.copy(), np.flatnonzero(customers > 1)
     while len(left):
-        a, n, t = strength[left], seated[left], tables[left]
-        gap = draw.geometric(np.clip((a + discount * t) / (a + n), 1e-15, 1.0)).astype(float)
-        inside = n + gap <= customers[left]
-        opens = inside & (draw.random(len(left)) * (a + n + gap - 1) < a + n)
-        tables[left] += opens
-        seated[left] = n + gap
-        left = left[inside & (n + gap < customers[left])]
-    return tables
+        size = np.minimum(np.minimum(seated[left], customers[left].astype(np.int64) - seated[left]), max(1, DRAWN_TOGETHER // len(left)))
+        ends = np.cumsum(size)
+        entry = np.repeat(np.arange(len(left)), size)
+        before = (seated[left] - ends + size)[entry] + np.arange(ends[-1])
+        a = strength[left][entry]
+        most = (draw.random(len(entry)) * (a + before) - a) / discount
+        first = tables[left][entry]
+        so_far, opened = first, np.zeros(len(entry) + 1, np.int64)
+        while True:
+            np.cumsum(most < so_far, out=opened[1:])
+            now = first + opened[:-1] - opened[ends - size][entry]
+            if np.array_equal(now, so_far):
+                break
+            so_far = now
+        tables[left] += opened[ends] - opened[ends - size]
+        seated[left] += size
+        left = left[seated[left] < customers[left]]
+    return tables.astype(float)
 
 
 def _drawn_exactly(draw, customers, others, base, restaurant):
@@ -198,16 +210,15 @@ def _dealt(bucket, chosen):
 _WORD_COLUMNS = ["block", "held", "ends", "tokens", "ranks", "end_word"]
 
 
-def _cells(blocks, replies, bits, again=False):
-    """Each block's pairs and their counts, dealt to the buckets; ``again``, those alone that occur more than once."""
+def _cells(blocks, replies, bits):
+    """Each block's pairs and their counts, dealt to the buckets."""
     schema = pa.schema([("bucket", pa.int64()), ("block", pa.string()), *((name, pa.binary()) for name in ("words", "contexts", "counts"))])
 
     def deal(block, replies):
         row = block.to_pylist()[0]
-        word, context, counts, bucket, _ = _pairs(row, _numbers_of(replies.filter(pc.is_valid(replies["numbers"]))), bits)
-        chosen = _all_counts(replies, bucket) > 1 if again else np.ones(len(word), bool)
+        word, context, counts, bucket, _ = _pairs(row, _numbers_of(replies), bits)
         return pa.Table.from_pylist([{"bucket": int(bucket[at[0]]), "block": row["block"], "words": packed_rising(word[at]), "contexts": packed(context[at], I8),
-                                      "counts": None if again else packed(counts[at], I4)} for at in _dealt(bucket, chosen)], schema=schema)
+                                      "counts": packed(counts[at], I4)} for at in _dealt(bucket, np.ones(len(word), bool))], schema=schema)
 
     return blocks.select(*_WORD_COLUMNS).groupBy("block").cogroup(replies.groupBy("block")) \
         .applyInArrow(deal, "bucket long, block string, words binary, contexts binary, counts binary")
@@ -225,14 +236,19 @@ def _cell_pairs(cells):
     return np.concatenate([unpacked_rising(c["words"]).astype(np.int64) for c in cells]), np.concatenate([unpacked(c["contexts"], I8) for c in cells])
 
 
-STATE = "bucket long, home long, heads binary, sums binary, words binary, contexts binary, counts binary, tables binary, kept binary, block string, totals binary"
-_STATE = pa.schema([("bucket", pa.int64()), ("home", pa.int64()), *((name, pa.binary()) for name in ("heads", "sums", "words", "contexts", "counts", "tables", "kept")), ("block", pa.string()), ("totals", pa.binary())])
+STATE = "bucket long, home long, heads binary, sums binary, words binary, contexts binary, counts binary, tables binary, kept binary, block string, totals binary, places binary"
+_STATE = pa.schema([("bucket", pa.int64()), ("home", pa.int64()), *((name, pa.binary()) for name in ("heads", "sums", "words", "contexts", "counts", "tables", "kept")), ("block", pa.string()), ("totals", pa.binary()), ("places", pa.binary())])
 
 
-def _by_word(heads, pairs, *values):
-    """Sums of values over pairs, for each of the words or contexts ``heads``."""
-    at = np.searchsorted(heads, pairs)
-    return [np.bincount(at, v, len(heads)).astype(np.int64) for v in values]
+def _heads(words, contexts):
+    """All numbers that occur among words and contexts, and the places of both in them."""
+    heads, at = np.unique(np.concatenate([words, contexts]), return_inverse=True)
+    return heads, at[: len(words)], at[len(words) :]
+
+
+def _sums(n, at, *values):
+    """Sums of values over pairs, for each of ``n`` words or contexts; ``at`` tells which is a pair's."""
+    return [np.bincount(at, v, n).astype(np.int64) for v in values]
 
 
 def _to_homes(heads, columns):
@@ -244,29 +260,35 @@ def _to_homes(heads, columns):
 
 def _seated(cells):
     """For each bucket, its pairs that occur more than once, each at one table, and what it adds to the homes;
-    and for each block the counts of its pairs in all blocks."""
+    and for each block the counts of its pairs in all blocks, and where the bucket keeps those that occur more than once."""
     def seat(table):
         bucket, cells = table["bucket"][0].as_py(), table.to_pylist()
         words, contexts = _cell_pairs(cells)
         _, first, pair = spans.distinct(_pair_hash(words, contexts))
         own = [unpacked(c["counts"], I4) for c in cells]
         counts = np.bincount(pair, np.concatenate(own)).astype(np.int64)
-        replies = np.split(counts[pair], np.cumsum([len(c) for c in own])[:-1])
-        words, contexts, counts = (x[counts > 0] for x in (words[first], contexts[first], counts))
-        heads, once = np.union1d(words, contexts), counts == 1
-        known, alone = _by_word(heads, words, counts, once)
-        customers, alone_after = _by_word(heads, contexts, counts, once)
-        many = np.flatnonzero(~once)
-        many = many[np.lexsort((contexts[many], words[many]))]
-        state = {"bucket": bucket, "words": packed_rising(words[many]), "contexts": packed(contexts[many], I8), "counts": packed(counts[many], I8),
-                 "tables": packed(np.ones(len(many)), I8), "kept": packed(np.zeros(len(many)), I8)}
-        return pa.Table.from_pylist([state, *_to_homes(heads, [known, customers, alone, alone_after]),
-                                     *({"bucket": bucket, "block": c["block"], "totals": packed(t, I4)} for c, t in zip(cells, replies))], schema=_STATE)
+        words, contexts = words[first], contexts[first]
+        again = np.flatnonzero(counts > 1)
+        again = again[np.lexsort((contexts[again], words[again]))]
+        place = np.full(len(counts), -1)
+        place[again] = np.arange(len(again))
+        ends = np.cumsum([len(c) for c in own])[:-1]
+        replies = [{"bucket": bucket, "block": c["block"], "totals": packed(t, I4), "places": packed_rising(at[at >= 0])}
+                   for c, t, at in zip(cells, np.split(counts[pair], ends), np.split(place[pair], ends))]
+        heads, word, context = _heads(words[again], contexts[again])
+        state = {"bucket": bucket, "heads": packed_rising(heads), "words": packed_rising(word), "contexts": packed(context, I8), "counts": packed(counts[again], I8),
+                 "tables": packed(np.ones(len(again)), I8), "kept": packed(np.zeros(len(again)), I8)}
+        heads, word, context = _heads(words[counts > 0], contexts[counts > 0])
+        counts = counts[counts > 0]
+        known, alone = _sums(len(heads), word, counts, counts == 1)
+        customers, alone_after = _sums(len(heads), context, counts, counts == 1)
+        return pa.Table.from_pylist([state, *_to_homes(heads, [known, customers, alone, alone_after]), *replies], schema=_STATE)
 
     return cells.groupBy("bucket").applyInArrow(seat, STATE)
 
 
 def _read_pairs(row):
+    """A bucket's pairs: the places of their words and contexts in its ``heads``, counts, tables and kept sums."""
     return unpacked_rising(row["words"]).astype(np.int64), *(unpacked(row[name], I8) for name in ("contexts", "counts", "tables", "kept"))
 
 
@@ -307,8 +329,8 @@ def _visited(homes, state, totals, seed, keep):
         for batch in batches:
             for row in batch.to_pylist():
                 words, contexts, _, tables, _ = _read_pairs(row)
-                heads = np.union1d(words, contexts)
-                sums = [*_by_word(heads, words, tables), *_by_word(heads, contexts, tables)]
+                heads = unpacked_rising(row["heads"]).astype(np.int64)
+                sums = [*_sums(len(heads), words, tables), *_sums(len(heads), contexts, tables)]
                 yield pa.RecordBatch.from_pylist([{"bucket": row["bucket"], **part} for part in _to_homes(heads, sums)], schema=asked_schema)
 
     asked_schema = pa.schema([f for f in _HOME if f.name != "totals"])
@@ -351,29 +373,27 @@ def _swept(state, replies, totals, seed, keep):
             return _STATE.empty_table()
         row = known.to_pylist()[0]
         words, contexts, counts, tables, kept = _read_pairs(row)
-        heads = np.union1d(words, contexts)
         answers = [unpacked(s, I8).reshape(3, -1) for s in _in_order(sums, "home", "sums")]
         after, seated, shared = np.concatenate([np.zeros((3, 0), np.int64), *answers], axis=1)
-        word = np.searchsorted(heads, words)
-        now = resample_tables(np.random.default_rng([seed, row["bucket"]]), tables.astype(float), counts, after[np.searchsorted(heads, contexts)] - tables,
-                              _shared_chance(seated[word], shared[word], totals), CONTEXT)
+        now = resample_tables(np.random.default_rng([seed, row["bucket"]]), tables.astype(float), counts, after[contexts] - tables,
+                              _shared_chance(seated[words], shared[words], totals), CONTEXT)
         return pa.Table.from_pylist([row | {"tables": packed(now, I8), "kept": packed(kept + keep * tables, I8)}], schema=_STATE)
 
     return state.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(sweep, STATE)
 
 
-def _pair_replies(cells, state):
-    """For each block's pairs that occur more than once, their mean number of tables in the kept sweeps."""
+def _pair_replies(places, state):
+    """For each block's pairs that occur more than once, their numbers of tables in the kept sweeps, added up."""
     def answer(asked, known):
         if not asked.num_rows:
             return pa.table({"block": asked["block"], "bucket": asked["bucket"], "tables": pa.array([], pa.binary())})
-        words, contexts, _, tables, kept = _read_pairs(known.to_pylist()[0])
-        hashes, first, _ = spans.distinct(_pair_hash(words, contexts))
-        means, cells = ((tables + kept) / KEPT_SWEEPS)[first], asked.to_pylist()
-        found = [packed(means[np.searchsorted(hashes, _pair_hash(*_cell_pairs([c])))], F4) for c in cells]
+        row = known.to_pylist()[0]
+        sums = unpacked(row["tables"], I8) + unpacked(row["kept"], I8)
+        found = [packed(sums[unpacked_rising(at).astype(np.int64)], I4) for at in asked["places"].to_pylist()]
         return pa.table({"block": asked["block"], "bucket": asked["bucket"], "tables": pa.array(found, pa.binary())})
 
-    return cells.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInArrow(answer, "block string, bucket long, tables binary")
+    state = state.select("bucket", "tables", "kept")
+    return places.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInArrow(answer, "block string, bucket long, tables binary")
 
 
 def _word_replies(numbers, homes):
@@ -412,8 +432,8 @@ def _scores(blocks, replies, bits, kind, totals):
         counts = _all_counts(answers, bucket)
         chance = np.where(counts > 0, counts - discount, 0)
         if places := _dealt(bucket, counts > 1):
-            tables = np.concatenate([unpacked(t, F4) for t in _in_order(answers.filter(pc.is_valid(answers["tables"])), "bucket", "tables")])
-            chance[np.concatenate(places)] -= discount * (tables - 1)
+            tables = np.concatenate([unpacked(t, I4) for t in _in_order(answers.filter(pc.is_valid(answers["tables"])), "bucket", "tables")])
+            chance[np.concatenate(places)] -= discount * (tables / KEPT_SWEEPS - 1)
         numbers = np.sort(numbers)
         word, context = np.searchsorted(numbers, word), np.searchsorted(numbers, context)
         sweeps = np.cumsum(sums[2:].reshape(KEPT_SWEEPS, 3, -1), axis=0)
@@ -447,7 +467,7 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     seated = write_table(_seated(_cells(blocks, numbers, bits)), run_dir(spark, "first_seating"))
     homes_folder = run_dir(spark, "homes")
     state, homes = seated.where("words is not null"), write_table(_first_homes(seated.where("home is not null")), homes_folder)
-    counts = seated.where("block is not null").select("block", "bucket", "totals")
+    answers = seated.where("block is not null")
     totals = [_totals(homes)]
     for sweep in range(WARM_SWEEPS + KEPT_SWEEPS):
         keep = sweep >= WARM_SWEEPS
@@ -460,8 +480,8 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", s
             last, folder = folder, run_dir(spark, "seating")
             state = write_table(_swept(state, visited.where("bucket is not null"), totals[-1], seed + sweep, keep), folder)
             remove_run(spark, last)
-    again = _cells(blocks, numbers.unionByName(counts, allowMissingColumns=True), bits, again=True)
-    replies = _pair_replies(again, state).unionByName(_word_replies(numbers, homes), allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
+    replies = _pair_replies(answers.select("bucket", "block", "places"), state).unionByName(_word_replies(numbers, homes), allowMissingColumns=True) \
+        .unionByName(answers.select("block", "bucket", "totals"), allowMissingColumns=True)
     return _scores(blocks.select("ids", *_WORD_COLUMNS), replies, bits, documents.schema[key].dataType.simpleString(), totals)
 
 
