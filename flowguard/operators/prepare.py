@@ -154,11 +154,15 @@ def unseen_categories(flows: DataFrame, columns=S.CATEGORICAL) -> DataFrame:
             .select(F.col("feature"), F.col("value"), F.col("test_rows").cast("long")))
 
 
+def canonical_text(column: str) -> Column:
+    """A text column in lower case, without white space around it."""
+    return F.lower(F.regexp_replace(F.col(column), r"^[\s\p{Z}\x{0085}]+|[\s\p{Z}\x{0085}]+$", ""))
+
+
 def stratum_variants(flows: DataFrame, column: str = S.STRATUM) -> DataFrame:
     """Spellings of a text column that differ only by case or surrounding white space."""
-    canonical = F.lower(F.regexp_replace(F.col(column), r"^[\s\p{Z}\x{0085}]+|[\s\p{Z}\x{0085}]+$", ""))
     spellings = (flows.where(F.col(column).isNotNull())
-                 .groupBy(canonical.alias("canonical"), F.col(column).alias("spelling"))
+                 .groupBy(canonical_text(column).alias("canonical"), F.col(column).alias("spelling"))
                  .agg(F.count(F.lit(1)).cast("long").alias("rows")))
     w = Window.partitionBy("canonical")
     return (spellings.withColumn("__n", F.count(F.lit(1)).over(w))
@@ -336,12 +340,16 @@ def fit_preparation(flows: DataFrame, seed: int = S.SPLIT_SEED) -> FittedPrepara
     The counts of the vocabulary are also the sizes of the strata. Statistics are those of training
     rows; null and non-finite values fail in all rows.
     """
-    train = train_rows(flows)
-    vocab = Vocabulary.collect(fit_vocabulary(train))
-    encoded = flows.select(S.SOURCE, *vocab.lookups(S.CATEGORICAL), *[F.col(f) for f in S.FEATURES if f not in S.CATEGORICAL])
-    stats = fit_scaler(encoded, feature_inputs(), fit_on=F.col(S.SOURCE) == S.TRAIN_SRC)
+    vocab, stats = fit_features(flows)
     quotas = split_quotas(vocab.counts.get(S.STRATUM, {}))
-    return FittedPreparation(vocab, stats, SplitCutoffs.fit(train, quotas, S.STRATUM, seed, S.KEY))
+    return FittedPreparation(vocab, stats, SplitCutoffs.fit(train_rows(flows), quotas, S.STRATUM, seed, S.KEY))
+
+
+def fit_features(flows: DataFrame) -> tuple[Vocabulary, ScalingStats]:
+    """Vocabulary and scaling statistics of the training rows among distinct flows."""
+    vocab = Vocabulary.collect(fit_vocabulary(train_rows(flows)))
+    encoded = flows.select(S.SOURCE, *vocab.lookups(S.CATEGORICAL), *[F.col(f) for f in S.FEATURES if f not in S.CATEGORICAL])
+    return vocab, fit_scaler(encoded, feature_inputs(), fit_on=F.col(S.SOURCE) == S.TRAIN_SRC)
 
 
 def standardized_flows(flows: DataFrame, vocabulary: Vocabulary, statistics: ScalingStats) -> DataFrame:

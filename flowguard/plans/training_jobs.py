@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard import schema as S
 from flowguard.functions.columns import adv_score_mean
 from flowguard.functions.network import parameters
+from flowguard.functions.shipping import ship_package
 from flowguard.operators import prepare as P
 from flowguard.operators import train as T
 from flowguard.operators.calibrate import best_from_scores, upsert_thresholds
@@ -180,6 +183,52 @@ def defence_benchmark(spark: SparkSession, folder: str, out: str | None = None,
             .select("defence", "rows", "threshold", "clean_accuracy", "adv_accuracy", "tnr", "tpr", "missed_share"))
 
 
+UNSEEN_SCHEMA = "category string, flows bigint, recall_known double, recall_unseen double, false_alarm_share double"
+
+
+def _caught_without(t: Tables, category: str | None, settings: dict) -> dict:
+    """Train a classifier without the intrusions of a category; (flows, predicted intrusions) of the test
+    flows of every category's intrusions, and of all benign ones under None."""
+    own = P.canonical_text(S.STRATUM)
+    left_out = F.lit(False) if category is None else F.coalesce((own == category) & (F.col(S.LABEL) == 1), F.lit(False))
+    flows = t.flows.where((F.col(S.SOURCE) == S.TEST_SRC) | ~left_out)
+    fitted = P.FittedPreparation(*P.fit_features(flows), t.fitted.cutoffs)
+    rows = P.apply_preparation(flows, fitted)
+    model = T.new_model(1, settings, "alignment")
+    run = T.TrainSettings.for_model(model)
+    val = write_table(rows.where("split = 'val'"), run_dir(t.spark, "validation_rows"))
+    best, _ = fit_many(T.deal_batches(rows.where("split = 'train'"), batch_size=run.batch_size), val, {1: (model, run)})
+    test = rows.where("split = 'test'").withColumn("category", F.when(F.col(S.LABEL) == 1, own)) \
+        .where((F.col(S.LABEL) == 0) | F.col("category").isNotNull())
+    found = model_stage(test, best, "score", carry=("category",)).groupBy("category") \
+        .agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == 1))
+    return {name: (n, caught) for name, n, caught in collect_bounded(found, what="attack categories")}
+
+
+def unseen_attacks(spark: SparkSession, folder: str, at_once: int = 4, **settings) -> DataFrame:
+    """How many flows of each attack category a classifier catches that never saw the category in training.
+
+    For each category with intrusions among both training and test flows, a classifier is trained without
+    them: vocabulary, scaling, training and validation rows all lack them. ``recall_unseen`` is its recall of
+    the category and ``false_alarm_share`` its share of benign flows taken for intrusions; ``recall_known``
+    is the recall of a classifier trained on everything. Spellings that differ by case or white space around
+    them are one category; flows without one count for none. ``at_once`` models train at the same time.
+    """
+    t = Tables(spark, folder)
+    ship_package(spark)
+    found = t.flows.where((F.col(S.LABEL) == 1) & F.col(S.STRATUM).isNotNull()).groupBy(P.canonical_text(S.STRATUM).alias("category")) \
+        .agg(F.count_distinct(S.SOURCE).alias("files")).where("files = 2").select("category")
+    categories = sorted(r[0] for r in collect_bounded(found, what="attack categories"))
+    if not categories:
+        return spark.createDataFrame([], UNSEEN_SCHEMA)
+    t.fitted  # fitted once, before the threads share it
+    with ThreadPoolExecutor(at_once) as pool:
+        known, *without = pool.map(inheritable_thread_target(spark)(lambda c: _caught_without(t, c, settings)), [None, *categories])
+    share = lambda counts: counts[1] / counts[0] if counts[0] else None
+    return spark.createDataFrame([(c, known[c][0], share(known[c]), share(caught[c]), share(caught.get(None, (0, 0))))
+                                  for c, caught in zip(categories, without)], UNSEEN_SCHEMA)
+
+
 def _fit_family(spark: SparkSession, folder: str, family: str, out: str | None, changes: dict) -> DataFrame:
     t = Tables(spark, folder)
     train, val = t.split("train"), t.split("val")

@@ -108,3 +108,24 @@ def test_updates_follow_the_batch_size_up_to_a_limit(tables, monkeypatch):
     monkeypatch.setattr(T, "MOST_BATCHES", 2)
     larger = T.deal_batches(train, batch_size=math.ceil(n / 8))
     assert len(larger.counts) == 2 and larger.rate == 2
+
+
+def test_unseen_attacks_leave_the_category_out_of_everything(tables, spark, data_dir, monkeypatch):
+    fitted, dealt = [], []
+    fit, deal = training_jobs.P.fit_features, T.deal_batches
+    own = training_jobs.P.canonical_text("attack_cat")
+
+    def seen(rows):
+        return {r[0] for r in rows.where("label = 1").select(own).distinct().collect()}
+
+    monkeypatch.setattr(training_jobs.P, "fit_features", lambda flows: fitted.append(seen(flows.where("src = 'train'"))) or fit(flows))
+    monkeypatch.setattr(T, "deal_batches", lambda rows, **kw: dealt.append(seen(rows)) or deal(rows, **kw))
+    found = training_jobs.unseen_attacks(spark, f"{data_dir}/sf0.001", epochs=1, pgd_steps=1, hidden=16).toPandas()
+    both = tables.flows.where("label = 1 and attack_cat is not null").select(own.alias("c"), "src", "id").distinct().toPandas()
+    sizes = both[both.src == "test"].groupby("c").size()
+    expected = sorted(set(both.c[both.src == "train"]) & set(sizes.index))
+    assert found.category.tolist() == expected and found.flows.tolist() == sizes[expected].tolist()
+    for sets in (fitted, dealt):  # one model learns from everything, every other one lacks its own category alone
+        everything = max(sets, key=len)
+        assert sorted(sorted(everything - s) for s in sets) == sorted([[], *([c] if c in everything else [] for c in expected)])
+    assert found.recall_known.between(0, 1).all() and found.recall_unseen.between(0, 1).all() and found.false_alarm_share.between(0, 1).all()
