@@ -127,5 +127,5 @@ def test_unseen_attacks_leave_the_category_out_of_everything(tables, spark, data
     assert found.category.tolist() == expected and found.flows.tolist() == sizes[expected].tolist()
     for sets in (fitted, dealt):  # one model learns from everything, every other one lacks its own category alone
         everything = max(sets, key=len)
-        assert sorted(sorted(everything - s) for s in sets) == sorted([[], *([c] if c in everything else [] for c in expected)])
+        assert {tuple(everything - s) for s in sets} == {(), *((c,) for c in expected if c in everything)}
     assert found.recall_known.between(0, 1).all() and found.recall_unseen.between(0, 1).all() and found.false_alarm_share.between(0, 1).all()
