@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 KEYS_PER_BUCKET = 2_000_000
-U8, I8, I4, F4 = "<u8", "<i8", "<i4", "<f4"
+U8, I8, I4 = "<u8", "<i8", "<i4"
 
 
 def packed(values, kind: str) -> bytes:
