@@ -129,3 +129,14 @@ def test_unseen_attacks_leave_the_category_out_of_everything(tables, spark, data
         everything = max(sets, key=len)
         assert {tuple(everything - s) for s in sets} == {(), *((c,) for c in expected if c in everything)}
     assert found.recall_known.between(0, 1).all() and found.recall_unseen.between(0, 1).all() and found.false_alarm_share.between(0, 1).all()
+
+
+def test_a_step_is_one_small_job_on_the_rows_of_its_batch(tables, spark):
+    data = T.deal_batches(tables.split("train"), batch_size=math.ceil(tables.split("train").count() / 3))
+    epoch_of(data, tables.models)  # the first epoch also distributes the rows
+    spark.sparkContext.setJobGroup("later epoch", "an epoch on rows that the executors keep")
+    epoch_of(data, tables.models)
+    spark.sparkContext.setJobGroup("other", "other jobs")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("later epoch")) == len(data.counts)
+    data.release()
