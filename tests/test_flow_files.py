@@ -1,9 +1,10 @@
 """CSV flow files: columns by each file's header, quoting, unreadable lines, and loading more than once."""
 
 import pytest
+from pyspark.sql.types import StringType
 
 from flowguard import schema as S
-from flowguard.sources.flows import ingest_flow_files, scan_flow_files
+from flowguard.sources.flows import ingest_flow_files, read_flow_lines, scan_flow_files
 
 COLUMNS = [f.name for f in S.FLOW_FILE_SCHEMA.fields]
 
@@ -53,3 +54,15 @@ def test_deliveries_add_what_is_new(spark, tmp_path):
     assert sorted((r.src, r.id) for r in loaded.collect()) == [("test", 1), ("test", 2), ("train", 1), ("train", 2), ("train", 3)]
     with pytest.raises(ValueError, match="rate"):
         ingest_flow_files(spark, {"train": [write(tmp_path / "3.csv", [c for c in COLUMNS if c != "rate"], "")]}, table, aside)
+
+
+def test_each_number_is_matched_once(spark, tmp_path):
+    path = write(tmp_path / "flows.csv", COLUMNS, line(COLUMNS))
+    key = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    try:
+        plan = read_flow_lines(spark, [path])._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("RLIKE") == sum(not isinstance(f.dataType, StringType) for f in S.FLOW_FILE_SCHEMA.fields)
