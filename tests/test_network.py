@@ -134,3 +134,14 @@ def test_model_write_round_trip(spark, data_dir):
         assert parts[(mid, "weights")] == n and parts[(mid, "meta")] == 1
     again = MJ.model_write(spark, folder).collect()
     assert len(again) == len(parts)
+
+
+def test_weight_gradients_do_not_need_the_input_gradient():
+    net = small_net()
+    outs, caches = net.backbone.forward(np.random.default_rng(1).normal(size=(7, 6)))
+    at = {len(outs) - 1: np.ones_like(outs[-1])}
+    dx, full = net.backbone.backward(caches, at, want_params=True)
+    none, alone = net.backbone.backward(caches, at, want_params=True, want_input=False)
+    assert dx.shape == (7, 6) and none is None and full.keys() == alone.keys()
+    for key, values in full.items():
+        np.testing.assert_array_equal(values, alone[key])
