@@ -7,6 +7,7 @@ import pytest
 
 from flowguard.functions import network as N
 from flowguard.operators import train as T
+from flowguard.operators.models import _positions
 from flowguard.plans import training_jobs
 from flowguard.plans.common import Tables
 
@@ -140,3 +141,28 @@ def test_a_step_is_one_small_job_on_the_rows_of_its_batch(tables, spark):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("later epoch")) == len(data.counts)
     data.release()
+
+
+def test_validation_rows_are_spread_over_all_cores_and_read_once(tables, spark):
+    rows, model = tables.split("val").coalesce(1), next(iter(tables.models.values()))
+    kept = T.validation_rows(rows)
+    found = T.validation_counts_many(kept, {"run": (model, "fgsm", 1)})["run"]
+    sizes = kept.mapPartitions(lambda blocks: [sum(len(y) for _, y, _ in blocks)]).collect()
+    assert sum(sizes) == rows.count() and len(sizes) >= spark.sparkContext.defaultParallelism
+    assert max(sizes) < sum(sizes) / 2
+    correct = kept.map(lambda block: int((model.network.forward(block[0][:, _positions(model)]).logits.argmax(1) == block[1]).sum())).sum()
+    assert found["task_clean_acc"] == pytest.approx(correct / sum(sizes))
+    assert kept.is_cached
+    kept.unpersist()
+
+
+def test_trainings_side_by_side_share_the_cores(tables, spark, monkeypatch):
+    monkeypatch.setattr(T, "LEAST_SHARE", 16)
+    train = tables.split("train")
+    alone, beside = (T.deal_batches(train, batch_size=10**6, at_once=n) for n in (1, spark.sparkContext.defaultParallelism))
+    assert alone.shares > beside.shares == 1
+    model = next(iter(tables.models.values()))
+    left, right = (epoch_of(data, {1: model})[0][1] for data in (alone, beside))
+    assert_same(left, right, rtol=1e-9, atol=1e-9)
+    alone.release()
+    beside.release()
