@@ -1,5 +1,7 @@
 """Kernel gradients against finite differences, attack laws and model-stage properties."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +147,23 @@ def test_weight_gradients_do_not_need_the_input_gradient():
     assert dx.shape == (7, 6) and none is None and full.keys() == alone.keys()
     for key, values in full.items():
         np.testing.assert_array_equal(values, alone[key])
+
+
+def test_activations_lie_in_memory_column_by_column():
+    net = small_net()
+    x, y = np.random.default_rng(1).normal(size=(50, 6)), np.zeros(50, int)
+    seen = net.forward(x)
+    for array in (*seen.taps, seen.logits, net.input_gradient(x, y)):
+        assert array.flags.f_contiguous and not array.flags.c_contiguous
+
+
+def test_attacks_may_move_the_gain_of_the_first_norm():
+    net = small_net()
+    x, y = np.random.default_rng(1).normal(size=(50, 6)), np.arange(50) % 2
+    moved = replace(net, backbone=N.without_gain(net.backbone))
+    assert moved.backbone.layers[0].weight is None
+    np.testing.assert_allclose(moved.forward(x).logits, net.forward(x).logits, atol=1e-12)
+    for weight in (None, 1.0):
+        np.testing.assert_allclose(moved.input_gradient(x, y, weight), net.input_gradient(x, y, weight), atol=1e-12)
+    plain = small_net(family="alignment").backbone
+    assert N.without_gain(plain) is plain
