@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions import network as N
 from flowguard.operators import models as M
+from flowguard.operators import train as T
 from flowguard.plans import model_jobs as MJ
 from flowguard.plans.common import Tables
 from flowguard.sources import catalog as C
@@ -167,3 +168,8 @@ def test_attacks_may_move_the_gain_of_the_first_norm():
         np.testing.assert_allclose(moved.input_gradient(x, y, weight), net.input_gradient(x, y, weight), atol=1e-12)
     plain = small_net(family="alignment").backbone
     assert N.without_gain(plain) is plain
+
+
+def test_narrow_networks_attack_more_rows_at_once():
+    narrow, wide = (T.new_model(1, {"hidden": width}).network for width in (8, 512))
+    assert M.rows_at_once(narrow) > 256 > M.rows_at_once(wide)
