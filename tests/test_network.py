@@ -173,3 +173,18 @@ def test_attacks_may_move_the_gain_of_the_first_norm():
 def test_narrow_networks_attack_more_rows_at_once():
     narrow, wide = (T.new_model(1, {"hidden": width}).network for width in (8, 512))
     assert M.rows_at_once(narrow) > 256 > M.rows_at_once(wide)
+
+
+@pytest.mark.parametrize("steps", [1, 2, 9, 20, 21])
+def test_attacks_take_no_steps_for_rows_that_only_alternate(steps, monkeypatch):
+    net, mask = small_net(), np.array([1, 0, 1, 1, 1, 1.0])
+    draw = np.random.default_rng(1)
+    x, y = draw.normal(size=(300, 6)), np.arange(300) % 2
+    start = x + mask * draw.uniform(-0.1, 0.1, size=x.shape)
+    expected = start
+    for _ in range(steps):
+        expected = N.project_linf(x, expected, net.input_gradient(expected, y), 0.025, 0.1, mask)
+    moved, gradient = [], N.Network.input_gradient
+    monkeypatch.setattr(N.Network, "input_gradient", lambda self, rows, *a, **kw: moved.append(len(rows)) or gradient(self, rows, *a, **kw))
+    np.testing.assert_allclose(N.pgd(net, x, y, 0.1, steps, 0.025, mask, start), expected, atol=1e-12)
+    assert steps < 20 or sum(moved) < 0.8 * 300 * steps
